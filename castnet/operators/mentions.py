@@ -28,23 +28,12 @@ def _dictionary_facts(dictionary: DataFrame) -> tuple[int, list[int]]:
     return int(facts["n"]), [int(x) for x in (facts["lengths"] or [])]
 
 
-def _greedy_scan(line: Column, longest_at) -> Column:
-    """Leftmost-longest scan: ``longest_at(p)`` is the length of the longest name
-    starting at 0-based position p, or null."""
-    init = F.struct(F.lit(0).alias("next"), F.array().cast("array<string>").alias("out"))
-
-    def step(acc, p):
-        length = longest_at(p)
-        take = (p >= acc["next"]) & length.isNotNull()
-        return F.when(
-            take,
-            F.struct((p + length).alias("next"),
-                     F.array_append(acc["out"], F.substr(line, p + 1, length)).alias("out")),
-        ).otherwise(acc)
-
-    positions = F.sequence(F.lit(0), F.length(line) - 1)
-    return F.when(F.length(line) == 0, F.array().cast("array<string>")).otherwise(
-        F.aggregate(positions, init, step, lambda acc: acc["out"]))
+def _sql_in_list(names: list[str]) -> str:
+    """Names as a SQL literal list, so that a large set is parsed once on the JVM
+    side instead of being built literal by literal from Python."""
+    def quote(x: str) -> str:
+        return "'" + x.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return ", ".join(quote(x) for x in names)
 
 
 def match_names(lines: DataFrame, dictionary: DataFrame, text_col: str = "line",
@@ -57,18 +46,28 @@ def match_names(lines: DataFrame, dictionary: DataFrame, text_col: str = "line",
         return lines.withColumn("matches", F.array().cast("array<string>"))
     if n_names <= inline_limit:
         names = [r["name"] for r in dictionary.select("name").collect()]
-        spaced = F.filter(split_words(text), lambda t: t.isin(names))
-
-        def longest_at(p):
-            found = None
-            for n in lengths:
-                hit = F.when(F.substr(text, p + 1, F.lit(n)).isin(names), F.lit(n))
-                found = hit if found is None else F.coalesce(found, hit)
-            return found
-
-        unspaced = _greedy_scan(text, longest_at)
-        return lines.withColumn(
-            "matches", F.when(is_spaced(F.col(file_col)), spaced).otherwise(unspaced))
+        in_names = _sql_in_list(names)
+        lens = ", ".join(str(n) for n in lengths)
+        t = f"`{text_col}`"
+        words = lines.withColumn("_words", split_words(text))
+        spaced = F.expr(f"filter(_words, w -> w IN ({in_names}))")
+        # Longest name starting at every position (null where none starts).
+        longest = F.expr(
+            f"transform(sequence(0, greatest(length({t}) - 1, 0)), p -> "
+            f"get(filter(transform(array({lens}), n -> substr({t}, p + 1, n)), c -> c IN ({in_names})), 0))")
+        scan = F.expr(
+            "aggregate(sequence(0, size(_longest) - 1), "
+            "named_struct('next', 0, 'out', cast(array() as array<string>)), "
+            "(acc, p) -> CASE WHEN p >= acc.next AND _longest[p] IS NOT NULL "
+            "THEN named_struct('next', p + length(_longest[p]), 'out', array_append(acc.out, _longest[p])) "
+            "ELSE acc END, acc -> acc.out)")
+        unspaced = F.when(F.length(text) == 0, F.array().cast("array<string>")).otherwise(scan)
+        spaced_file = is_spaced(F.col(file_col))
+        return (
+            words.withColumn("_longest", F.when(~spaced_file, longest))
+            .withColumn("matches", F.when(spaced_file, spaced).otherwise(unspaced))
+            .drop("_words", "_longest")
+        )
     return _match_by_join(lines, dictionary, lengths, text_col, file_col, list(key_cols))
 
 
