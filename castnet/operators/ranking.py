@@ -41,9 +41,11 @@ def _round(raw: Column) -> Column:
 
 
 def rank_round(edges: DataFrame, state: DataFrame, group: Sequence[str],
-               damping: float = 0.8, base: float = 1.0, tol: float = 1e-6) -> DataFrame:
+               damping: float = 0.8, base: float = 1.0, tol: float = 1e-6,
+               carry: Sequence[str] = ()) -> DataFrame:
     """One round.  ``state`` holds (group, node, rank) for every node (rank may be
-    null for a node not yet ranked); returns (group, node, old, rank, moved)."""
+    null for a node not yet ranked); returns (group, node, old, rank, moved)
+    plus the ``carry`` columns of the state."""
     group = list(group)
     inflow = (
         edges.join(state.select(*group, F.col("node").alias("src"), F.col("rank").alias("_r")),
@@ -56,7 +58,7 @@ def rank_round(edges: DataFrame, state: DataFrame, group: Sequence[str],
     raw = teleport + _lit_dec(damping) * F.coalesce(F.col("_in"), F.lit(0).cast("decimal(38,24)"))
     return (
         state.join(inflow, [*group, "node"], "left")
-        .select(*group, "node", F.col("rank").alias("old"),
+        .select(*group, "node", *carry, F.col("rank").alias("old"),
                 _round(raw).alias("rank"),
                 (F.abs(raw - F.coalesce(F.col("rank"), F.lit(0).cast(RANK_TYPE))) > _lit_dec(tol)).alias("moved"))
     )
@@ -85,7 +87,8 @@ def pagerank_step(edges: DataFrame, initial: DataFrame, group: Sequence[str] = (
 
 
 class _Store:
-    """Cuts lineage each round: reliable checkpoints, or Parquet tables in a folder."""
+    """Cuts lineage: reliable checkpoints, or Parquet tables in a folder that
+    let a stopped job resume after its last completed round."""
 
     def __init__(self, spark: SparkSession, state_dir: str | None):
         self.spark, self.dir = spark, state_dir
@@ -120,6 +123,12 @@ def pagerank(edges: DataFrame, group: Sequence[str] = ("run_id",), initial: Data
     ``tol=None`` runs exactly ``max_iter`` rounds with no stop test.
     ``initial`` (group, node, rank) gives starting ranks; without it every
     node starts at 1.0.
+
+    A round costs two Spark jobs: one computes and stores the new ranks of
+    the graphs still iterating, the other folds them into per-graph stop
+    flags and returns two counts to the driver.  Graphs that stop are moved
+    to the result store and leave the working set, which only then is
+    rewritten.
     """
     group = list(group)
     spark = edges.sparkSession
@@ -129,64 +138,71 @@ def pagerank(edges: DataFrame, group: Sequence[str] = ("run_id",), initial: Data
     done_at = store.progress()
     if done_at is None:
         state = initial_state(edges, group, initial).select(
-            *group, "node", "rank", F.lit(None).cast(RANK_TYPE).alias("prev"),
-            F.lit(None).cast(RANK_TYPE).alias("prev2"))
+            *group, "node", "rank", F.lit(None).cast(RANK_TYPE).alias("prev"))
         state = store.keep(state, "state-00000")
         start = 1
     else:
-        state = spark.read.parquet(f"{state_dir}/state-{done_at:05d}")
+        # Resume after the last completed round, without the graphs that stopped.
+        state = spark.read.parquet(f"{state_dir}/round-{done_at:05d}")
+        try:
+            stopped_runs = spark.read.parquet(f"{state_dir}/finished").select(*group).distinct()
+            state = state.join(stopped_runs, group, "left_anti")
+        except Exception:
+            pass
+        state = state.select(*group, "node", "rank", "prev")
         start = done_at + 1
-    pieces: list[DataFrame] = []
-    finished_name = "finished"
-    active = state.select(*group).distinct().count() if start <= max_iter else 0
+    finished: list[DataFrame] = []
+    finished_dir = None if state_dir is None else f"{state_dir}/finished"
     rnd = start
+    active = state.limit(1).count() if start <= max_iter else 0
     while active > 0 and rnd <= max_iter:
-        stepped = rank_round(edges, state.select(*group, "node", "rank"), group, damping, base,
-                             tol if tol is not None else 0.0)
-        stepped = stepped.join(state.select(*group, "node", F.col("prev").alias("_p1")),
-                               [*group, "node"]).select(
-            *group, "node", "rank", F.col("old").alias("prev"), F.col("_p1").alias("prev2"), "moved")
+        stepped = rank_round(edges, state, group, damping, base, tol if tol is not None else 0.0,
+                             carry=["prev"])
+        stepped = stepped.select(*group, "node", "rank", F.col("old").alias("prev"),
+                                 F.col("prev").alias("prev2"), "moved")
         stepped = store.keep(stepped, f"round-{rnd:05d}")
         status = stepped.groupBy(*group).agg(
             F.count_if("moved").alias("_moved"),
             F.count_if(~F.col("rank").eqNullSafe(F.col("prev2"))).alias("_diff2"))
         if tol is None:
-            stop = F.lit(rnd >= max_iter)
-            conv = F.lit(False)
-            cyc = F.lit(False)
+            conv, cyc = F.lit(False), F.lit(False)
         else:
             conv = F.col("_moved") == 0
             cyc = ~conv & (F.col("_diff2") == 0) & F.lit(rnd >= 2)
-            stop = conv | cyc | F.lit(rnd >= max_iter)
-        status = status.select(
-            *group, stop.alias("_stop"), conv.alias("converged"), cyc.alias("_cycle"))
-        status = store.keep(status, f"status-{rnd:05d}")
-        fin = stepped.join(status.where("_stop"), group).select(
-            *group, "node",
-            F.when(F.col("_cycle") & F.lit((max_iter - rnd) % 2 == 1), F.col("prev"))
-            .otherwise(F.col("rank")).alias("rank"),
-            F.when(F.col("converged"), F.lit(rnd)).otherwise(F.lit(max_iter)).cast("int").alias("rounds"),
-            "converged")
-        if state_dir is not None:
-            fin.write.mode("overwrite").parquet(f"{state_dir}/{finished_name}/round={rnd}")
+        status = status.select(*group, (conv | cyc | F.lit(rnd >= max_iter)).alias("_stop"),
+                               conv.alias("converged"), cyc.alias("_cycle"))
+        counts = status.agg(F.count_if("_stop").alias("stopped"),
+                            F.count_if(~F.col("_stop")).alias("going")).first()
+        stopped, active = int(counts["stopped"] or 0), int(counts["going"] or 0)
+        if stopped:
+            status = store.keep(status, f"status-{rnd:05d}")
+            fin = stepped.join(status.where("_stop"), group).select(
+                *group, "node",
+                F.when(F.col("_cycle") & F.lit((max_iter - rnd) % 2 == 1), F.col("prev"))
+                .otherwise(F.col("rank")).alias("rank"),
+                F.when(F.col("converged"), F.lit(rnd)).otherwise(F.lit(max_iter)).cast("int").alias("rounds"),
+                "converged")
+            if finished_dir is not None:
+                fin.write.mode("overwrite").parquet(f"{finished_dir}/round={rnd}")
+            else:
+                finished.append(fin.checkpoint(eager=True))
+            if active:
+                state = stepped.join(status.where(~F.col("_stop")), group, "left_semi")
         else:
-            pieces.append(fin.checkpoint(eager=True))
-        state = stepped.join(status.where(~F.col("_stop")), group, "left_semi").select(
-            *group, "node", "rank", "prev", "prev2")
-        state = store.keep(state, f"state-{rnd:05d}")
+            state = stepped
+        state = state.select(*group, "node", "rank", "prev")
         store.mark(rnd)
-        active = status.where(~F.col("_stop")).count()
         rnd += 1
     schema = f"{', '.join(f'`{g}` {edges.schema[g].dataType.simpleString()}' for g in group)}, " \
              f"node string, rank {RANK_TYPE}, rounds int, converged boolean"
-    if state_dir is not None:
+    if finished_dir is not None:
         try:
-            result = spark.read.parquet(f"{state_dir}/{finished_name}").drop("round")
+            result = spark.read.parquet(finished_dir).drop("round")
         except Exception:
             result = spark.createDataFrame([], schema)
     else:
-        result = pieces[0] if pieces else spark.createDataFrame([], schema)
-        for p in pieces[1:]:
+        result = finished[0] if finished else spark.createDataFrame([], schema)
+        for p in finished[1:]:
             result = result.unionByName(p)
     return result.select(*group, "node", F.col("rank").cast("double").alias("rank"),
                          F.col("rounds").cast("int").alias("rounds"), "converged")

@@ -306,10 +306,11 @@ def late_line_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = flow.novel_lines.select("file_name", "line_no", "arrived_at").dropDuplicates(["file_name", "line_no"])
     later = _suffix_min(lines, "file_name", "line_no", "arrived_at", flow.block)
     late = later.where(F.col("_later_min") < F.col("arrived_at"))
-    delay = F.col("arrived_at").cast("double") - F.col("_later_min").cast("double")
+    # Whole seconds, rounded down (the difference is positive for late lines).
+    delay = F.timestamp_diff("SECOND", F.col("_later_min"), F.col("arrived_at"))
     return late.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("late_lines"),
-        F.max(F.floor(delay)).cast("long").alias("max_delay_seconds"))
+        F.max(delay).cast("long").alias("max_delay_seconds"))
 
 
 def _suffix_min(df: DataFrame, group: str, pos: str, value: str, block: int) -> DataFrame:
