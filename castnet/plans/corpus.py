@@ -417,3 +417,10 @@ def book_cast_similarity(spark: SparkSession, tables_dir: str, threshold: float
     casts = CorpusFlow(spark, tables_dir).mentions.select("book", "name").distinct()
     return jaccard_join(casts, "book", "name", threshold).select(
         F.col("left").alias("book_a"), F.col("right").alias("book_b"), "shared", "union_size", "jaccard")
+
+
+def name_embeddings(spark: SparkSession, tables_dir: str, dim: int = 32) -> DataFrame:
+    """A ``dim``-dimensional vector per name of the corpus co-occurrence graph,
+    for cosine-similarity search (fast random projection)."""
+    from castnet.operators.embeddings import fastrp
+    return fastrp(CorpusFlow(spark, tables_dir).pairs, dim=dim)
