@@ -19,7 +19,7 @@ from castnet.operators import mentions as M
 from castnet.operators import ranking as R
 from castnet.operators.ordering import DEFAULT_BLOCK, dense_positions
 from castnet.operators.scenes import assign_scenes, scenes_from_assignment, segment_scenes
-from castnet.functions.text import WHITESPACE_CLASS
+from castnet.functions.text import WHITESPACE_CLASS, book_of, clean_line
 from castnet.session import checkpoint_dir, table_path
 from castnet.sources.corpus import assign_book as assign_book_op
 from castnet.sources.corpus import corpus_lines
@@ -53,7 +53,24 @@ class CorpusFlow:
 
     @cached_property
     def matched(self) -> DataFrame:
-        return M.match_names(self.lines, self.dictionary).checkpoint(eager=True)
+        """Every distinct line with the names it mentions, keyed and numbered
+        within its book.
+
+        Names are matched row by row before anything is shuffled, and the
+        re-deliveries (identical copies) are dropped afterwards, so no shuffle
+        of this stage carries line text: the de-duplication and the position
+        numbering move only (file, line number, names) rows.
+        """
+        raw = self.novel_lines.select(
+            "file_name", "line_no", clean_line(F.col("line")).alias("line"), "arrived_at")
+        narrow = (
+            M.match_names(raw, self.dictionary)
+            .select("file_name", "line_no", "arrived_at", "matches")
+            .dropDuplicates(["file_name", "line_no"])
+            .withColumn("book", book_of(F.col("file_name")))
+        )
+        return dense_positions(narrow, ["book"], [F.col("file_name"), F.col("line_no")],
+                               "book_pos").checkpoint(eager=True)
 
     @cached_property
     def mentions(self) -> DataFrame:
