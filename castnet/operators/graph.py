@@ -64,6 +64,13 @@ def exact_weights(edges: DataFrame, group: Sequence[str] = ()) -> DataFrame:
     ).drop("_strength")
 
 
+def with_strength(edges: DataFrame, group: Sequence[str] = ()) -> DataFrame:
+    """Adds ``strength``, the total count leaving each edge's source, so that a
+    weight cnt / strength can be applied exactly (see ranking)."""
+    strength = edges.groupBy(*group, "src").agg(F.sum("cnt").cast("long").alias("strength"))
+    return edges.join(strength, [*group, "src"])
+
+
 def build_adjacency(weighted: DataFrame, group: Sequence[str] = (), rank: float = 1.0) -> DataFrame:
     """One row per source: starting rank and (dst, weight) list sorted by dst."""
     return weighted.groupBy(*group, "src").agg(
@@ -99,6 +106,6 @@ def degree_distribution(edges: DataFrame, group: Sequence[str] = ()) -> DataFram
         F.count(F.lit(1)).alias("nodes"), F.sum("strength").cast("long").alias("cnt_total"))
 
 
-__all__ = ["expand_pairs", "count_pairs", "out_strength", "normalize_edges", "exact_weights",
+__all__ = ["expand_pairs", "count_pairs", "out_strength", "normalize_edges", "exact_weights", "with_strength",
            "build_adjacency", "undirected_simple", "graph_nodes", "symmetry_violations",
            "degree_distribution"]

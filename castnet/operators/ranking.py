@@ -8,7 +8,8 @@ and stores raw rounded half up to six decimals.  Ranks are not divided by
 the node count and the rank of a node without out-edges is not
 redistributed.  v moved when |raw(v) - old(v)| > tol (a missing old rank is 0).
 
-Arithmetic is exact decimal, so results do not depend on shuffle order.
+Arithmetic is decimal in millionths of a rank unit, so results do not depend
+on shuffle order (see ``rank_round``).
 Graphs are keyed by ``group`` columns and iterate together; a graph leaves
 the working set as soon as it stops (no node moved), cycles (its ranks equal
 those two rounds earlier, so rounding locks it into a two-round cycle and it
@@ -36,8 +37,26 @@ def _lit_dec(x: float | Decimal, typ: str = "decimal(12,9)") -> Column:
     return F.lit(str(Decimal(str(x)))).cast(typ)
 
 
-def _round(raw: Column) -> Column:
-    return F.round(raw, 6).cast(RANK_TYPE)
+# Ranks are computed in millionths ("micro" units), where the stored rank is
+# an integer.  An edge's share of its source's rank is exact to about 1e-16
+# micro, so the only rounding that matters is the final half-up rounding to
+# whole micros; TIE_GUARD (far above the accumulated error, far below any
+# realistic distance of a non-tie from a rounding boundary) keeps an exact
+# half from falling a hair short and rounding down.
+MICRO = 1_000_000
+TIE_GUARD = "0.00000001"
+
+
+def _edge_terms(edges: DataFrame, rank_u: Column) -> Column:
+    """Each edge's contribution weight * rank in micro units.
+
+    Edges given as (cnt, strength) use cnt * rank / strength, one division
+    per edge and round, which keeps the share exact where a stored weight
+    cnt / strength could not be.  Otherwise ``weight`` is an exact decimal."""
+    if "strength" in edges.columns:
+        numerator = (F.col("cnt").cast("decimal(20,0)") * rank_u).cast("decimal(22,0)")
+        return numerator / F.col("strength").cast("decimal(16,0)")
+    return F.col("weight").cast(WEIGHT_TYPE) * rank_u
 
 
 def rank_round(edges: DataFrame, state: DataFrame, group: Sequence[str],
@@ -45,22 +64,28 @@ def rank_round(edges: DataFrame, state: DataFrame, group: Sequence[str],
                carry: Sequence[str] = ()) -> DataFrame:
     """One round.  ``state`` holds (group, node, rank) for every node (rank may be
     null for a node not yet ranked); returns (group, node, old, rank, moved)
-    plus the ``carry`` columns of the state."""
+    plus the ``carry`` columns of the state.  ``edges`` hold (group, src, dst)
+    and either ``weight`` or ``cnt`` and ``strength`` (weight = cnt / strength)."""
     group = list(group)
+    rank_u = (F.col("_r") * F.lit(MICRO)).cast("decimal(20,0)")
     inflow = (
         edges.join(state.select(*group, F.col("node").alias("src"), F.col("rank").alias("_r")),
                    [*group, "src"])
         .groupBy(*group, "dst")
-        .agg(F.sum(F.col("weight").cast(WEIGHT_TYPE) * F.col("_r")).alias("_in"))
+        .agg(F.sum(_edge_terms(edges, rank_u)).alias("_in"))
         .withColumnRenamed("dst", "node")
     )
-    teleport = _lit_dec((1 - Decimal(str(damping))) * Decimal(str(base)))
-    raw = teleport + _lit_dec(damping) * F.coalesce(F.col("_in"), F.lit(0).cast("decimal(38,24)"))
+    teleport_u = _lit_dec((1 - Decimal(str(damping))) * Decimal(str(base)) * MICRO, "decimal(20,6)")
+    raw_u = teleport_u + _lit_dec(damping) * F.coalesce(F.col("_in"), F.lit(0).cast("decimal(38,12)"))
+    old_u = F.coalesce(F.col("rank"), F.lit(0).cast(RANK_TYPE)) * F.lit(MICRO)
+    new_u = F.floor(raw_u + F.lit("0.5").cast("decimal(2,1)") + F.lit(TIE_GUARD).cast("decimal(10,8)"))
+    moved = F.abs(raw_u - old_u) > _lit_dec(Decimal(str(tol)) * MICRO, "decimal(20,6)") + \
+        F.lit(TIE_GUARD).cast("decimal(10,8)")
     return (
         state.join(inflow, [*group, "node"], "left")
         .select(*group, "node", *carry, F.col("rank").alias("old"),
-                _round(raw).alias("rank"),
-                (F.abs(raw - F.coalesce(F.col("rank"), F.lit(0).cast(RANK_TYPE))) > _lit_dec(tol)).alias("moved"))
+                (new_u.cast("decimal(20,0)") / F.lit(MICRO)).cast(RANK_TYPE).alias("rank"),
+                moved.alias("moved"))
     )
 
 
@@ -133,7 +158,10 @@ def pagerank(edges: DataFrame, group: Sequence[str] = ("run_id",), initial: Data
     group = list(group)
     spark = edges.sparkSession
     store = _Store(spark, state_dir)
-    edges = edges.select(*group, "src", "dst", F.col("weight").cast(WEIGHT_TYPE).alias("weight"))
+    if "strength" in edges.columns:
+        edges = edges.select(*group, "src", "dst", F.col("cnt").cast("long"), F.col("strength").cast("long"))
+    else:
+        edges = edges.select(*group, "src", "dst", F.col("weight").cast(WEIGHT_TYPE).alias("weight"))
     edges = store.keep(edges.repartition(*group, "src"), "edges")
     done_at = store.progress()
     if done_at is None:

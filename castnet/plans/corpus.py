@@ -101,7 +101,7 @@ class CorpusFlow:
 
     @cached_property
     def ranks(self) -> DataFrame:
-        weighted = G.exact_weights(self.graph, ["graph"])
+        weighted = G.with_strength(self.graph, ["graph"])
         return R.pagerank(weighted, ["graph"]).drop("graph").checkpoint(eager=True)
 
     @cached_property
@@ -282,7 +282,7 @@ def per_book_rank(spark: SparkSession, tables_dir: str, rounds: int = 10) -> Dat
     """Names ranked inside each book for a fixed number of rounds."""
     flow = CorpusFlow(spark, tables_dir)
     pairs = G.count_pairs(flow.scenes, keep=["book"])
-    ranks = R.pagerank(G.exact_weights(pairs, ["book"]), ["book"], tol=None, max_iter=rounds)
+    ranks = R.pagerank(G.with_strength(pairs, ["book"]), ["book"], tol=None, max_iter=rounds)
     return R.sort_by_rank(ranks, ["book"]).select("book", "node", "position", "rank")
 
 

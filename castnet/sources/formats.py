@@ -45,7 +45,7 @@ def parse_scene_lines(df: DataFrame, group: Sequence[str] = ("run_id",)) -> tupl
     reason = F.when(~has_tab, F.lit("no tab"))
     parts = F.split("line", "\t", 2)
     valid = df.where(has_tab).select(
-        *group, parts.getItem(0).alias("book"), split_words(parts.getItem(1)).alias("names"))
+        *group, parts.getItem(0).alias("book"), split_words(F.get(parts, 1)).alias("names"))
     return valid, _quarantine(df, group, reason)
 
 
@@ -110,7 +110,7 @@ def parse_adjacency_lines(df: DataFrame, group: Sequence[str] = ("run_id",)) ->
     lines = df.select(*group, "line").distinct()
     tabs = F.size(F.split("line", "\t")) - 1
     parts = F.split("line", "\t", 2)
-    body = parts.getItem(1)
+    body = F.get(parts, 1)
     bar = F.instr(body, "|")
     rank_txt = F.substring_index(body, "|", 1)
     rest = F.when(bar > 0, F.substr(body, bar + 1))
@@ -118,12 +118,13 @@ def parse_adjacency_lines(df: DataFrame, group: Sequence[str] = ("run_id",)) ->
     parsed = lines.select(
         *group, "line", parts.getItem(0).alias("node"), rank_txt.alias("rank_txt"),
         tokens.alias("tokens"), tabs.alias("tabs"), bar.alias("bar"))
-    pairs = F.transform(F.sequence(F.lit(0), F.expr("size(tokens) div 2") - 1),
-                        lambda i: F.struct(F.get("tokens", (i * 2).cast("int")).alias("dst"),
-                                           F.get("tokens", (i * 2 + 1).cast("int")).alias("w")))
+    # Neighbour and weight tokens, pairwise from the left, in one linear pass
+    # each (index lookups inside a lambda would re-split the line per element).
+    pair_re = "([^ ]+) +([^ ]+)"
+    zipped = F.arrays_zip(F.regexp_extract_all(rest, F.lit(pair_re), 1).alias("dst"),
+                          F.regexp_extract_all(rest, F.lit(pair_re), 2).alias("w"))
     parsed = parsed.withColumn(
-        "pairs", F.when(F.size("tokens") == 0, F.array().cast("array<struct<dst:string,w:string>>"))
-        .otherwise(pairs))
+        "pairs", F.coalesce(zipped, F.array().cast("array<struct<dst:string,w:string>>")))
     bad_weight = F.exists("pairs", lambda p: ~p["w"].rlike(_NUMBER) | p["w"].try_cast(WEIGHT_TYPE).isNull())
     reason = (
         F.when(F.col("tabs") == 0, F.lit("no tab"))
