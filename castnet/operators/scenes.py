@@ -168,6 +168,50 @@ def assign_scenes(line_entities: DataFrame, group: str = "book", pos: str = "boo
     le = line_entities.select(
         F.col(group).alias("grp"), F.col(pos).alias("p"),
         F.coalesce(F.col(names), F.array().cast("array<string>")).alias("names"))
+    # A book of at most one block of lines is folded whole in one task, which
+    # is bounded by the block size; only longer books take the block-parallel
+    # path below.  Positions are dense, so a book's size is its largest + 1.
+    sizes = le.groupBy("grp").agg((F.max("p") + 1).alias("_n")).checkpoint(eager=True)
+    sized = le.join(sizes, "grp")
+    small = (
+        sized.where(F.col("_n") <= block).select("grp", "p", "names")
+        .groupBy("grp").applyInPandas(_fold_book(min_names, min_lines), _ASSIGNED_SCHEMA)
+    )
+    if sizes.where(F.col("_n") > block).limit(1).count() == 0:
+        assigned = small
+    else:
+        big = sized.where(F.col("_n") > block).select("grp", "p", "names")
+        assigned = small.unionByName(_assign_long_books(big, min_names, min_lines, block))
+    return assigned.select(
+        F.col("grp").alias(group), F.col("p").alias(pos), "names", "scene_end")
+
+
+_ASSIGNED_SCHEMA = "grp string, p long, names array<string>, scene_end long"
+
+
+def _fold_book(min_names: int, min_lines: int):
+    """The scene rule as a plain fold over one (bounded) book."""
+    def run(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("p")
+        positions = rows["p"].to_numpy(dtype="int64")
+        ends: list[int | None] = [None] * len(rows)
+        count, current, open_rows = 0, set(), []
+        for i, line_names in enumerate(rows["names"]):
+            count += 1
+            current.update(line_names)
+            open_rows.append(i)
+            if len(current) >= min_names or (count >= min_lines and len(current) >= 2):
+                for j in open_rows:
+                    ends[j] = int(positions[i])
+                count, current, open_rows = 0, set(), []
+        return pd.DataFrame({"grp": rows["grp"].to_numpy(), "p": positions,
+                             "names": [list(x) for x in rows["names"]],
+                             "scene_end": pd.array(ends, dtype="Int64")})
+    return run
+
+
+def _assign_long_books(le: DataFrame, min_names: int, min_lines: int, block: int) -> DataFrame:
+    """Block-parallel scene assignment for books longer than one block."""
     fe = _scene_close(le, "grp", "p", "names", min_names, min_lines, block)
     fe = fe.withColumn("_blk", F.expr(f"p div {block}")).repartition("grp", "_blk").checkpoint(eager=True)
 
@@ -191,12 +235,11 @@ def assign_scenes(line_entities: DataFrame, group: str = "book", pos: str = "boo
     wb = Window.partitionBy("grp").orderBy("_blk").rowsBetween(1, Window.unboundedFollowing)
     info = blocks.join(entries, ["grp", "_blk"], "left").withColumn(
         "nxt", F.first("entry", ignorenulls=True).over(wb)).checkpoint(eager=True)
-    assigned = (
+    return (
         fe.select("grp", "_blk", "p", "names", "_e").groupBy("grp", "_blk")
         .cogroup(info.groupBy("grp", "_blk"))
-        .applyInPandas(_assign(block), "grp string, p long, names array<string>, scene_end long")
+        .applyInPandas(_assign(block), _ASSIGNED_SCHEMA)
     )
-    return assigned.select(F.col("grp").alias(group), F.col("p").alias(pos), "names", "scene_end")
 
 
 def _follow_chain(starts: DataFrame, exits: DataFrame) -> DataFrame:
