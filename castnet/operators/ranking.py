@@ -14,7 +14,8 @@ Graphs are keyed by ``group`` columns and iterate together; a graph leaves
 the working set as soon as it stops (no node moved), cycles (its ranks equal
 those two rounds earlier, so rounding locks it into a two-round cycle and it
 is answered with the state of the cap's parity), or reaches the round cap.
-Only one count per round reaches the driver.  Every round's state is cut
+The stop test runs once per batch of rounds and returns at most one count
+per round of the batch to the driver.  Every round's state is cut
 from its lineage, by a reliable checkpoint or, when ``state_dir`` is given,
 by a Parquet table that lets a stopped job resume from its last round.
 """
@@ -140,24 +141,43 @@ class _Store:
                 f"{self.dir}/progress")
 
 
+def _stop_flags(stepped: DataFrame, group: list[str], rnd: int, max_iter: int,
+                tol: float | None) -> DataFrame:
+    """Per graph of one stored round: (group, _round, _stop, converged, _cycle)."""
+    status = stepped.groupBy(*group).agg(
+        F.count_if("moved").alias("_moved"),
+        F.count_if(~F.col("rank").eqNullSafe(F.col("prev2"))).alias("_diff2"))
+    if tol is None:
+        conv, cyc = F.lit(False), F.lit(False)
+    else:
+        conv = F.col("_moved") == 0
+        cyc = ~conv & (F.col("_diff2") == 0) & F.lit(rnd >= 2)
+    return status.select(*group, F.lit(rnd).alias("_round"),
+                         (conv | cyc | F.lit(rnd >= max_iter)).alias("_stop"),
+                         conv.alias("converged"), cyc.alias("_cycle"))
+
+
 def pagerank(edges: DataFrame, group: Sequence[str] = ("run_id",), initial: DataFrame | None = None,
              damping: float = 0.8, base: float = 1.0, tol: float | None = 1e-6,
-             max_iter: int = 1000, state_dir: str | None = None) -> DataFrame:
+             max_iter: int = 1000, state_dir: str | None = None, check_every: int = 4) -> DataFrame:
     """Iterate ranks per graph; returns (group, node, rank, rounds, converged).
 
     ``tol=None`` runs exactly ``max_iter`` rounds with no stop test.
     ``initial`` (group, node, rank) gives starting ranks; without it every
     node starts at 1.0.
 
-    A round costs two Spark jobs: one computes and stores the new ranks of
-    the graphs still iterating, the other folds them into per-graph stop
-    flags and returns two counts to the driver.  Graphs that stop are moved
-    to the result store and leave the working set, which only then is
-    rewritten.
+    Every round is one stored Spark job that also keeps each node's moved
+    flag and its rank of two rounds before.  The stop test reads the flags
+    of the last ``check_every`` stored rounds in one pass, so it costs two
+    small jobs per ``check_every`` rounds instead of one per round; a graph
+    that stopped at an earlier round of the batch is answered from that
+    round's stored state, so the result equals a test after every round.
+    Graphs that stop leave the working set.
     """
     group = list(group)
     spark = edges.sparkSession
     store = _Store(spark, state_dir)
+    check_every = max(1, int(check_every))
     if "strength" in edges.columns:
         edges = edges.select(*group, "src", "dst", F.col("cnt").cast("long"), F.col("strength").cast("long"))
     else:
@@ -170,7 +190,7 @@ def pagerank(edges: DataFrame, group: Sequence[str] = ("run_id",), initial: Data
         state = store.keep(state, "state-00000")
         start = 1
     else:
-        # Resume after the last completed round, without the graphs that stopped.
+        # Resume after the last checked round, without the graphs that stopped.
         state = spark.read.parquet(f"{state_dir}/round-{done_at:05d}")
         try:
             stopped_runs = spark.read.parquet(f"{state_dir}/finished").select(*group).distinct()
@@ -183,43 +203,49 @@ def pagerank(edges: DataFrame, group: Sequence[str] = ("run_id",), initial: Data
     finished_dir = None if state_dir is None else f"{state_dir}/finished"
     rnd = start
     active = state.limit(1).count() if start <= max_iter else 0
+    pending: list[tuple[int, DataFrame]] = []
     while active > 0 and rnd <= max_iter:
         stepped = rank_round(edges, state, group, damping, base, tol if tol is not None else 0.0,
                              carry=["prev"])
         stepped = stepped.select(*group, "node", "rank", F.col("old").alias("prev"),
                                  F.col("prev").alias("prev2"), "moved")
         stepped = store.keep(stepped, f"round-{rnd:05d}")
-        status = stepped.groupBy(*group).agg(
-            F.count_if("moved").alias("_moved"),
-            F.count_if(~F.col("rank").eqNullSafe(F.col("prev2"))).alias("_diff2"))
+        pending.append((rnd, stepped))
+        state = stepped.select(*group, "node", "rank", "prev")
+        last = rnd >= max_iter
+        if not last and (tol is None or len(pending) < check_every):
+            rnd += 1
+            continue
         if tol is None:
-            conv, cyc = F.lit(False), F.lit(False)
-        else:
-            conv = F.col("_moved") == 0
-            cyc = ~conv & (F.col("_diff2") == 0) & F.lit(rnd >= 2)
-        status = status.select(*group, (conv | cyc | F.lit(rnd >= max_iter)).alias("_stop"),
-                               conv.alias("converged"), cyc.alias("_cycle"))
-        counts = status.agg(F.count_if("_stop").alias("stopped"),
-                            F.count_if(~F.col("_stop")).alias("going")).first()
-        stopped, active = int(counts["stopped"] or 0), int(counts["going"] or 0)
-        if stopped:
-            status = store.keep(status, f"status-{rnd:05d}")
-            fin = stepped.join(status.where("_stop"), group).select(
+            pending = pending[-1:]
+        flags = None
+        for r, df in pending:
+            f = _stop_flags(df, group, r, max_iter, tol)
+            flags = f if flags is None else flags.unionByName(f)
+        # The first stopping round of every graph of the batch (null: still going).
+        first = flags.groupBy(*group).agg(F.min(F.when(
+            F.col("_stop"), F.struct("_round", "converged", "_cycle"))).alias("_s"))
+        first = store.keep(first, f"status-{rnd:05d}")
+        tally = {row["_r"]: int(row["n"]) for row in
+                 first.groupBy(F.col("_s._round").alias("_r")).agg(F.count(F.lit(1)).alias("n")).collect()}
+        active = tally.pop(None, 0)
+        for r, df in pending:
+            if r not in tally:
+                continue
+            fin = df.join(first.where(F.col("_s._round") == r), group).select(
                 *group, "node",
-                F.when(F.col("_cycle") & F.lit((max_iter - rnd) % 2 == 1), F.col("prev"))
+                F.when(F.col("_s._cycle") & F.lit((max_iter - r) % 2 == 1), F.col("prev"))
                 .otherwise(F.col("rank")).alias("rank"),
-                F.when(F.col("converged"), F.lit(rnd)).otherwise(F.lit(max_iter)).cast("int").alias("rounds"),
-                "converged")
+                F.when(F.col("_s.converged"), F.lit(r)).otherwise(F.lit(max_iter)).cast("int").alias("rounds"),
+                F.col("_s.converged").alias("converged"))
             if finished_dir is not None:
-                fin.write.mode("overwrite").parquet(f"{finished_dir}/round={rnd}")
+                fin.write.mode("overwrite").parquet(f"{finished_dir}/round={r}")
             else:
                 finished.append(fin.checkpoint(eager=True))
-            if active:
-                state = stepped.join(status.where(~F.col("_stop")), group, "left_semi")
-        else:
-            state = stepped
-        state = state.select(*group, "node", "rank", "prev")
+        if tally and active:
+            state = state.join(first.where(F.col("_s").isNull()), group, "left_semi")
         store.mark(rnd)
+        pending = []
         rnd += 1
     schema = f"{', '.join(f'`{g}` {edges.schema[g].dataType.simpleString()}' for g in group)}, " \
              f"node string, rank {RANK_TYPE}, rounds int, converged boolean"

@@ -66,6 +66,30 @@ def test_two_cliques_ranks(spark):
     assert {v[1:] for v in ranks.values()} == {(24, True)}
 
 
+def _tagged(graph, rows):
+    return [(graph, a, b, c) for _, a, b, c in rows]
+
+
+@pytest.mark.parametrize("check_every", [3, 7])
+def test_graphs_stopping_at_different_rounds_of_one_batch(spark, check_every):
+    # Stops after 1 round, after 3, after 24, and keeps moving until the cap.
+    graphs = {"tri": _sym("AB1 AC1 BC1"), "edge": [("g", "A", "B", 1)],
+              "cliques": _sym(TWO_CLIQUES), "star": _sym("AB3 AC1")}
+    rows = [row for name, spec in graphs.items() for row in _tagged(name, spec)]
+    edges = G.with_strength(_edges(spark, rows), ["g"])
+    got = {(r["g"], r["node"]): (r["rank"], r["rounds"], r["converged"])
+           for r in R.pagerank(edges, ["g"], max_iter=30, check_every=check_every).collect()}
+    alone = {}
+    for name, spec in graphs.items():
+        for node, v in _ranks(spark, spec, max_iter=30, check_every=1).items():
+            alone[(name, node)] = v
+    assert got == alone
+    assert got[("tri", "A")] == (1.0, 1, True)
+    assert got[("edge", "B")] == (0.36, 3, True)
+    assert got[("cliques", "E")] == (1.370721, 24, True)
+    assert got[("star", "A")][1:] == (30, False)
+
+
 @pytest.mark.parametrize("rounds,want", [(1, "BAAAFEEE"), (2, "ABAAEFEE"), (3, "AAAAEEEE"), (5, "AAAAEEEE")])
 def test_two_cliques_labels(spark, rounds, want):
     assert _labels(spark, _sym(TWO_CLIQUES), rounds) == want
