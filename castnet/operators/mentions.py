@@ -51,22 +51,24 @@ def match_names(lines: DataFrame, dictionary: DataFrame, text_col: str = "line",
         t = f"`{text_col}`"
         words = lines.withColumn("_words", split_words(text))
         spaced = F.expr(f"filter(_words, w -> w IN ({in_names}))")
-        # Longest name starting at every position (null where none starts).
-        longest = F.expr(
-            f"transform(sequence(0, greatest(length({t}) - 1, 0)), p -> "
-            f"get(filter(transform(array({lens}), n -> substr({t}, p + 1, n)), c -> c IN ({in_names})), 0))")
+        # Leftmost-longest scan: a fold over positions that, at a position not
+        # covered by the last match, tries the name lengths longest first and
+        # takes the first hit.  The candidate is bound by an inner fold rather
+        # than a separate column, so the scan stays linear in the line length
+        # even when a filter on the result is pushed into the projection.
         scan = F.expr(
-            "aggregate(sequence(0, size(_longest) - 1), "
+            f"aggregate(sequence(0, greatest(length({t}) - 1, 0)), "
             "named_struct('next', 0, 'out', cast(array() as array<string>)), "
-            "(acc, p) -> CASE WHEN p >= acc.next AND _longest[p] IS NOT NULL "
-            "THEN named_struct('next', p + length(_longest[p]), 'out', array_append(acc.out, _longest[p])) "
-            "ELSE acc END, acc -> acc.out)")
+            "(acc, p) -> CASE WHEN p < acc.next THEN acc ELSE "
+            f"aggregate(filter(transform(array({lens}), n -> substr({t}, p + 1, n)), c -> c IN ({in_names})), "
+            "acc, (a, c) -> CASE WHEN a.next > p THEN a "
+            "ELSE named_struct('next', p + length(c), 'out', array_append(a.out, c)) END) END, "
+            "acc -> acc.out)")
         unspaced = F.when(F.length(text) == 0, F.array().cast("array<string>")).otherwise(scan)
         spaced_file = is_spaced(F.col(file_col))
         return (
-            words.withColumn("_longest", F.when(~spaced_file, longest))
-            .withColumn("matches", F.when(spaced_file, spaced).otherwise(unspaced))
-            .drop("_words", "_longest")
+            words.withColumn("matches", F.when(spaced_file, spaced).otherwise(unspaced))
+            .drop("_words")
         )
     return _match_by_join(lines, dictionary, lengths, text_col, file_col, list(key_cols))
 
