@@ -57,14 +57,16 @@ def label_propagation(edges: DataFrame, rounds: int, group: Sequence[str] = ("ru
                       labels: DataFrame | None = None, state_dir: str | None = None) -> DataFrame:
     """``rounds`` voting rounds from own-name labels (or the given ``labels``).
 
-    The edges are partitioned on (group, dst) once and reused by every round;
-    each round's labels are cut from the lineage by a reliable checkpoint, or
-    written to ``state_dir``/round-N so a stopped job resumes after the last
-    completed round.
+    The edges are stored once and reused by every round; each round's labels
+    are cut from the lineage by a reliable checkpoint, or written to
+    ``state_dir``/round-N so a stopped job resumes after the last completed
+    round.
     """
     group = list(group)
     spark = edges.sparkSession
-    edges = edges.select(*group, "src", "dst", "cnt").repartition(*group, "dst").checkpoint(eager=True)
+    # Stored as they come: a stored copy does not keep a hash partitioning under
+    # adaptive execution, and hashing on the target would put a hub's edges in one task.
+    edges = edges.select(*group, "src", "dst", "cnt").checkpoint(eager=True)
     start = 0
     if labels is None:
         labels = init_labels(edges, group)

@@ -182,7 +182,9 @@ def pagerank(edges: DataFrame, group: Sequence[str] = ("run_id",), initial: Data
         edges = edges.select(*group, "src", "dst", F.col("cnt").cast("long"), F.col("strength").cast("long"))
     else:
         edges = edges.select(*group, "src", "dst", F.col("weight").cast(WEIGHT_TYPE).alias("weight"))
-    edges = store.keep(edges.repartition(*group, "src"), "edges")
+    # Stored as they come: a stored copy does not keep a hash partitioning under
+    # adaptive execution, and hashing on the source would put a hub's edges in one task.
+    edges = store.keep(edges, "edges")
     done_at = store.progress()
     if done_at is None:
         state = initial_state(edges, group, initial).select(
