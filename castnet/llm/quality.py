@@ -29,6 +29,9 @@ CLASSES = 64
 
 #: Share of a language's trusted documents that the threshold must admit, and how far above it is.
 ADMITTED, MARGIN = 0.99, 1.15
+#: Bits by which the cost of a single byte usually varies.  A short text may exceed the threshold by
+#: two standard errors of its mean cost.
+SPREAD = 2.0
 #: Trusted documents that a language needs for a threshold of its own; others use that of all languages.
 LEAST_TRUSTED = 50
 
@@ -164,7 +167,7 @@ def perplexity(text: Column, shards: list[bytes], spark) -> Column:
 
 def score_documents(docs: DataFrame, trusted_ids: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     lang_col: str = "lang") -> DataFrame:
-    """``docs`` with a struct ``_quality`` of ``perplexity``, the language's ``threshold`` and ``accepted``.
+    """``docs`` with a struct ``_quality`` of ``perplexity``, its ``threshold`` and ``accepted``.
 
     ``trusted_ids`` (one column, the ids of trusted documents) picks the text that the model
     learns from.  Texts without a perplexity, and all texts if nothing is trusted, are accepted.
@@ -183,7 +186,8 @@ def score_documents(docs: DataFrame, trusted_ids: DataFrame, id_col: str = "doc_
                  .where(F.col("_n") >= LEAST_TRUSTED).select("_lang", "_t"))
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
     scored = docs.select(row.alias("_row"), F.col(lang_col).alias("_lang"), perplexity(F.col(text_col), shards, spark).alias("_p"))
-    threshold = F.coalesce("_t", F.lit(overall).cast("double"))
+    leeway = F.pow(F.lit(2.0), 2 * SPREAD / F.sqrt(F.greatest(F.octet_length(f"_row.{text_col}"), F.lit(1))))
+    threshold = F.coalesce("_t", F.lit(overall).cast("double")) * leeway
     return join_small(scored, own, ["_lang"], "left").select("_row.*", F.struct(
         F.col("_p").alias("perplexity"), threshold.alias("threshold"),
         F.coalesce(F.col("_p") <= threshold, F.lit(True)).alias("accepted")).alias("_quality"))
