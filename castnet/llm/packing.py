@@ -9,8 +9,11 @@ tasks leave open at their ends is then packed once more, as whole sequences.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -26,15 +29,62 @@ END_OF_DOCUMENT = 1
 #: Open sequences of a task.
 OPEN_SEQUENCES = 512
 #: Words whose ids a task keeps; the memory is about 200 bytes a word.
-KEPT_WORDS = 600_000
+KEPT_WORDS = 1_000_000
 #: Sequences that one task packs in the second round.
 SEQUENCES_PER_TASK = 100_000
 
 
+#: Lower-case words that every Unicode normalisation leaves as they are, with punctuation after them.
+PLAIN_WORD = re.compile("([a-zà-öø-ÿ]+)([.,;:!?]*)")
+
+
+def plain_word_encoding(path: str):
+    """A faster encoder for plain words with the merges of the tokenizer file ``path``, or None.
+
+    It takes words that each end with a space, which stands for the vocabulary's end-of-word
+    mark.  Merging by token number equals merging by the list of merges only if the tokens are
+    numbered in that order, which is checked.
+    """
+    import tiktoken
+
+    with open(path, encoding="utf-8") as file:
+        model = json.load(file)["model"]
+    vocab, mark = model["vocab"], model.get("end_of_word_suffix")
+    merges = [m.split(" ") if isinstance(m, str) else m for m in model["merges"]]
+    made = [vocab.get(a.removesuffix(mark or "") + b) for a, b in merges]
+    if not mark or None in made or made != sorted(set(made)) or made[0] < 512:
+        return None
+    # Byte-level vocabularies write visible Latin-1 characters as they are and the other bytes as U+0100 onwards.
+    visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    hidden = [b for b in range(256) if b not in visible]
+    byte_of = {chr(b): b for b in visible} | {chr(256 + k): b for k, b in enumerate(hidden)}
+    ranks = {}
+    for token, number in vocab.items():
+        word = token.removesuffix(mark)
+        if word and all(c in byte_of for c in word) and not token.startswith("<|"):
+            ranks[bytes(byte_of[c] for c in word) + b" " * (word != token)] = number
+    return tiktoken.Encoding("plain words", pat_str="[^ ]+ ", mergeable_ranks=ranks, special_tokens={})
+
+
+class WordNumbers(dict):
+    """Numbers words in the order in which they are first looked up."""
+
+    def __init__(self) -> None:
+        super().__init__()
+        self.new: list[bytes] = []
+
+    def __missing__(self, word: bytes) -> int:
+        self.new.append(word)
+        self[word] = number = len(self)
+        return number
+
+
 class WordTokenizer:
     """Token ids of texts for a tokenizer that drops white space and never joins words across it.
 
     Words repeat far more often than texts, so each is encoded once and then looked up.
+    Frequent words come early; once ``kept_words`` are known, further ones are encoded where
+    they occur and not kept.
     """
 
     def __init__(self, path: str, kept_words: int = KEPT_WORDS):
@@ -44,47 +94,62 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.plain = plain_word_encoding(path)
+        self.ends_word = np.array([(self.tokenizer.id_to_token(i) or "").endswith("</w>")
+                                   for i in range(self.tokenizer.get_vocab_size())])
         self.kept_words = kept_words
-        self._forget()
-
-    def _forget(self) -> None:
-        self.index: dict[bytes, int] = {}
+        self.numbers = WordNumbers()
         self.ids = np.zeros(1 << 16, np.uint32)
         self.ends = np.zeros(1 << 14, np.int64)
 
-    def _learn(self, words: list[bytes]) -> None:
-        """Encodes ``words``, all new, many at a time: a token belongs to the word in which it starts."""
-        for at in range(0, len(words), 256):
-            some = words[at:at + 256]
-            texts = [w.decode() for w in some]
-            found = self.tokenizer.encode(" ".join(texts), add_special_tokens=False)
-            ids = np.array(found.ids, np.uint32)
-            begins = np.array([x[0] for x in found.offsets], np.int64)
-            word_ends = np.cumsum([len(t) + 1 for t in texts])
-            first, known = int(self.ends[len(self.index) - 1]) if self.index else 0, len(self.index)
+    def _encode_plain(self, words: list[re.Match]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of ``words`` one after another, and how many each has."""
+        ids = self.plain.encode_to_numpy("".join(f"{m[1]} {m[2]} " if m[2] else f"{m[1]} " for m in words))
+        parts = np.cumsum([1 + bool(m[2]) for m in words])
+        return ids, np.diff(np.flatnonzero(self.ends_word[ids])[parts - 1] + 1, prepend=0)
+
+    def _encode_any(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The same for any words: a token belongs to the word in which it starts."""
+        found = self.tokenizer.encode(" ".join(words), add_special_tokens=False)
+        begins = np.array([x[0] for x in found.offsets], np.int64)
+        return np.array(found.ids, np.uint32), np.diff(np.searchsorted(begins, np.cumsum([len(w) + 1 for w in words])), prepend=0)
+
+    def _learn(self, words: list[bytes], known: int) -> None:
+        """Encodes ``words``, which are numbered from ``known``, many at a time."""
+        for at in range(0, len(words), 1024):
+            texts = [w.decode() for w in words[at:at + 1024]]
+            plain = [PLAIN_WORD.fullmatch(t.lower()) if self.plain else None for t in texts]
+            other = np.array([m is None for m in plain])
+            counts, parts = np.zeros(len(texts), np.int64), [np.zeros(0, np.uint32)] * 2
+            if not other.all():
+                parts[0], counts[~other] = self._encode_plain([m for m in plain if m])
+            if other.any():
+                parts[1], counts[other] = self._encode_any([t for t, m in zip(texts, plain) if m is None])
+            ids = np.empty(counts.sum(), np.uint32)
+            from_other = np.repeat(other, counts)
+            ids[~from_other], ids[from_other] = parts
+            first = int(self.ends[known - 1]) if known else 0
             if first + len(ids) > len(self.ids):
                 self.ids = np.concatenate((self.ids, np.zeros(max(len(self.ids), len(ids)), np.uint32)))
-            if known + len(some) > len(self.ends):
+            if known + len(texts) > len(self.ends):
                 self.ends = np.concatenate((self.ends, np.zeros(len(self.ends), np.int64)))
             self.ids[first:first + len(ids)] = ids
-            self.ends[known:known + len(some)] = first + np.searchsorted(begins, word_ends)
-            self.index.update(zip(some, range(known, known + len(some))))
+            self.ends[known:known + len(texts)] = first + np.cumsum(counts)
+            known += len(texts)
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """The ids of every text, as ``add_special_tokens=False`` gives them; null is empty."""
-        words = [(t or "").encode().split() for t in texts]
-        if len(self.index) > self.kept_words:
-            self._forget()
-        get = self.index.get
-        places = [list(map(get, w)) for w in words]
-        new = dict.fromkeys(x for w, p in zip(words, places) if None in p for x, i in zip(w, p) if i is None)
-        if new:
-            self._learn(list(new))
-            get = self.index.get
-            places = [list(map(get, w)) if None in p else p for w, p in zip(words, places)]
-        return [self._gather(np.array(p, np.int64)) for p in places]
+        known, number = len(self.numbers), self.numbers.__getitem__
+        places = [np.array(list(map(number, (t or "").encode().split())), np.int64) for t in texts]
+        new, self.numbers.new = self.numbers.new, []
+        self._learn(new, known)
+        found = [self._gather(p) for p in places]
+        for word in new[max(0, self.kept_words - known):]:
+            del self.numbers[word]
+        return found
 
     def _gather(self, at: np.ndarray) -> np.ndarray:
+        """The ids of the words with the numbers ``at``, one after another."""
         ends = self.ends[at]
         starts = np.where(at > 0, self.ends[at - 1], 0)
         n = ends - starts
@@ -92,6 +157,12 @@ class WordTokenizer:
         return self.ids[np.arange(total[-1] if len(n) else 0) + np.repeat(starts - (total - n), n)]
 
 
+@lru_cache(1)
+def _tokenizer(path: str) -> WordTokenizer:
+    """One tokenizer for all tasks of a process, so that they share the words it knows."""
+    return WordTokenizer(path)
+
+
 class BestFit:
     """Online best fit with a fixed number of open sequences.
 
@@ -140,7 +211,7 @@ PIECES = "piece int, start long, length long, ids binary, sequence_id long, offs
 
 def _first_round(docs: DataFrame, tokenizer: str, max_tokens: int, end_id: int, id_col: str, text_col: str) -> DataFrame:
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordTokenizer(tokenizer)
+        encoder = _tokenizer(tokenizer)
         fit = BestFit(max_tokens, OPEN_SEQUENCES, TaskContext.get().partitionId() << 40)
         for batch in batches:
             done = 0
