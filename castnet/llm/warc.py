@@ -126,7 +126,7 @@ def write_archives(pages: DataFrame, folder: str | None = None, id_col: str = "p
         files, inside = _file_system(folder)
         files.create_dir(inside, recursive=True)
         name, records = f"{uuid.uuid4().hex}.warc.zst", 0
-        with files.open_output_stream(f"{inside}/{name}") as out:
+        with files.open_output_stream(f"{inside}/{name}", compression=None) as out:
             writer = ArchiveWriter(out)
             while batch is not None:
                 for row in zip(*(c.to_pylist() for c in batch.columns)):
@@ -220,7 +220,7 @@ def read_archives(archives: DataFrame) -> DataFrame:
         for path in (p for batch in batches for p in batch.column(0).to_pylist()):
             files, inside = _file_system(path)
             rows, size = [], 0
-            with files.open_input_stream(inside) as source:
+            with files.open_input_stream(inside, compression=None) as source:
                 try:
                     for record in frames(source):
                         rows.append({"path": path} | parse_record(record))
