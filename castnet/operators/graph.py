@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 # Weights are held as exact decimals so that rank sums do not depend on the
 # order in which a shuffle delivers them.
-WEIGHT_TYPE = "decimal(22,18)"
 
 
 def expand_pairs(scenes: DataFrame, keep: Sequence[str] = (), names: str = "names") -> DataFrame:
@@ -55,15 +54,6 @@ def normalize_edges(edges: DataFrame, group: Sequence[str] = ()) -> DataFrame:
         "weight", (F.col("cnt") / F.col("_strength")).cast("double")).drop("_strength")
 
 
-def exact_weights(edges: DataFrame, group: Sequence[str] = ()) -> DataFrame:
-    """Like normalize_edges, but the weight is an exact decimal with 18 places."""
-    strength = edges.groupBy(*group, "src").agg(F.sum("cnt").alias("_strength"))
-    return edges.join(strength, [*group, "src"]).withColumn(
-        "weight",
-        (F.col("cnt").cast("decimal(20,0)") / F.col("_strength").cast("decimal(20,0)")).cast(WEIGHT_TYPE),
-    ).drop("_strength")
-
-
 def with_strength(edges: DataFrame, group: Sequence[str] = ()) -> DataFrame:
     """Adds ``strength``, the total count leaving each edge's source, so that a
     weight cnt / strength can be applied exactly (see ranking)."""
@@ -106,6 +96,6 @@ def degree_distribution(edges: DataFrame, group: Sequence[str] = ()) -> DataFram
         F.count(F.lit(1)).alias("nodes"), F.sum("strength").cast("long").alias("cnt_total"))
 
 
-__all__ = ["expand_pairs", "count_pairs", "out_strength", "normalize_edges", "exact_weights", "with_strength",
+__all__ = ["expand_pairs", "count_pairs", "out_strength", "normalize_edges", "with_strength",
            "build_adjacency", "undirected_simple", "graph_nodes", "symmetry_violations",
            "degree_distribution"]

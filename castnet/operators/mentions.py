@@ -4,30 +4,20 @@ Spaced files (segmenter output) are split on white space and every piece
 that equals a name is a mention.  Unspaced files are scanned left to right
 taking, at each position, the longest name that starts there.
 
-The dictionary is inlined into the plan as a hash set (an ``IN`` list that
-Catalyst turns into ``InSet``) when its size is below ``inline_limit``; every
-task then matches locally with no shuffle.  A larger dictionary is matched
-by equi-joins of tokens or substrings against it instead.
+The dictionary is a hand-kept list, so it goes into the plan: as a hash set for
+spaced files (an ``IN`` list that Catalyst turns into ``InSet``) and as one pattern for
+unspaced ones.  Every task matches locally with no shuffle, in time linear in the text.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import re
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from castnet.functions.text import WHITESPACE_RUN, is_spaced, split_words
 
-INLINE_LIMIT = 200_000
-
-
-def _dictionary_facts(dictionary: DataFrame) -> tuple[int, list[int]]:
-    facts = dictionary.agg(
-        F.count("name").alias("n"),
-        F.sort_array(F.collect_set(F.length("name")), asc=False).alias("lengths"),
-    ).first()
-    return int(facts["n"]), [int(x) for x in (facts["lengths"] or [])]
-
-
 def _sql_in_list(names: list[str]) -> str:
     """Names as a SQL literal list, so that a large set is parsed once on the JVM
     side instead of being built literal by literal from Python."""
@@ -36,49 +26,54 @@ def _sql_in_list(names: list[str]) -> str:
     return ", ".join(quote(x) for x in names)
 
 
+def name_pattern(names: list[str]) -> str:
+    """A pattern that matches the longest of ``names`` at a position, as a tree of their common beginnings."""
+    tree: dict = {}
+    for name in names:
+        node = tree
+        for letter in name:
+            node = node.setdefault(letter, {})
+        node[""] = {}
+
+    def written(node: dict) -> str:
+        longer = [re.escape(letter) + written(rest) for letter, rest in sorted(node.items()) if letter]
+        if not longer:
+            return ""
+        return f"(?:{'|'.join(longer)})" + ("?" if "" in node else "")
+
+    return written(tree)
+
+
 def match_names(lines: DataFrame, dictionary: DataFrame, text_col: str = "line",
-                file_col: str = "file_name", inline_limit: int = INLINE_LIMIT,
-                key_cols: tuple[str, ...] = ("file_name", "line_no")) -> DataFrame:
-    """Adds ``matches``: the names found in each line, in reading order."""
-    n_names, lengths = _dictionary_facts(dictionary)
+                file_col: str = "file_name", by_join: bool = False) -> DataFrame:
+    """Adds ``matches``: the names found in each line, in reading order.
+
+    ``by_join`` matches through shuffles instead of a pattern in the plan, for a
+    dictionary too large for every task's memory.  It needs lines at rest, not a stream.
+    """
     text = F.col(text_col)
-    if n_names == 0:
+    if by_join:
+        return _match_by_join(lines, dictionary, text_col, file_col)
+    names = [r["name"] for r in dictionary.select("name").distinct().collect()]
+    if not names:
         return lines.withColumn("matches", F.array().cast("array<string>"))
-    if n_names <= inline_limit:
-        names = [r["name"] for r in dictionary.select("name").collect()]
-        in_names = _sql_in_list(names)
-        lens = ", ".join(str(n) for n in lengths)
-        t = f"`{text_col}`"
-        words = lines.withColumn("_words", split_words(text))
-        spaced = F.expr(f"filter(_words, w -> w IN ({in_names}))")
-        # Leftmost-longest scan: a fold over positions that, at a position not
-        # covered by the last match, tries the name lengths longest first and
-        # takes the first hit.  The candidate is bound by an inner fold rather
-        # than a separate column, so the scan stays linear in the line length
-        # even when a filter on the result is pushed into the projection.
-        scan = F.expr(
-            f"aggregate(sequence(0, greatest(length({t}) - 1, 0)), "
-            "named_struct('next', 0, 'out', cast(array() as array<string>)), "
-            "(acc, p) -> CASE WHEN p < acc.next THEN acc ELSE "
-            f"aggregate(filter(transform(array({lens}), n -> substr({t}, p + 1, n)), c -> c IN ({in_names})), "
-            "acc, (a, c) -> CASE WHEN a.next > p THEN a "
-            "ELSE named_struct('next', p + length(c), 'out', array_append(a.out, c)) END) END, "
-            "acc -> acc.out)")
-        unspaced = F.when(F.length(text) == 0, F.array().cast("array<string>")).otherwise(scan)
-        spaced_file = is_spaced(F.col(file_col))
-        return (
-            words.withColumn("matches", F.when(spaced_file, spaced).otherwise(unspaced))
-            .drop("_words")
-        )
-    return _match_by_join(lines, dictionary, lengths, text_col, file_col, list(key_cols))
-
-
-def _match_by_join(lines: DataFrame, dictionary: DataFrame, lengths: list[int],
-                   text_col: str, file_col: str, keys: list[str]) -> DataFrame:
-    """Dictionary too large to inline: join tokens and substrings against it."""
+    words = lines.withColumn("_words", split_words(text))
+    spaced = F.expr(f"filter(_words, w -> w IN ({_sql_in_list(names)}))")
+    unspaced = F.coalesce(F.regexp_extract_all(text, F.lit(name_pattern(names)), F.lit(0)),
+                          F.array().cast("array<string>"))
+    return words.withColumn("matches", F.when(is_spaced(F.col(file_col)), spaced).otherwise(unspaced)).drop("_words")
+
+
+def _match_by_join(all_lines: DataFrame, dictionary: DataFrame, text_col: str, file_col: str) -> DataFrame:
+    """Joins tokens and substrings of every distinct text with the dictionary, so that copies of a line match alike."""
     names = dictionary.select("name").distinct()
-    text = F.col(text_col)
-    spaced_lines = lines.where(is_spaced(F.col(file_col)))
+    lengths = [r["n"] for r in names.select(F.length("name").alias("n")).distinct().collect()]
+    keys, text = ["_text", "_spaced"], F.col("_text")
+    all_lines = all_lines.withColumn("_text", F.col(text_col)).withColumn("_spaced", is_spaced(F.col(file_col)))
+    if not lengths:
+        return all_lines.drop(*keys).withColumn("matches", F.array().cast("array<string>"))
+    lines = all_lines.select(*keys).distinct()
+    spaced_lines = lines.where("_spaced")
     tokens = spaced_lines.select(*keys, F.posexplode(split_words(text)).alias("i", "name"))
     spaced_hits = (
         tokens.join(names, "name", "left_semi")
@@ -86,7 +81,7 @@ def _match_by_join(lines: DataFrame, dictionary: DataFrame, lengths: list[int],
         .agg(F.sort_array(F.collect_list(F.struct("i", "name"))).alias("h"))
         .select(*keys, F.transform("h", lambda x: x["name"]).alias("_m"))
     )
-    unspaced_lines = lines.where(~is_spaced(F.col(file_col)))
+    unspaced_lines = lines.where("not _spaced")
     cands = unspaced_lines.select(
         *keys, text.alias("_t"),
         F.posexplode(F.sequence(F.lit(0), F.greatest(F.length(text) - 1, F.lit(0)))).alias("_k", "p"),
@@ -108,8 +103,8 @@ def _match_by_join(lines: DataFrame, dictionary: DataFrame, lengths: list[int],
     unspaced_hits = picked.join(unspaced_lines.select(*keys, text.alias("_t")), keys).select(
         *keys, F.transform("_sel", lambda x: F.substr(F.col("_t"), x["p"] + 1, x["len"])).alias("_m"))
     hits = spaced_hits.unionByName(unspaced_hits)
-    return lines.join(hits, keys, "left").withColumn(
-        "matches", F.coalesce("_m", F.array().cast("array<string>"))).drop("_m")
+    return all_lines.join(hits, keys, "left").withColumn(
+        "matches", F.coalesce("_m", F.array().cast("array<string>"))).drop("_m", *keys)
 
 
 def extract_mentions(lines: DataFrame, dictionary: DataFrame, **kw) -> DataFrame:
@@ -142,9 +137,8 @@ def filter_entities(tagged_tokens: DataFrame, dictionary: DataFrame, tag: str |
     strategy is left to the planner, which broadcasts it when its measured
     size is under the broadcast threshold.
     """
-    tokens = dedupe_tokens(tagged_tokens)
-    if tag is not None:
-        tokens = tokens.where(F.col("tag") == F.lit(tag))
+    tokens = tagged_tokens if tag is None else tagged_tokens.where(F.col("tag") == F.lit(tag))
+    tokens = dedupe_tokens(tokens)
     names = dictionary.select(F.col("name").alias("token")).distinct()
     return tokens.join(names, "token", "left_semi").select(
         "file_name", "line_no", "pos", F.col("token").alias("name"))
@@ -153,7 +147,7 @@ def filter_entities(tagged_tokens: DataFrame, dictionary: DataFrame, tag: str |
 def unlisted_person_names(tagged_tokens: DataFrame, dictionary: DataFrame, tag: str = "nr") -> DataFrame:
     """Tokens tagged as person names whose trimmed text is not in the dictionary,
     with their number of token rows and of distinct files."""
-    tokens = dedupe_tokens(tagged_tokens).where(F.col("tag") == F.lit(tag))
+    tokens = dedupe_tokens(tagged_tokens.where(F.col("tag") == F.lit(tag)))
     trimmed = tokens.select(
         "file_name",
         F.regexp_replace("token", f"^{WHITESPACE_RUN}|{WHITESPACE_RUN}\\z", "").alias("token"),
@@ -165,11 +159,10 @@ def unlisted_person_names(tagged_tokens: DataFrame, dictionary: DataFrame, tag:
 
 def mention_counts_by_book(mentions: DataFrame) -> DataFrame:
     """Per (book, name): mention rows, distinct lines and first book position."""
-    return mentions.groupBy("book", "name").agg(
-        F.count(F.lit(1)).alias("mentions"),
-        F.countDistinct("file_name", "line_no").alias("lines"),
-        F.min("book_pos").alias("first_pos"),
-    )
+    lines = mentions.groupBy("book", "name", "file_name", "line_no").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("book_pos").alias("_pos"))
+    return lines.groupBy("book", "name").agg(
+        F.sum("_n").alias("mentions"), F.count(F.lit(1)).alias("lines"), F.min("_pos").alias("first_pos"))
 
 
 __all__ = ["match_names", "extract_mentions", "line_entities", "filter_entities",

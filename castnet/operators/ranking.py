@@ -28,36 +28,48 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from castnet.operators.graph import WEIGHT_TYPE
 from castnet.operators.ordering import dense_positions
 
-RANK_TYPE = "decimal(15,6)"
+RANK_TYPE = "decimal(20,6)"
+
+
+#: Edge weights of stored graphs.
+WEIGHT_TYPE = "decimal(38,18)"
 
 
 def _lit_dec(x: float | Decimal, typ: str = "decimal(12,9)") -> Column:
     return F.lit(str(Decimal(str(x)))).cast(typ)
 
 
-# Ranks are computed in millionths ("micro" units), where the stored rank is
-# an integer.  An edge's share of its source's rank is exact to about 1e-16
-# micro, so the only rounding that matters is the final half-up rounding to
-# whole micros; TIE_GUARD (far above the accumulated error, far below any
-# realistic distance of a non-tie from a rounding boundary) keeps an exact
-# half from falling a hair short and rounding down.
+# Ranks are computed in millionths ("micro" units), where the stored rank is an integer.
 MICRO = 1_000_000
-TIE_GUARD = "0.00000001"
+#: Added to sums of quotients cnt / strength, whose terms are cut off after at least 16 places: more
+#: than a million of them can lose together, so that an exact half does not fall a hair short.
+DIVISION_GUARD = "0.0000000001"
 
 
 def _edge_terms(edges: DataFrame, rank_u: Column) -> Column:
     """Each edge's contribution weight * rank in micro units.
 
-    Edges given as (cnt, strength) use cnt * rank / strength, one division
-    per edge and round, which keeps the share exact where a stored weight
-    cnt / strength could not be.  Otherwise ``weight`` is an exact decimal."""
+    Edges given as (cnt, strength) use cnt * rank / strength, one division per edge and
+    round.  Otherwise ``weight`` is a decimal with 18 places, and its whole and fractional
+    parts are multiplied apart, which keeps every place of the product."""
     if "strength" in edges.columns:
         numerator = (F.col("cnt").cast("decimal(20,0)") * rank_u).cast("decimal(22,0)")
         return numerator / F.col("strength").cast("decimal(16,0)")
-    return F.col("weight").cast(WEIGHT_TYPE) * rank_u
+    whole = F.floor("weight").cast("decimal(18,0)")
+    part = (F.col("weight") - whole).cast("decimal(18,18)")
+    return (part * rank_u.cast("decimal(19,0)")).cast("decimal(38,18)") + (whole * rank_u.cast("decimal(19,0)")).cast("decimal(38,18)")
+
+
+def _micro_rank(inflow: Column, teleport: Column, damping: float) -> tuple[Column, Column]:
+    """teleport + damping * inflow, as a whole number and the exact rest below one."""
+    factor = _lit_dec(damping)
+    whole = F.floor(inflow).cast("decimal(20,0)")
+    raw = (teleport + factor * whole).cast("decimal(34,9)")
+    rest = (raw - F.floor(raw)).cast("decimal(9,9)") + factor * (inflow - whole).cast("decimal(18,18)")
+    carried = F.floor(rest)
+    return (F.floor(raw) + carried).cast("decimal(20,0)"), (rest - carried).cast("decimal(27,27)")
 
 
 def rank_round(edges: DataFrame, state: DataFrame, group: Sequence[str],
@@ -66,22 +78,31 @@ def rank_round(edges: DataFrame, state: DataFrame, group: Sequence[str],
     """One round.  ``state`` holds (group, node, rank) for every node (rank may be
     null for a node not yet ranked); returns (group, node, old, rank, moved)
     plus the ``carry`` columns of the state.  ``edges`` hold (group, src, dst)
-    and either ``weight`` or ``cnt`` and ``strength`` (weight = cnt / strength)."""
+    and either ``weight`` or ``cnt`` and ``strength`` (weight = cnt / strength).
+
+    The new rank is rounded half up to whole millionths, and a node has moved if its rank
+    before rounding differs by more than ``tol``; both are decided on exact decimals."""
     group = list(group)
     rank_u = (F.col("_r") * F.lit(MICRO)).cast("decimal(20,0)")
     inflow = (
         edges.join(state.select(*group, F.col("node").alias("src"), F.col("rank").alias("_r")),
                    [*group, "src"])
         .groupBy(*group, "dst")
-        .agg(F.sum(_edge_terms(edges, rank_u)).alias("_in"))
+        .agg(F.sum(_edge_terms(edges, rank_u)).cast("decimal(38,18)").alias("_in"))
         .withColumnRenamed("dst", "node")
     )
+    guard = F.lit(DIVISION_GUARD if "strength" in edges.columns else "0").cast("decimal(10,10)")
     teleport_u = _lit_dec((1 - Decimal(str(damping))) * Decimal(str(base)) * MICRO, "decimal(20,6)")
-    raw_u = teleport_u + _lit_dec(damping) * F.coalesce(F.col("_in"), F.lit(0).cast("decimal(38,12)"))
-    old_u = F.coalesce(F.col("rank"), F.lit(0).cast(RANK_TYPE)) * F.lit(MICRO)
-    new_u = F.floor(raw_u + F.lit("0.5").cast("decimal(2,1)") + F.lit(TIE_GUARD).cast("decimal(10,8)"))
-    moved = F.abs(raw_u - old_u) > _lit_dec(Decimal(str(tol)) * MICRO, "decimal(20,6)") + \
-        F.lit(TIE_GUARD).cast("decimal(10,8)")
+    arrived = F.coalesce(F.col("_in") + guard, F.lit(0)).cast("decimal(38,18)")
+    whole, rest = _micro_rank(arrived, teleport_u, damping)
+    old_u = (F.coalesce(F.col("rank"), F.lit(0).cast(RANK_TYPE)) * F.lit(MICRO)).cast("decimal(20,0)")
+    new_u = whole + F.when(rest >= F.lit("0.5").cast("decimal(2,1)"), 1).otherwise(0)
+    limit = Decimal(str(tol)) * MICRO
+    far = int(limit) + 2
+    apart = F.greatest(F.least(whole - old_u, F.lit(far)), F.lit(-far)).cast("decimal(10,0)")
+    bound = _lit_dec(limit, "decimal(10,6)")
+    slack = guard.cast("decimal(10,10)")
+    moved = (apart + rest > bound + slack) | (apart + rest < -bound)
     return (
         state.join(inflow, [*group, "node"], "left")
         .select(*group, "node", *carry, F.col("rank").alias("old"),

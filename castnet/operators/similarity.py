@@ -24,7 +24,7 @@ def jaccard_join(memberships: DataFrame, set_col: str, item_col: str, threshold:
                                F.array_sort(F.collect_list("i")).alias("_items"))
     ranked = m.join(freq, "i").join(sizes.select("s", "_n"), "s")
     w = Window.partitionBy("s").orderBy("_f", "i")
-    prefix_len = F.col("_n") - F.ceil(F.col("_n") * F.lit(threshold)) + 1
+    prefix_len = F.col("_n") - F.ceil(F.col("_n") * F.lit(threshold) - F.lit(1e-9)) + 1
     prefix = ranked.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= prefix_len).select(
         "s", "i", "_n")
     a, b = prefix.alias("a"), prefix.alias("b")

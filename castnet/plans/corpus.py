@@ -394,17 +394,10 @@ def _prefix_names(names: DataFrame) -> DataFrame:
     return names.join(proper, "name", "left_semi").withColumn("_is_prefix", F.lit(True))
 
 
-def approx_distinct_names_per_book(spark: SparkSession, tables_dir: str, rsd: float = 0.01,
-                                   exact_below: int = 1000) -> DataFrame:
-    """Distinct names per book from a HyperLogLog++ sketch; books whose estimate
-    is small are answered exactly from their (book, name) pairs."""
+def approx_distinct_names_per_book(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct names per book from a theta sketch of up to 2^14 hashes, which is exact for books with fewer names."""
     mentions = CorpusFlow(spark, tables_dir).mentions.select("book", "name")
-    est = mentions.groupBy("book").agg(F.approx_count_distinct("name", rsd).alias("est"))
-    small = est.where(F.col("est") <= exact_below).select("book")
-    exact = mentions.join(small, "book", "left_semi").groupBy("book").agg(
-        F.countDistinct("name").alias("exact"))
-    return est.join(exact, "book", "left").select(
-        "book", F.coalesce("exact", "est").cast("long").alias("distinct_names"))
+    return mentions.groupBy("book").agg(F.expr("theta_sketch_estimate(theta_sketch_agg(name, 14))").cast("long").alias("distinct_names"))
 
 
 def approx_heavy_pairs(spark: SparkSession, tables_dir: str, share: float = 0.001) -> DataFrame:

@@ -14,7 +14,7 @@ from castnet.operators import graph as G
 from castnet.operators import labels as L
 from castnet.operators import ranking as R
 from castnet.operators import structure as S
-from castnet.session import checkpoint_dir, table_path
+from castnet.session import checkpoint_dir, new_output_dir, table_path
 from castnet.sources import formats as FM
 
 RUN = ["run_id"]
@@ -49,25 +49,38 @@ def community_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rows
 
 
-def import_pair_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed per-run edges parsed from pair text; malformed lines are left out."""
-    return pair_edges(spark, tables_dir)
+def _keep_invalid(quarantine: DataFrame, name: str, out_dir: str | None) -> None:
+    """Writes the invalid lines and their reasons to ``out_dir``/quarantine, by default in a new shared folder."""
+    out = out_dir or new_output_dir(quarantine.sparkSession, name)
+    quarantine.write.parquet(f"{out}/quarantine")
 
 
-def import_scene_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed per-run scenes parsed from scene text (a multiset)."""
-    return scene_rows(spark, tables_dir)
+def import_pair_lines(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Typed per-run edges parsed from pair text; malformed lines go to a quarantine table."""
+    edges, quarantine = FM.parse_pair_lines(_table(spark, tables_dir, "pair_lines"), RUN)
+    _keep_invalid(quarantine, "import-pairs", out_dir)
+    return edges
 
 
-def import_ranked_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed per-run adjacency rows parsed from ranked graph text."""
-    nodes, edges = ranked_graph(spark, tables_dir)
+def import_scene_lines(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Typed per-run scenes parsed from scene text (a multiset); lines without a tab go to a quarantine table."""
+    scenes, quarantine = FM.parse_scene_lines(_table(spark, tables_dir, "scene_lines"), RUN)
+    _keep_invalid(quarantine, "import-scenes", out_dir)
+    return scenes
+
+
+def import_ranked_graph(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Typed per-run adjacency rows parsed from ranked graph text; malformed lines go to a quarantine table."""
+    nodes, edges, quarantine = FM.parse_adjacency_lines(_table(spark, tables_dir, "ranked_graph_lines"), RUN)
+    _keep_invalid(quarantine, "import-ranked-graph", out_dir)
     return FM.adjacency_rows(nodes, edges, RUN)
 
 
-def import_community_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed per-run memberships parsed from community listings."""
-    return community_rows(spark, tables_dir)
+def import_community_lines(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Typed per-run memberships parsed from community listings; malformed lines go to a quarantine table."""
+    rows, quarantine = FM.parse_community_lines(_table(spark, tables_dir, "community_lines"), RUN)
+    _keep_invalid(quarantine, "import-communities", out_dir)
+    return rows
 
 
 def expand_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,13 +9,17 @@ from castnet.functions.text import split_words
 
 
 def read_name_files(spark: SparkSession, path: str) -> DataFrame:
-    """Scan name list files into (list_name, line_no, line)."""
-    raw = spark.read.option("lineSep", "\n").text(path).select(
-        F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1).alias("list_name"),
-        F.col("value").alias("line"),
-        F.monotonically_increasing_id().alias("_seq"),
-    )
-    return raw.select("list_name", F.col("_seq").alias("line_no"), "line")
+    """Scan name list files into (list_name, line_no, line), line_no counting from 0 in each file.
+
+    The lists are small, hand-kept files, so each is read whole.  A line feed at the end of
+    a file ends its last line and does not begin another.
+    """
+    name = F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1)
+    files = spark.read.text(path, wholetext=True).select(
+        F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))).alias("list_name"),
+        F.regexp_replace("value", "\n\\z", "").alias("text"), F.length("value").alias("size"))
+    return files.where("size > 0").select("list_name", F.posexplode(F.split("text", "\n")).alias("line_no", "line")).select(
+        "list_name", F.col("line_no").cast("long").alias("line_no"), "line")
 
 
 def name_pieces(name_lists: DataFrame) -> DataFrame:

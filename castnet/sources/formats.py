@@ -20,12 +20,13 @@ from pyspark.sql import functions as F
 
 from castnet.functions.text import (WHITESPACE_CLASS, WHITESPACE_RUN, double_text, float32_text,
                                     has_delimiter, six_decimals, split_words)
-from castnet.operators.graph import WEIGHT_TYPE
 
-RANK_TYPE = "decimal(15,6)"
+#: Wide enough for any number that the files hold; text that is a number is never refused for its size.
+RANK_TYPE = WEIGHT_TYPE = "decimal(38,18)"
+
 _NAME = "[^,\\t" + WHITESPACE_CLASS[1:-1] + "]+"
-_PAIR_LINE = f"^({_NAME}),({_NAME})\\t([0-9]+)$"
-_NUMBER = "^([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][-+]?[0-9]+)?$"
+_PAIR_LINE = f"^({_NAME}),({_NAME})\\t([0-9]+)\\z"
+_NUMBER = "^([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][-+]?[0-9]+)?\\z"
 
 
 def _quarantine(df: DataFrame, group: Sequence[str], reason: Column) -> DataFrame:
@@ -125,14 +126,13 @@ def parse_adjacency_lines(df: DataFrame, group: Sequence[str] = ("run_id",)) ->
                           F.regexp_extract_all(rest, F.lit(pair_re), 2).alias("w"))
     parsed = parsed.withColumn(
         "pairs", F.coalesce(zipped, F.array().cast("array<struct<dst:string,w:string>>")))
-    bad_weight = F.exists("pairs", lambda p: ~p["w"].rlike(_NUMBER) | p["w"].try_cast(WEIGHT_TYPE).isNull())
+    bad_weight = F.exists("pairs", lambda p: ~p["w"].rlike(_NUMBER))
     reason = (
         F.when(F.col("tabs") == 0, F.lit("no tab"))
         .when(F.col("tabs") > 1, F.lit("several tabs"))
         .when(F.length("node") == 0, F.lit("empty node"))
         .when(F.col("bar") == 0, F.lit("no '|'"))
-        .when(~F.col("rank_txt").rlike(_NUMBER) | F.col("rank_txt").try_cast(RANK_TYPE).isNull(),
-              F.lit("bad rank"))
+        .when(~F.col("rank_txt").rlike(_NUMBER), F.lit("bad rank"))
         .when(F.size("tokens") % 2 == 1, F.lit("odd token count"))
         .when(bad_weight, F.lit("bad weight"))
     )
@@ -187,7 +187,7 @@ def sorted_adjacency_text(node: Column, rank: Column, neighbors: Column) -> Colu
 
 # ---------------------------------------------------------------- communities
 
-_COMMUNITY = "^([^\\t]*)\\t([0-9]+) (.*)$"
+_COMMUNITY = "^([^\\t]*)\\t([0-9]+) (.*)\\z"
 
 
 def parse_community_lines(df: DataFrame, group: Sequence[str] = ("run_id",)) -> tuple[DataFrame, DataFrame]:

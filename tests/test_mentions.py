@@ -24,12 +24,12 @@ def _model(file_name, line):
     return greedy_longest(line, set(DICT))
 
 
-@pytest.mark.parametrize("inline_limit", [200_000, 0])
-def test_matches_follow_model(spark, inline_limit):
+@pytest.mark.parametrize("by_join", [False, True])
+def test_matches_follow_model(spark, by_join):
     lines = spark.createDataFrame(LINES, "file_name string, line_no long, line string")
     dictionary = spark.createDataFrame([(n,) for n in DICT], "name string")
     got = {(r["file_name"], r["line_no"]): list(r["matches"])
-           for r in match_names(lines, dictionary, inline_limit=inline_limit).collect()}
+           for r in match_names(lines, dictionary, by_join=by_join).collect()}
     want = {(f, n): _model(f, t) for f, n, t in LINES}
     assert got == want
 
@@ -59,3 +59,12 @@ def test_filter_entities_needs_exact_tag_and_token(spark):
     assert kept == [(0, 0, "郭靖")]
     unlisted = {r["token"]: (r["occurrences"], r["files"]) for r in unlisted_person_names(tokens, dictionary).collect()}
     assert unlisted == {"杨康": (1, 1)}
+
+
+@pytest.mark.parametrize("by_join", [False, True])
+def test_a_line_delivered_twice_has_its_mentions_once_per_copy(spark, by_join):
+    lines = spark.createDataFrame([("a.txt.segmented", 0, "X , Y"), ("a.txt.segmented", 0, "X , Y"), ("b.txt", 0, "XYX大师"), ("b.txt", 1, None)],
+                                  "file_name string, line_no long, line string")
+    dictionary = spark.createDataFrame([("X",), ("Y",), ("X大师",), ("X大",), ("(a.b)*",)], "name string")
+    got = sorted((r["file_name"], r["line_no"], r["matches"]) for r in match_names(lines, dictionary, by_join=by_join).collect())
+    assert got == [("a.txt.segmented", 0, ["X", "Y"])] * 2 + [("b.txt", 0, ["X", "Y", "X大师"]), ("b.txt", 1, [])]
