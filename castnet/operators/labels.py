@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from castnet.operators.graph import graph_nodes
+from castnet.operators.rounds import RoundStore
 from castnet.operators.ordering import dense_positions
 
 
@@ -67,27 +68,15 @@ def label_propagation(edges: DataFrame, rounds: int, group: Sequence[str] = ("ru
     # Stored as they come: a stored copy does not keep a hash partitioning under
     # adaptive execution, and hashing on the target would put a hub's edges in one task.
     edges = edges.select(*group, "src", "dst", "cnt").checkpoint(eager=True)
-    start = 0
-    if labels is None:
-        labels = init_labels(edges, group)
-    if state_dir is not None:
-        try:
-            done = spark.read.parquet(f"{state_dir}/progress").agg(F.max("round")).first()[0]
-        except Exception:
-            done = None
-        if done is not None:
-            start = int(done)
-            labels = spark.read.parquet(f"{state_dir}/round-{start:05d}")
-    labels = labels.checkpoint(eager=True) if state_dir is None else labels
-    for r in range(start + 1, rounds + 1):
-        labels = label_step(edges, labels, group)
-        if state_dir is None:
-            labels = labels.checkpoint(eager=True)
-        else:
-            labels.write.mode("overwrite").parquet(f"{state_dir}/round-{r:05d}")
-            labels = spark.read.parquet(f"{state_dir}/round-{r:05d}")
-            spark.range(1).select(F.lit(r).alias("round")).write.mode("overwrite").parquet(
-                f"{state_dir}/progress")
+    store = RoundStore(spark, state_dir)
+    done = store.progress()[0]
+    if done is not None:
+        labels = store.kept(f"round-{done:05d}")
+    else:
+        labels = store.keep(init_labels(edges, group) if labels is None else labels, "round-00000")
+    for r in range((done or 0) + 1, rounds + 1):
+        labels = store.keep(label_step(edges, labels, group), f"round-{r:05d}")
+        store.mark(r)
     return labels
 
 

@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from castnet.operators.ordering import dense_positions
+from castnet.operators.rounds import RoundStore
 
 RANK_TYPE = "decimal(20,6)"
 
@@ -133,35 +134,6 @@ def pagerank_step(edges: DataFrame, initial: DataFrame, group: Sequence[str] = (
     return out.select(*group, "node", F.col("rank").cast("double").alias("rank"), "moved")
 
 
-class _Store:
-    """Cuts lineage: reliable checkpoints, or Parquet tables in a folder that
-    let a stopped job resume after its last completed round."""
-
-    def __init__(self, spark: SparkSession, state_dir: str | None):
-        self.spark, self.dir = spark, state_dir
-
-    def keep(self, df: DataFrame, name: str) -> DataFrame:
-        if self.dir is None:
-            return df.checkpoint(eager=True)
-        path = f"{self.dir}/{name}"
-        df.write.mode("overwrite").parquet(path)
-        return self.spark.read.parquet(path)
-
-    def progress(self) -> int | None:
-        if self.dir is None:
-            return None
-        try:
-            row = self.spark.read.parquet(f"{self.dir}/progress").agg(F.max("round")).first()
-        except Exception:
-            return None
-        return None if row is None or row[0] is None else int(row[0])
-
-    def mark(self, rnd: int) -> None:
-        if self.dir is not None:
-            self.spark.range(1).select(F.lit(rnd).alias("round")).write.mode("overwrite").parquet(
-                f"{self.dir}/progress")
-
-
 def _stop_flags(stepped: DataFrame, group: list[str], rnd: int, max_iter: int,
                 tol: float | None) -> DataFrame:
     """Per graph of one stored round: (group, _round, _stop, converged, _cycle)."""
@@ -197,7 +169,7 @@ def pagerank(edges: DataFrame, group: Sequence[str] = ("run_id",), initial: Data
     """
     group = list(group)
     spark = edges.sparkSession
-    store = _Store(spark, state_dir)
+    store = RoundStore(spark, state_dir)
     check_every = max(1, int(check_every))
     if "strength" in edges.columns:
         edges = edges.select(*group, "src", "dst", F.col("cnt").cast("long"), F.col("strength").cast("long"))
@@ -206,7 +178,8 @@ def pagerank(edges: DataFrame, group: Sequence[str] = ("run_id",), initial: Data
     # Stored as they come: a stored copy does not keep a hash partitioning under
     # adaptive execution, and hashing on the source would put a hub's edges in one task.
     edges = store.keep(edges, "edges")
-    done_at = store.progress()
+    done_at, stopped_at = store.progress()
+    finished = [store.kept(f"finished-{r:05d}") for r in stopped_at]
     if done_at is None:
         state = initial_state(edges, group, initial).select(
             *group, "node", "rank", F.lit(None).cast(RANK_TYPE).alias("prev"))
@@ -214,16 +187,11 @@ def pagerank(edges: DataFrame, group: Sequence[str] = ("run_id",), initial: Data
         start = 1
     else:
         # Resume after the last checked round, without the graphs that stopped.
-        state = spark.read.parquet(f"{state_dir}/round-{done_at:05d}")
-        try:
-            stopped_runs = spark.read.parquet(f"{state_dir}/finished").select(*group).distinct()
-            state = state.join(stopped_runs, group, "left_anti")
-        except Exception:
-            pass
+        state = store.kept(f"round-{done_at:05d}")
+        for stopped in finished:
+            state = state.join(stopped.select(*group).distinct(), group, "left_anti")
         state = state.select(*group, "node", "rank", "prev")
         start = done_at + 1
-    finished: list[DataFrame] = []
-    finished_dir = None if state_dir is None else f"{state_dir}/finished"
     rnd = start
     active = state.limit(1).count() if start <= max_iter else 0
     pending: list[tuple[int, DataFrame]] = []
@@ -261,26 +229,17 @@ def pagerank(edges: DataFrame, group: Sequence[str] = ("run_id",), initial: Data
                 .otherwise(F.col("rank")).alias("rank"),
                 F.when(F.col("_s.converged"), F.lit(r)).otherwise(F.lit(max_iter)).cast("int").alias("rounds"),
                 F.col("_s.converged").alias("converged"))
-            if finished_dir is not None:
-                fin.write.mode("overwrite").parquet(f"{finished_dir}/round={r}")
-            else:
-                finished.append(fin.checkpoint(eager=True))
+            finished.append(store.keep(fin, f"finished-{r:05d}"))
         if tally and active:
             state = state.join(first.where(F.col("_s").isNull()), group, "left_semi")
-        store.mark(rnd)
+        store.mark(rnd, sorted(tally))
         pending = []
         rnd += 1
     schema = f"{', '.join(f'`{g}` {edges.schema[g].dataType.simpleString()}' for g in group)}, " \
              f"node string, rank {RANK_TYPE}, rounds int, converged boolean"
-    if finished_dir is not None:
-        try:
-            result = spark.read.parquet(finished_dir).drop("round")
-        except Exception:
-            result = spark.createDataFrame([], schema)
-    else:
-        result = finished[0] if finished else spark.createDataFrame([], schema)
-        for p in finished[1:]:
-            result = result.unionByName(p)
+    result = finished[0] if finished else spark.createDataFrame([], schema)
+    for p in finished[1:]:
+        result = result.unionByName(p)
     return result.select(*group, "node", F.col("rank").cast("double").alias("rank"),
                          F.col("rounds").cast("int").alias("rounds"), "converged")
 

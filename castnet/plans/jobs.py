@@ -4,7 +4,8 @@ Each job writes below ``out_dir`` (by default a new folder below the
 session's shared checkpoint folder) and returns its main result, read back
 from what it wrote.  Invalid input lines are written to a ``quarantine``
 table with a reason instead of failing the job.  Iterative jobs keep every
-completed round in ``out_dir``/state so a stopped job resumes from it.
+completed round in ``out_dir``/state.  A job that was stopped is run again with the same
+``out_dir``: it uses what is finished there and does the rest.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from castnet.functions.text import double_text, has_delimiter
 from castnet.operators import graph as G
 from castnet.operators import labels as L
 from castnet.operators import ranking as R
+from castnet.operators.rounds import write_once
 from castnet.plans.corpus import CorpusFlow, entity_network
 from castnet.session import checkpoint_dir, new_output_dir, table_path
 from castnet.sources import formats as FM
@@ -28,11 +30,6 @@ def _out(spark: SparkSession, out_dir: str | None, name: str) -> str:
     return out_dir or new_output_dir(spark, name)
 
 
-def _write_table(df: DataFrame, path: str) -> DataFrame:
-    df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def _write_sorted_text(df: DataFrame, text_col: str, path: str, order: list, partition_by=()) -> None:
     """Write text lines in order: range-partitioned so part files follow each other."""
     ordered = df.repartitionByRange(*order).sortWithinPartitions(*order)
@@ -47,7 +44,7 @@ def extract_scenes_job(spark: SparkSession, tables_dir: str, out_dir: str | None
     scenes = flow.scenes.select(
         "book", "scene_no", "names",
         F.when(F.size(safe) >= 2, FM.scene_text(F.col("book"), safe)).alias("scene_text"))
-    table = _write_table(scenes, f"{out}/scenes")
+    table = write_once(scenes, f"{out}/scenes")
     FM.write_lines(table.where(F.col("scene_text").isNotNull()), "scene_text", f"{out}/scene_text")
     return table
 
@@ -56,10 +53,10 @@ def count_cooccurrence_job(spark: SparkSession, tables_dir: str, out_dir: str |
     """Stored scene text in; per-run pair table and pair text files out."""
     out = _out(spark, out_dir, "count-cooccurrence")
     scenes, quarantine = FM.parse_scene_lines(spark.read.parquet(table_path(tables_dir, "scene_lines")), RUN)
-    quarantine.write.parquet(f"{out}/quarantine")
+    write_once(quarantine, f"{out}/quarantine")
     pairs = G.count_pairs(scenes, keep=RUN).withColumn(
         "pair_text", FM.pair_text(F.col("src"), F.col("dst"), F.col("cnt")))
-    table = _write_table(pairs, f"{out}/pairs")
+    table = write_once(pairs, f"{out}/pairs")
     FM.write_lines(table.where(F.col("pair_text").isNotNull()), "pair_text", f"{out}/pair_text", RUN)
     return table
 
@@ -68,10 +65,10 @@ def normalize_graph_job(spark: SparkSession, tables_dir: str, out_dir: str | Non
     """Stored pair text in; per-run adjacency table and adjacency text files out."""
     out = _out(spark, out_dir, "normalize-graph")
     edges, quarantine = FM.parse_pair_lines(spark.read.parquet(table_path(tables_dir, "pair_lines")), RUN)
-    quarantine.write.parquet(f"{out}/quarantine")
+    write_once(quarantine, f"{out}/quarantine")
     adj = G.build_adjacency(G.normalize_edges(edges, RUN), RUN)
     adj = adj.withColumn("adjacency_text", FM.fresh_adjacency_text(F.col("node"), F.col("neighbors")))
-    table = _write_table(adj, f"{out}/adjacency")
+    table = write_once(adj, f"{out}/adjacency")
     FM.write_lines(table, "adjacency_text", f"{out}/adjacency_text", RUN)
     return table
 
@@ -82,13 +79,13 @@ def pagerank_job(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
     out = _out(spark, out_dir, "pagerank")
     nodes, edges, quarantine = FM.parse_adjacency_lines(
         spark.read.parquet(table_path(tables_dir, "ranked_graph_lines")), RUN)
-    quarantine.write.mode("overwrite").parquet(f"{out}/quarantine")
+    write_once(quarantine, f"{out}/quarantine")
     adj = FM.adjacency_rows(nodes, edges, RUN).select(*RUN, "node", "neighbors")
     ranks = R.pagerank(edges, RUN, initial=nodes, max_iter=max_iter, state_dir=f"{out}/state")
     ranked = R.sort_by_rank(ranks, RUN).join(adj, [*RUN, "node"], "left").select(
         *RUN, "position", "node", "rank", double_text(F.col("rank")).alias("rank_text"), "rounds", "converged",
         F.coalesce("neighbors", F.array().cast("array<struct<dst:string,weight:double>>")).alias("neighbors"))
-    table = _write_table(ranked, f"{out}/ranks")
+    table = write_once(ranked, f"{out}/ranks")
     text = table.withColumn("sorted_text", FM.sorted_adjacency_text(F.col("node"), F.col("rank"), F.col("neighbors")))
     _write_sorted_text(text, "sorted_text", f"{out}/sorted_text", [F.col("run_id"), F.col("position")], RUN)
     return table
@@ -99,12 +96,12 @@ def sort_ranks_job(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     out = _out(spark, out_dir, "sort-ranks")
     nodes, edges, quarantine = FM.parse_adjacency_lines(
         spark.read.parquet(table_path(tables_dir, "ranked_graph_lines")), RUN)
-    quarantine.write.parquet(f"{out}/quarantine")
+    write_once(quarantine, f"{out}/quarantine")
     adj = FM.adjacency_rows(nodes, edges, RUN)
     ranked = R.sort_by_rank(adj, RUN).select(
         *RUN, "position", "node", "rank",
         FM.sorted_adjacency_text(F.col("node"), F.col("rank"), F.col("neighbors")).alias("sorted_text"))
-    table = _write_table(ranked, f"{out}/sorted")
+    table = write_once(ranked, f"{out}/sorted")
     _write_sorted_text(table, "sorted_text", f"{out}/sorted_text", [F.col("run_id"), F.col("position")], RUN)
     return table
 
@@ -118,14 +115,14 @@ def label_propagation_job(spark: SparkSession, tables_dir: str, max_jobs: int =
     """
     out = _out(spark, out_dir, "label-propagation")
     edges, quarantine = FM.parse_pair_lines(spark.read.parquet(table_path(tables_dir, "pair_lines")), RUN)
-    quarantine.write.parquet(f"{out}/quarantine")
+    write_once(quarantine, f"{out}/quarantine")
     schema = "run_id bigint, node string, community_id bigint, label string, member_text string"
     if max_jobs <= 1:
         return spark.createDataFrame([], schema)
     labels = L.label_propagation(edges, max_jobs - 2, RUN, state_dir=f"{out}/state")
     members = L.number_communities(labels, RUN).withColumn(
         "member_text", FM.member_text(F.col("node"), F.col("community_id"), F.col("label")))
-    table = _write_table(members, f"{out}/communities")
+    table = write_once(members, f"{out}/communities")
     FM.write_lines(table, "member_text", f"{out}/member_text", RUN)
     return table
 
@@ -135,11 +132,11 @@ def gather_communities_job(spark: SparkSession, tables_dir: str, out_dir: str |
     out = _out(spark, out_dir, "gather-communities")
     rows, quarantine = FM.parse_community_lines(
         spark.read.parquet(table_path(tables_dir, "community_lines")), RUN)
-    quarantine.write.parquet(f"{out}/quarantine")
+    write_once(quarantine, f"{out}/quarantine")
     listed = L.gather_communities(rows, RUN, order="text").select(
         *RUN, "position", "node", "community_id", "label",
         FM.member_text(F.col("node"), F.col("community_id"), F.col("label")).alias("member_text"))
-    table = _write_table(listed, f"{out}/listing")
+    table = write_once(listed, f"{out}/listing")
     _write_sorted_text(table, "member_text", f"{out}/listing_text", [F.col("run_id"), F.col("position")], RUN)
     return table
 
@@ -148,11 +145,11 @@ def entity_network_job(spark: SparkSession, tables_dir: str, out_dir: str | None
     """Corpus and name lists in; scene, pair, rank, community and node tables out."""
     out = _out(spark, out_dir, "entity-network")
     flow = CorpusFlow(spark, tables_dir)
-    _write_table(flow.scenes, f"{out}/scenes")
-    _write_table(flow.pairs, f"{out}/pairs")
-    _write_table(flow.ranks, f"{out}/ranks")
-    _write_table(flow.communities, f"{out}/communities")
-    return _write_table(entity_network(flow), f"{out}/nodes")
+    write_once(flow.scenes, f"{out}/scenes")
+    write_once(flow.pairs, f"{out}/pairs")
+    write_once(flow.ranks, f"{out}/ranks")
+    write_once(flow.communities, f"{out}/communities")
+    return write_once(entity_network(flow), f"{out}/nodes")
 
 
 # ---------------------------------------------------------------- round trips
@@ -162,10 +159,10 @@ def scene_text_roundtrip(spark: SparkSession, tables_dir: str, out_dir: str | No
     out = _out(spark, out_dir, "scene-roundtrip")
     scenes = CorpusFlow(spark, tables_dir).scenes
     ok = FM.scene_is_exportable(F.col("book"), F.col("names"))
-    scenes.where(~ok).agg(F.count(F.lit(1)).alias("rejected")).write.parquet(f"{out}/rejected")
-    FM.write_lines(scenes.where(ok).withColumn("t", FM.scene_text(F.col("book"), F.col("names"))), "t",
+    write_once(scenes.where(~ok).agg(F.count(F.lit(1)).alias("rejected")), f"{out}/rejected")
+    text = FM.write_lines(scenes.where(ok).withColumn("t", FM.scene_text(F.col("book"), F.col("names"))), "t",
                    f"{out}/scene_text")
-    back, _ = FM.parse_scene_lines(FM.read_lines(spark, f"{out}/scene_text"), [])
+    back, _ = FM.parse_scene_lines(FM.read_lines(spark, text), [])
     return back
 
 
@@ -174,9 +171,9 @@ def pair_text_roundtrip(spark: SparkSession, tables_dir: str, out_dir: str | Non
     out = _out(spark, out_dir, "pair-roundtrip")
     pairs = CorpusFlow(spark, tables_dir).pairs.withColumn(
         "t", FM.pair_text(F.col("src"), F.col("dst"), F.col("cnt")))
-    pairs.where(F.col("t").isNull()).agg(F.count(F.lit(1)).alias("rejected")).write.parquet(f"{out}/rejected")
-    FM.write_lines(pairs.where(F.col("t").isNotNull()), "t", f"{out}/pair_text")
-    back, _ = FM.parse_pair_lines(FM.read_lines(spark, f"{out}/pair_text"), [])
+    write_once(pairs.where(F.col("t").isNull()).agg(F.count(F.lit(1)).alias("rejected")), f"{out}/rejected")
+    text = FM.write_lines(pairs.where(F.col("t").isNotNull()), "t", f"{out}/pair_text")
+    back, _ = FM.parse_pair_lines(FM.read_lines(spark, text), [])
     return back.select("src", "dst", "cnt")
 
 
@@ -187,8 +184,8 @@ def adjacency_text_roundtrip(spark: SparkSession, tables_dir: str, out_dir: str
         spark.read.parquet(table_path(tables_dir, "ranked_graph_lines")), RUN)
     adj = FM.adjacency_rows(nodes, edges, RUN).withColumn(
         "t", FM.iterated_adjacency_text(F.col("node"), F.col("rank"), F.col("neighbors")))
-    FM.write_lines(adj, "t", f"{out}/adjacency_text", RUN)
-    lines = FM.read_lines(spark, f"{out}/adjacency_text", RUN).withColumn("run_id", F.col("run_id").cast("bigint"))
+    text = FM.write_lines(adj, "t", f"{out}/adjacency_text", RUN)
+    lines = FM.read_lines(spark, text, RUN).withColumn("run_id", F.col("run_id").cast("bigint"))
     n2, e2, _ = FM.parse_adjacency_lines(lines, RUN)
     return FM.adjacency_rows(n2, e2, RUN)
 
@@ -198,8 +195,8 @@ def community_text_roundtrip(spark: SparkSession, tables_dir: str, out_dir: str
     out = _out(spark, out_dir, "community-roundtrip")
     members = CorpusFlow(spark, tables_dir).communities
     ok = FM.member_is_exportable(F.col("node"), F.col("label"))
-    members.where(~ok).agg(F.count(F.lit(1)).alias("rejected")).write.parquet(f"{out}/rejected")
-    FM.write_lines(members.where(ok).withColumn(
+    write_once(members.where(~ok).agg(F.count(F.lit(1)).alias("rejected")), f"{out}/rejected")
+    text = FM.write_lines(members.where(ok).withColumn(
         "t", FM.member_text(F.col("node"), F.col("community_id"), F.col("label"))), "t", f"{out}/member_text")
-    back, _ = FM.parse_community_lines(FM.read_lines(spark, f"{out}/member_text"), [])
+    back, _ = FM.parse_community_lines(FM.read_lines(spark, text), [])
     return back

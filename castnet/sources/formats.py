@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from castnet.functions.text import (WHITESPACE_CLASS, WHITESPACE_RUN, double_text, float32_text,
                                     has_delimiter, six_decimals, split_words)
+from castnet.operators.rounds import output_folder
 
 #: Wide enough for any number that the files hold; text that is a number is never refused for its size.
 RANK_TYPE = WEIGHT_TYPE = "decimal(38,18)"
@@ -227,13 +228,18 @@ def member_is_exportable(node: Column, label: Column) -> Column:
 
 # ---------------------------------------------------------------- writing
 
-def write_lines(df: DataFrame, text_col: str, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Write one text line per row; each task writes its own part file."""
+def write_lines(df: DataFrame, text_col: str, path: str, partition_by: Sequence[str] = ()) -> str:
+    """Writes one text line per row, each task its own part files, unless an earlier run has
+    finished the output at ``path``.  Returns the folder that holds it."""
+    folder, finished = output_folder(df.sparkSession, path)
+    if finished:
+        return folder
     out = df.select(*partition_by, F.col(text_col).alias("value"))
-    writer = out.write.mode("errorifexists")
+    writer = out.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.text(path)
+    writer.text(folder)
+    return folder
 
 
 def read_lines(spark, path: str, partition_cols: Sequence[str] = ()) -> DataFrame:
