@@ -35,6 +35,25 @@ def count_pairs(scenes: DataFrame, keep: Sequence[str] = (), names: str = "names
     return pairs.groupBy(*keep, "src", "dst").agg(F.sum("_w").cast("long").alias("cnt"))
 
 
+def pair_association(scenes: DataFrame, names: str = "names") -> DataFrame:
+    """Per unordered pair of names that share a scene, the lift of meeting over chance.
+
+    lift = cnt * N / (scenes_a * scenes_b) over N scenes, each with a list of distinct names:
+    1 if the two meet as often as independent names would, more if they seek each other out.
+    """
+    total = scenes.agg(F.count(F.lit(1))).scalar()
+    single = scenes.select(F.explode(names).alias("name")).groupBy("name").agg(F.count(F.lit(1)).alias("scenes"))
+    return (
+        count_pairs(scenes, names=names).where(F.col("src") < F.col("dst"))
+        .select(F.col("src").alias("name_a"), F.col("dst").alias("name_b"), "cnt")
+        .join(single.select(F.col("name").alias("name_a"), F.col("scenes").alias("scenes_a")), "name_a")
+        .join(single.select(F.col("name").alias("name_b"), F.col("scenes").alias("scenes_b")), "name_b")
+        .select("name_a", "name_b", "cnt", "scenes_a", "scenes_b",
+                (F.col("cnt").cast("double") * total / (F.col("scenes_a").cast("double") * F.col("scenes_b")))
+                .alias("lift"))
+    )
+
+
 def out_strength(edges: DataFrame, group: Sequence[str] = ()) -> DataFrame:
     """Per source node: total outgoing count (strength) and distinct targets (degree)."""
     return edges.groupBy(*group, "src").agg(

@@ -21,7 +21,7 @@ def _cols(names: Sequence[str]) -> list[Column]:
 
 
 def dense_positions(df: DataFrame, group: Sequence[str], order: Sequence[Column],
-                    out: str, start: int = 0) -> DataFrame:
+                    out: str, start: int = 0, unique: Sequence[str] = ()) -> DataFrame:
     """Number the rows of every group 0.. (or 1..) along ``order`` without gaps.
 
     The rows are range-partitioned on (group, order), so one large group is
@@ -29,10 +29,16 @@ def dense_positions(df: DataFrame, group: Sequence[str], order: Sequence[Column]
     partition ids stay fixed; a small table of per-(group, partition) counts
     gives each partition's offset.  ``order`` must make rows unique within a
     group for the numbering to be deterministic.
+
+    ``unique`` names the columns of ``order`` when rows may repeat in them: one row of each
+    is kept.  Repeated rows lie in the same range, so this needs no shuffle of its own.
     """
     keys = _cols(group) + list(order)
+    ranged = df.repartitionByRange(*keys)
+    if unique:
+        ranged = ranged.dropDuplicates([*group, *unique])
     tagged = (
-        df.repartitionByRange(*keys)
+        ranged
         .sortWithinPartitions(*keys)
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_mid", F.monotonically_increasing_id())

@@ -244,6 +244,25 @@ def pagerank(edges: DataFrame, group: Sequence[str] = ("run_id",), initial: Data
                          F.col("rounds").cast("int").alias("rounds"), "converged")
 
 
+def rank_trajectory(edges: DataFrame, group: Sequence[str], state_dir: str, **options) -> DataFrame:
+    """(group, node, round, rank, moved) after every round of every graph, up to the round in which it stopped.
+
+    Runs ``pagerank`` with its ``options`` and returns the rounds that it keeps in ``state_dir``.
+    A graph also stops in the first round whose ranks equal those of two rounds before.
+    """
+    group = list(group)
+    pagerank(edges, group, state_dir=state_dir, **options)
+    store = RoundStore(edges.sparkSession, state_dir)
+    done, stopped = store.progress()
+    if done is None:  # no edges, no rounds
+        return edges.limit(0).select(*group, F.col("src").alias("node"), F.lit(0).alias("round"),
+                                     F.lit(0.0).alias("rank"), F.lit(False).alias("moved"))
+    last = store.kept_rounds("finished", stopped).select(*group, F.col("round").alias("_last")).distinct()
+    return store.kept_rounds("round", range(1, done + 1)).join(last, group).where(
+        F.col("round") <= F.col("_last")).select(
+        *group, "node", "round", F.col("rank").cast("double").alias("rank"), "moved")
+
+
 def sort_by_rank(df: DataFrame, group: Sequence[str] = ("run_id",), out: str = "position") -> DataFrame:
     """Adds a 1-based position per graph: rank descending, then node ascending.
 

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def output_folder(spark: SparkSession, path: str) -> tuple[str, bool]:
@@ -45,6 +47,12 @@ class RoundStore:
     def kept(self, name: str) -> DataFrame:
         return self.spark.read.parquet(output_folder(self.spark, f"{self.folder}/{name}")[0])
 
+    def kept_rounds(self, name: str, rounds: Iterable[int]) -> DataFrame:
+        """The tables ``name``-00001 and so on of the given rounds as one, with their ``round``."""
+        paths = [output_folder(self.spark, f"{self.folder}/{name}-{r:05d}")[0] for r in rounds]
+        number = F.regexp_extract("_metadata.file_path", f"/{name}-([0-9]{{5}})[^/]*/[^/]*\\z", 1)
+        return self.spark.read.parquet(*paths).withColumn("round", number.cast("int"))
+
     def mark(self, done: int, stopped: list[int] | None = None) -> None:
         """Notes that all rounds up to ``done`` are complete, and in which of them graphs stopped."""
         if self.folder is not None:

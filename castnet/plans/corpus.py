@@ -20,10 +20,11 @@ from castnet.operators import ranking as R
 from castnet.operators.ordering import DEFAULT_BLOCK, dense_positions
 from castnet.operators.scenes import assign_scenes, scenes_from_assignment, segment_scenes
 from castnet.functions.text import WHITESPACE_CLASS, book_of, clean_line
-from castnet.session import checkpoint_dir, table_path
+from castnet.session import checkpoint_dir, new_output_dir, table_path
 from castnet.sources.corpus import assign_book as assign_book_op
-from castnet.sources.corpus import corpus_lines
+from castnet.sources.corpus import corpus_lines, read_text_files
 from castnet.sources.dictionary import load_dictionary as load_dictionary_op
+from castnet.sources.dictionary import read_name_files
 
 # The label rounds used by the community queries over the corpus graph.
 CORPUS_LABEL_ROUNDS = 5
@@ -32,8 +33,12 @@ CORPUS_LABEL_ROUNDS = 5
 class CorpusFlow:
     """The stages of the text-to-graph flow over one folder of tables."""
 
-    def __init__(self, spark: SparkSession, tables_dir: str, block: int = DEFAULT_BLOCK):
+    def __init__(self, spark: SparkSession, tables_dir: str, block: int = DEFAULT_BLOCK,
+                 corpus_files: str | None = None, name_files: str | None = None):
+        """``corpus_files`` and ``name_files`` are folders of text files to read in place of the
+        tables ``novel_lines`` and ``name_lists``."""
         self.spark, self.dir, self.block = spark, tables_dir, block
+        self.corpus_files, self.name_files = corpus_files, name_files
         checkpoint_dir(spark)
 
     def table(self, name: str) -> DataFrame:
@@ -41,6 +46,9 @@ class CorpusFlow:
 
     @cached_property
     def novel_lines(self) -> DataFrame:
+        if self.corpus_files:
+            return read_text_files(self.spark, self.corpus_files).withColumn(
+                "arrived_at", F.lit(None).cast("timestamp_ntz"))
         return self.table("novel_lines")
 
     @cached_property
@@ -49,28 +57,27 @@ class CorpusFlow:
 
     @cached_property
     def dictionary(self) -> DataFrame:
-        return load_dictionary_op(self.table("name_lists")).checkpoint(eager=True)
+        lists = read_name_files(self.spark, self.name_files) if self.name_files else self.table("name_lists")
+        return load_dictionary_op(lists).checkpoint(eager=True)
 
     @cached_property
     def matched(self) -> DataFrame:
         """Every distinct line with the names it mentions, keyed and numbered
         within its book.
 
-        Names are matched row by row before anything is shuffled, and the
-        re-deliveries (identical copies) are dropped afterwards, so no shuffle
-        of this stage carries line text: the de-duplication and the position
-        numbering move only (file, line number, names) rows.
+        Names are matched row by row before anything is shuffled.  One shuffle
+        of (file, line number, names) rows, without line text, then serves both
+        the dropping of re-deliveries (identical copies) and the numbering.
         """
         raw = self.novel_lines.select(
             "file_name", "line_no", clean_line(F.col("line")).alias("line"), "arrived_at")
         narrow = (
             M.match_names(raw, self.dictionary)
             .select("file_name", "line_no", "arrived_at", "matches")
-            .dropDuplicates(["file_name", "line_no"])
             .withColumn("book", book_of(F.col("file_name")))
         )
         return dense_positions(narrow, ["book"], [F.col("file_name"), F.col("line_no")],
-                               "book_pos").checkpoint(eager=True)
+                               "book_pos", unique=["file_name", "line_no"]).checkpoint(eager=True)
 
     @cached_property
     def mentions(self) -> DataFrame:
@@ -201,6 +208,18 @@ def top_cooccurring_pairs(spark: SparkSession, tables_dir: str, top: int = 100)
                        F.col("src").alias("name_a"), F.col("dst").alias("name_b"), "cnt")
 
 
+def pair_association(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much more often two names share a scene than independent names would."""
+    return G.pair_association(CorpusFlow(spark, tables_dir).scenes.select("names").checkpoint(eager=True))
+
+
+def rank_trajectory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every corpus name's rank after each ranking round, until the ranks settle."""
+    weighted = G.with_strength(CorpusFlow(spark, tables_dir).graph, ["graph"])
+    return R.rank_trajectory(weighted, ["graph"], new_output_dir(spark, "rank-trajectory")).select(
+        "node", "round", "rank", "moved")
+
+
 def community_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Size, internal ties, top member and rank total of each corpus community."""
     flow = CorpusFlow(spark, tables_dir)
@@ -345,18 +364,21 @@ def _suffix_min(df: DataFrame, group: str, pos: str, value: str, block: int) ->
 
 
 def corpus_ingest_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per file: stored rows, distinct lines, re-deliveries, null/blank/CR lines and gaps."""
-    raw = CorpusFlow(spark, tables_dir).novel_lines
-    rows = raw.groupBy("file_name").agg(F.count(F.lit(1)).alias("rows"))
-    distinct = raw.dropDuplicates(["file_name", "line_no"])
+    """Per file: stored rows, distinct lines, re-deliveries, null/blank/CR lines and gaps.
+
+    Each row's text is reduced to three flags where it is read, so no shuffle carries text."""
     stripped = F.regexp_replace("line", "\\r\\z", "")
-    per = distinct.groupBy("file_name").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count_if(F.col("line").isNull()).alias("null_lines"),
-        F.count_if(F.col("line").isNotNull() & stripped.rlike(f"^{WHITESPACE_CLASS}*\\z")).alias("blank_lines"),
-        F.count_if(F.col("line").endswith("\r")).alias("cr_lines"),
-        F.max("line_no").alias("_max"))
-    return rows.join(per, "file_name").select(
+    flags = CorpusFlow(spark, tables_dir).novel_lines.select(
+        "file_name", "line_no", F.col("line").isNull().alias("_null"),
+        F.coalesce(stripped.rlike(f"^{WHITESPACE_CLASS}*\\z"), F.lit(False)).alias("_blank"),
+        F.coalesce(F.col("line").endswith("\r"), F.lit(False)).alias("_cr"))
+    lines = flags.groupBy("file_name", "line_no").agg(
+        F.count(F.lit(1)).alias("_rows"), *[F.max(c).alias(c) for c in ("_null", "_blank", "_cr")])
+    per = lines.groupBy("file_name").agg(
+        F.sum("_rows").alias("rows"), F.count(F.lit(1)).alias("lines"),
+        F.count_if("_null").alias("null_lines"), F.count_if("_blank").alias("blank_lines"),
+        F.count_if("_cr").alias("cr_lines"), F.max("line_no").alias("_max"))
+    return per.select(
         "file_name", "rows", "lines", (F.col("rows") - F.col("lines")).alias("repeated"),
         F.col("null_lines").cast("long"), F.col("blank_lines").cast("long"), F.col("cr_lines").cast("long"),
         (F.col("_max") + 1 - F.col("lines")).cast("long").alias("missing"))

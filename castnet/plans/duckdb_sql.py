@@ -188,6 +188,11 @@ PAIR_COUNTS_SQL = "WITH RECURSIVE " + _SCENE_PAIRS[1:] + " SELECT src, dst, coun
 BOOK_PAIR_COUNTS_SQL = "WITH RECURSIVE " + _SCENE_PAIRS[1:] + " SELECT book, src, dst, count(*) AS cnt FROM cpairs WHERE src <> dst GROUP BY ALL"
 TOP_PAIRS_SQL = "WITH RECURSIVE " + _SCENE_PAIRS[1:] + """, c AS (SELECT src, dst, count(*) AS cnt FROM cpairs WHERE src < dst GROUP BY ALL)
 SELECT CAST(row_number() OVER (ORDER BY cnt DESC, src, dst) AS INTEGER) AS position, src AS name_a, dst AS name_b, cnt FROM c ORDER BY position LIMIT 100"""
+PAIR_ASSOCIATION_SQL = "WITH RECURSIVE " + _SCENE_PAIRS[1:] + """, c AS (SELECT src, dst, count(*) AS cnt FROM cpairs WHERE src < dst GROUP BY ALL),
+single AS (SELECT a AS name, count(*) AS n FROM sp2 GROUP BY 1)
+SELECT src AS name_a, dst AS name_b, cnt, x.n AS scenes_a, y.n AS scenes_b,
+  CAST(cnt AS DOUBLE) * (SELECT count(*) FROM scenes) / (CAST(x.n AS DOUBLE) * y.n) AS lift
+FROM c JOIN single x ON x.name = src JOIN single y ON y.name = dst"""
 NAME_COVERAGE_SQL = "WITH RECURSIVE " + _SCENE_PAIRS[1:] + """, mc AS (SELECT name, count(DISTINCT book) AS books, count(*) AS mentions FROM mentions GROUP BY 1)
 SELECT d.name, coalesce(mc.books, 0) AS books, coalesce(mc.mentions, 0) AS mentions,
   d.name IN (SELECT src FROM cpairs WHERE src <> dst) AS in_pairs FROM dict d LEFT JOIN mc USING (name)"""

@@ -10,6 +10,8 @@ stopped run resumes after the last completed merge.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,7 +48,11 @@ def merge_daily(spark: SparkSession, novel_lines: DataFrame, dictionary: DataFra
     dates = [r["date"] for r in pending.orderBy("date").collect()]
     for i in range(0, len(dates), dates_per_merge):
         chunk = dates[i:i + dates_per_merge]
-        store.merge(novel_lines.where(day.between(F.lit(chunk[0]), F.lit(chunk[-1]))))
+        # Bounds on the stored column itself, so that the scan skips row groups of other days.
+        arrived = F.col("arrived_at")
+        end = chunk[-1] + timedelta(days=1)
+        store.merge(novel_lines.where((arrived >= F.lit(str(chunk[0])).cast("timestamp_ntz"))
+                                      & (arrived < F.lit(str(end)).cast("timestamp_ntz"))))
         spark.createDataFrame([(chunk[-1],)], "date date").write.mode("overwrite").parquet(f"{state_dir}/merged")
     return store
 

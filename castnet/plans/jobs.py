@@ -6,6 +6,9 @@ from what it wrote.  Invalid input lines are written to a ``quarantine``
 table with a reason instead of failing the job.  Iterative jobs keep every
 completed round in ``out_dir``/state.  A job that was stopped is run again with the same
 ``out_dir``: it uses what is finished there and does the rest.
+
+Jobs over stored lines take them from a table, or from the folder ``text_dir`` of text
+files that an earlier job wrote, so each job can continue from the files of the one before.
 """
 
 from __future__ import annotations
@@ -33,13 +36,18 @@ def _out(spark: SparkSession, out_dir: str | None, name: str) -> str:
 def _write_sorted_text(df: DataFrame, text_col: str, path: str, order: list, partition_by=()) -> None:
     """Write text lines in order: range-partitioned so part files follow each other."""
     ordered = df.repartitionByRange(*order).sortWithinPartitions(*order)
-    FM.write_lines(ordered, text_col, path, partition_by)
+    FM.write_lines(ordered, text_col, path, partition_by, ordered=True)
+
+
+def _stored_lines(spark: SparkSession, tables_dir: str, name: str, text_dir: str | None) -> DataFrame:
+    return FM.read_stored_lines(spark, text_dir) if text_dir else spark.read.parquet(table_path(tables_dir, name))
 
 
-def extract_scenes_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def extract_scenes_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                       corpus_files: str | None = None, name_files: str | None = None) -> DataFrame:
     """Corpus and name lists in; scene table and scene text files out."""
     out = _out(spark, out_dir, "extract-scenes")
-    flow = CorpusFlow(spark, tables_dir)
+    flow = CorpusFlow(spark, tables_dir, corpus_files=corpus_files, name_files=name_files)
     safe = F.filter("names", lambda n: ~has_delimiter(n))
     scenes = flow.scenes.select(
         "book", "scene_no", "names",
@@ -49,10 +57,11 @@ def extract_scenes_job(spark: SparkSession, tables_dir: str, out_dir: str | None
     return table
 
 
-def count_cooccurrence_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def count_cooccurrence_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                           text_dir: str | None = None) -> DataFrame:
     """Stored scene text in; per-run pair table and pair text files out."""
     out = _out(spark, out_dir, "count-cooccurrence")
-    scenes, quarantine = FM.parse_scene_lines(spark.read.parquet(table_path(tables_dir, "scene_lines")), RUN)
+    scenes, quarantine = FM.parse_scene_lines(_stored_lines(spark, tables_dir, "scene_lines", text_dir), RUN)
     write_once(quarantine, f"{out}/quarantine")
     pairs = G.count_pairs(scenes, keep=RUN).withColumn(
         "pair_text", FM.pair_text(F.col("src"), F.col("dst"), F.col("cnt")))
@@ -61,10 +70,11 @@ def count_cooccurrence_job(spark: SparkSession, tables_dir: str, out_dir: str |
     return table
 
 
-def normalize_graph_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def normalize_graph_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                        text_dir: str | None = None) -> DataFrame:
     """Stored pair text in; per-run adjacency table and adjacency text files out."""
     out = _out(spark, out_dir, "normalize-graph")
-    edges, quarantine = FM.parse_pair_lines(spark.read.parquet(table_path(tables_dir, "pair_lines")), RUN)
+    edges, quarantine = FM.parse_pair_lines(_stored_lines(spark, tables_dir, "pair_lines", text_dir), RUN)
     write_once(quarantine, f"{out}/quarantine")
     adj = G.build_adjacency(G.normalize_edges(edges, RUN), RUN)
     adj = adj.withColumn("adjacency_text", FM.fresh_adjacency_text(F.col("node"), F.col("neighbors")))
@@ -74,11 +84,11 @@ def normalize_graph_job(spark: SparkSession, tables_dir: str, out_dir: str | Non
 
 
 def pagerank_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                 max_iter: int = 1000) -> DataFrame:
+                 max_iter: int = 1000, text_dir: str | None = None) -> DataFrame:
     """Stored ranked graphs in; ranks to convergence, sorted rank table and files out."""
     out = _out(spark, out_dir, "pagerank")
     nodes, edges, quarantine = FM.parse_adjacency_lines(
-        spark.read.parquet(table_path(tables_dir, "ranked_graph_lines")), RUN)
+        _stored_lines(spark, tables_dir, "ranked_graph_lines", text_dir), RUN)
     write_once(quarantine, f"{out}/quarantine")
     adj = FM.adjacency_rows(nodes, edges, RUN).select(*RUN, "node", "neighbors")
     ranks = R.pagerank(edges, RUN, initial=nodes, max_iter=max_iter, state_dir=f"{out}/state")
@@ -91,11 +101,12 @@ def pagerank_job(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
     return table
 
 
-def sort_ranks_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def sort_ranks_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                   text_dir: str | None = None) -> DataFrame:
     """Stored ranked graphs in; the same lines ordered by rank, highest first."""
     out = _out(spark, out_dir, "sort-ranks")
     nodes, edges, quarantine = FM.parse_adjacency_lines(
-        spark.read.parquet(table_path(tables_dir, "ranked_graph_lines")), RUN)
+        _stored_lines(spark, tables_dir, "ranked_graph_lines", text_dir), RUN)
     write_once(quarantine, f"{out}/quarantine")
     adj = FM.adjacency_rows(nodes, edges, RUN)
     ranked = R.sort_by_rank(adj, RUN).select(
@@ -107,14 +118,14 @@ def sort_ranks_job(spark: SparkSession, tables_dir: str, out_dir: str | None = N
 
 
 def label_propagation_job(spark: SparkSession, tables_dir: str, max_jobs: int = 7,
-                          out_dir: str | None = None) -> DataFrame:
+                          out_dir: str | None = None, text_dir: str | None = None) -> DataFrame:
     """Stored pair text in; membership table and text files out.
 
     ``max_jobs`` counts one setup, ``max_jobs - 2`` voting rounds and one
     numbering step; ``max_jobs <= 1`` writes nothing and returns no rows.
     """
     out = _out(spark, out_dir, "label-propagation")
-    edges, quarantine = FM.parse_pair_lines(spark.read.parquet(table_path(tables_dir, "pair_lines")), RUN)
+    edges, quarantine = FM.parse_pair_lines(_stored_lines(spark, tables_dir, "pair_lines", text_dir), RUN)
     write_once(quarantine, f"{out}/quarantine")
     schema = "run_id bigint, node string, community_id bigint, label string, member_text string"
     if max_jobs <= 1:
@@ -127,11 +138,12 @@ def label_propagation_job(spark: SparkSession, tables_dir: str, max_jobs: int =
     return table
 
 
-def gather_communities_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def gather_communities_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                           text_dir: str | None = None) -> DataFrame:
     """Stored listings in; listings in the text order of 'id label' out."""
     out = _out(spark, out_dir, "gather-communities")
     rows, quarantine = FM.parse_community_lines(
-        spark.read.parquet(table_path(tables_dir, "community_lines")), RUN)
+        _stored_lines(spark, tables_dir, "community_lines", text_dir), RUN)
     write_once(quarantine, f"{out}/quarantine")
     listed = L.gather_communities(rows, RUN, order="text").select(
         *RUN, "position", "node", "community_id", "label",

@@ -41,16 +41,15 @@ def corpus_lines(novel_lines: DataFrame) -> DataFrame:
     of their files.
     """
     lines = (
-        novel_lines.select("file_name", "line_no", "line", "arrived_at")
-        .dropDuplicates(["file_name", "line_no"])
-        .select(
+        novel_lines.select(
             book_of(F.col("file_name")).alias("book"),
             "file_name", "line_no",
             clean_line(F.col("line")).alias("line"),
             "arrived_at",
         )
     )
-    return dense_positions(lines, ["book"], [F.col("file_name"), F.col("line_no")], "book_pos")
+    return dense_positions(lines, ["book"], [F.col("file_name"), F.col("line_no")], "book_pos",
+                           unique=["file_name", "line_no"])
 
 
 def read_corpus(novel_lines: DataFrame) -> DataFrame:

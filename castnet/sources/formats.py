@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from castnet.functions.text import (WHITESPACE_CLASS, WHITESPACE_RUN, double_text, float32_text,
@@ -228,20 +228,31 @@ def member_is_exportable(node: Column, label: Column) -> Column:
 
 # ---------------------------------------------------------------- writing
 
-def write_lines(df: DataFrame, text_col: str, path: str, partition_by: Sequence[str] = ()) -> str:
+def write_lines(df: DataFrame, text_col: str, path: str, partition_by: Sequence[str] = (),
+                ordered: bool = False) -> str:
     """Writes one text line per row, each task its own part files, unless an earlier run has
-    finished the output at ``path``.  Returns the folder that holds it."""
+    finished the output at ``path``.  Returns the folder that holds it.
+
+    Rows are gathered by partition first, so that not every task writes into every partition;
+    ``ordered`` rows are sorted by it already and stay where they are."""
     folder, finished = output_folder(df.sparkSession, path)
     if finished:
         return folder
     out = df.select(*partition_by, F.col(text_col).alias("value"))
     writer = out.write
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
+        writer = (out if ordered else out.hint("rebalance", *partition_by)).write.partitionBy(*partition_by)
     writer.text(folder)
     return folder
 
 
+def read_stored_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Text files of an earlier job as (run_id, line); files outside ``run_id=`` folders are run 0."""
+    df = spark.read.option("lineSep", "\n").text(path)
+    run = F.col("run_id") if "run_id" in df.columns else F.lit(0)
+    return df.select(run.cast("bigint").alias("run_id"), F.col("value").alias("line"))
+
+
 def read_lines(spark, path: str, partition_cols: Sequence[str] = ()) -> DataFrame:
     """Read text lines back as (partition columns..., line)."""
     df = spark.read.option("lineSep", "\n").text(path)

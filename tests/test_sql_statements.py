@@ -23,6 +23,7 @@ CASES = [
     (corpus.count_pairs, duckdb_sql.PAIR_COUNTS_SQL),
     (corpus.per_book_pair_counts, duckdb_sql.BOOK_PAIR_COUNTS_SQL),
     (corpus.top_cooccurring_pairs, duckdb_sql.TOP_PAIRS_SQL),
+    (corpus.pair_association, duckdb_sql.PAIR_ASSOCIATION_SQL),
     (corpus.scene_stats_by_book, duckdb_sql.BOOK_SCENE_STATS_SQL),
     (corpus.dictionary_coverage, duckdb_sql.NAME_COVERAGE_SQL),
     (corpus.corpus_adjacency, duckdb_sql.CORPUS_ADJACENCY_SQL),
