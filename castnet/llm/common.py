@@ -63,7 +63,7 @@ def padded_buffer(texts: pa.Array, before: bytes, after: bytes = b"") -> tuple[n
     return utf8_buffer(pc.binary_join_element_wise(around[0], texts, around[1], around[2]))
 
 
-def text_blocks(texts: pa.Array, size: int = 4_000_000):
+def text_blocks(texts: pa.Array, size: int = 1_000_000):
     """Consecutive slices of ``texts`` of about ``size`` bytes, at least one text each."""
     ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64))
     start = 0

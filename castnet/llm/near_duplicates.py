@@ -49,11 +49,11 @@ def simhash(text: str | None, words: int = SHINGLE_WORDS) -> int:
     starts = np.concatenate(([0], ends[:-1] + 1))
     n = max(1, len(parts) - words + 1)
     digest = xxhash.xxh64_intdigest
-    first, last = starts[:n].tolist(), ends[-n:].tolist()
+    first, last = starts[:n], ends[-n:]
     ones = np.zeros(64, np.int64)
-    for at in range(0, n, 1 << 18):
-        hashes = np.array([digest(joined[a:b], 42) for a, b in zip(first[at:at + (1 << 18)], last[at:at + (1 << 18)])],
-                          np.uint64)
+    for at in range(0, n, 1 << 14):  # a long text's numbers become Python objects a few at a time
+        some = slice(at, at + (1 << 14))
+        hashes = np.array([digest(joined[a:b], 42) for a, b in zip(first[some].tolist(), last[some].tolist())], np.uint64)
         ones += np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little").sum(0, dtype=np.int64)
     return int(np.packbits(ones * 2 > n, bitorder="little").view(np.uint64)[0])
 
@@ -63,7 +63,7 @@ def fingerprints(docs: DataFrame, words: int = SHINGLE_WORDS, id_col: str = "doc
 
     @F.arrow_udf("long")
     def fingerprint(texts: pa.Array) -> pa.Array:
-        return pa.array(np.array([simhash(t, words) for t in texts.to_pylist()], np.uint64).view(np.int64))
+        return pa.array(np.array([simhash(t.as_py(), words) for t in texts], np.uint64).view(np.int64))
 
     return docs.select(id_col, fingerprint(F.col(text_col)).alias("fingerprint"))
 
