@@ -19,6 +19,21 @@ UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 BROADCAST_ROWS = 1_000_000
 
 
+#: Session setting for how much text waits in one batch between the JVM and Python, and its value here.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
+
+
+def for_python(df: DataFrame) -> DataFrame:
+    """``df``, whose long texts now cross to Python in small batches unless the session sets a size itself.
+
+    Spark's own limit lets every task hold 64 MB several times over on both sides.
+    """
+    conf = df.sparkSession.conf
+    if conf.get(BATCH_SETTING, None) is None:
+        conf.set(BATCH_SETTING, BATCH_BYTES)
+    return df
+
+
 def stored(df: DataFrame) -> DataFrame:
     """``df`` written once to the shared checkpoint folder, without its lineage."""
     checkpoint_dir(df.sparkSession)

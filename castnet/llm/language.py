@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from castnet.llm.common import padded_buffer, stored, text_blocks
+from castnet.llm.common import for_python, padded_buffer, stored, text_blocks
 
 UNKNOWN = "und"
 DIMENSIONS = 4096
@@ -90,7 +90,7 @@ def learn(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", l
 
     Rows without a language, a text or an id are left out; None if nothing is left.
     """
-    rows = labelled.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).dropna()
+    rows = for_python(labelled).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).dropna()
     sizes = rows.groupBy("lang").agg(F.count(F.lit(1)).alias("n"))
     order = F.pmod(F.xxhash64("id"), F.lit(1 << 30))
     sample = stored(

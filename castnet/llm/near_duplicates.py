@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from castnet.llm.common import join_small, stored
+from castnet.llm.common import for_python, join_small, stored
 from castnet.llm.components import component_labels
 
 SHINGLE_WORDS = 3
@@ -34,7 +34,9 @@ MAX_BITS = 3
 #: Fingerprints in a cell beyond which it is split by the next eight bits.
 CELL_ROWS = 4096
 #: Rows of whole cells that a task walks at once.
-WALK_ROWS = 200_000
+WALK_ROWS = 50_000
+#: Node pairs that are walked down together; more are cut in two.
+WALK_PAIRS = 250_000
 #: Node pairs with at most this many fingerprint pairs are compared directly.
 DIRECT_PAIRS = 64
 
@@ -65,7 +67,7 @@ def fingerprints(docs: DataFrame, words: int = SHINGLE_WORDS, id_col: str = "doc
     def fingerprint(texts: pa.Array) -> pa.Array:
         return pa.array(np.array([simhash(t.as_py(), words) for t in texts], np.uint64).view(np.int64))
 
-    return docs.select(id_col, fingerprint(F.col(text_col)).alias("fingerprint"))
+    return for_python(docs).select(id_col, fingerprint(F.col(text_col)).alias("fingerprint"))
 
 
 def _merge(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -94,7 +96,7 @@ def walk_trie(keys: np.ndarray, left: np.ndarray, right: np.ndarray, depth: np.n
     stack = [(level, left, right, depth, spare)]
     while stack:
         level, left, right, depth, spare = stack.pop()
-        if len(left) > 1_000_000:
+        if len(left) > WALK_PAIRS:
             half = len(left) // 2
             stack += [(level, *(x[part] for x in (left, right, depth, spare))) for part in (slice(half), slice(half, None))]
             continue

@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from castnet.llm.common import join_small, stored, text_blocks
+from castnet.llm.common import for_python, join_small, stored, text_blocks
 
 MAX_TOKENS = 4096
 END_OF_DOCUMENT = 1
@@ -232,7 +232,7 @@ def _first_round(docs: DataFrame, tokenizer: str, max_tokens: int, end_id: int,
                     names=["_id", *out])
 
     kind = docs.schema[id_col].dataType.simpleString()
-    return docs.select(F.col(id_col).alias("_id"), F.col(text_col).cast("string").alias("_text")).mapInArrow(
+    return for_python(docs).select(F.col(id_col).alias("_id"), F.col(text_col).cast("string").alias("_text")).mapInArrow(
         pack, f"_id {kind}, {PIECES}")
 
 

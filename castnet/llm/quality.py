@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from castnet.llm.common import join_small, padded_buffer, stored, text_blocks
+from castnet.llm.common import for_python, join_small, padded_buffer, stored, text_blocks
 
 ORDER = 4
 CLASSES = 64
@@ -176,7 +176,7 @@ def score_documents(docs: DataFrame, trusted_ids: DataFrame, id_col: str = "doc_
     """
     spark = docs.sparkSession
     ids = stored(trusted_ids.select(F.col(trusted_ids.columns[0]).alias("_id")).dropna().distinct())
-    narrow = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text"), F.col(lang_col).alias("_lang"))
+    narrow = for_python(docs).select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text"), F.col(lang_col).alias("_lang"))
     trusted = join_small(narrow, ids, ["_id"], "left_semi")
     shards = learn(trusted.select("_text"))
     usual = stored(trusted.select("_lang", perplexity(F.col("_text"), shards, spark).alias("_p")).where("_p is not null"))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from castnet.llm import bpe, exact_duplicates, language, near_duplicates, packing, pseudonyms, quality, warc
+from castnet.llm.common import for_python
 from castnet.session import table_path
 
 #: Session setting that holds the key of the pseudonyms; whoever has it can link them to the values.
@@ -58,7 +59,7 @@ def encoded_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Digests of each document's tokens and of the text that they decode to."""
     docs = spark.read.parquet(table_path(tables, "documents"))
     ranks = tokenizer_file("byte_bpe_50k.tiktoken")
-    ids = docs.select("doc_id", bpe.encode(F.col("text"), ranks).alias("ids"))
+    ids = for_python(docs).select("doc_id", bpe.encode(F.col("text"), ranks).alias("ids"))
     both = ids.select("doc_id", "ids", bpe.decode(F.col("ids"), ranks).alias("decoded"))
     return both.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
                        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
