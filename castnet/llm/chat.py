@@ -153,7 +153,7 @@ def format_chat(record: Column) -> Column:
         for record in records.to_pylist():
             turns = turns_of(record)
             text, spans = (None, None) if turns is None else format_turns(turns)
-            rows.append({"text": text, "loss": spans and [{"start": a, "stop": b} for a, b in spans] if spans else spans})
+            rows.append({"text": text, "loss": None if spans is None else [{"start": a, "stop": b} for a, b in spans]})
         span = pa.struct([("start", pa.int32()), ("stop", pa.int32())])
         return pa.array(rows, pa.struct([("text", pa.string()), ("loss", pa.list_(span))]))
 

@@ -180,7 +180,8 @@ def score_documents(docs: DataFrame, trusted_ids: DataFrame, id_col: str = "doc_
     trusted = join_small(narrow, ids, ["_id"], "left_semi")
     shards = learn(trusted.select("_text"))
     usual = stored(trusted.select("_lang", perplexity(F.col("_text"), shards, spark).alias("_p")).where("_p is not null"))
-    level = (F.percentile_approx("_p", ADMITTED, 10_000) * MARGIN).alias("_t")
+    # Rounded logarithms take few distinct values, so the exact quantile needs little memory and never varies.
+    level = (F.pow(F.lit(2.0), F.percentile(F.round(F.log2("_p"), 3), ADMITTED)) * MARGIN).alias("_t")
     overall = usual.agg(level).first()["_t"]
     own = stored(usual.where("_lang is not null").groupBy("_lang").agg(level, F.count(F.lit(1)).alias("_n"))
                  .where(F.col("_n") >= LEAST_TRUSTED).select("_lang", "_t"))
