@@ -35,9 +35,25 @@ ADDRESS = r"(?<![0-9.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?![0-9]|\.[0-9])"
 DATE = (r"(?<![0-9./-])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}\.[0-9]{2}\.[0-9]{4}|[0-9]{2}/[0-9]{2}/[0-9]{4})"
         r"(?![0-9]|[./-][0-9])")
 SOCIAL = r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9]|-[0-9])"
-PHONE = (r"(?<![0-9A-Za-z+])(?:\+[0-9]{1,3}[ .-]?(?:\([0-9]{1,4}\)|[0-9]{1,4})(?:[ .-]?[0-9]{2,4}){1,4}"
-         r"|\([0-9]{3}\) ?[0-9]{3}-[0-9]{4}|[0-9]{3}[.-][0-9]{3}[.-][0-9]{4})(?![0-9])")
-CARD = r"(?<![0-9A-Za-z])[0-9](?:[ -]?[0-9]){12,18}(?![0-9A-Za-z])"
+LOCAL = r"[0-9]{3}[.-][0-9]{3}[.-][0-9]{4}(?![0-9])"
+#: A space after which another value begins, so that a number in groups ends before it.
+NEXT = f" (?:{ADDRESS}|{DATE}|{SOCIAL}|{LOCAL})"
+#: Digits after the country code, for countries where all or nearly all numbers have as many.
+NATIONAL = {
+    8: "45|47|65|852",
+    9: "27|31|33|34|41|48|51|56|61|66|84|351|353|380|420",
+    10: "1|7|20|30|44|52|57|81|90|91|92",
+    11: "86",
+}
+FIXED = "|".join(rf"(?:{codes})(?:[ .-]?\(0\))?(?:[ .-]?\(?[0-9]\)?){{{n}}}(?![0-9])" for n, codes in NATIONAL.items())
+PHONE = (rf"(?<![0-9A-Za-z+])(?:\+(?:{FIXED})"
+         rf"|\+[0-9]{{1,3}}[ .-]?(?:\([0-9]{{1,4}}\)|[0-9]{{1,4}})(?:(?!{NEXT})[ .-]?[0-9]{{2,4}}){{1,4}}"
+         rf"|\([0-9]{{3}}\) ?[0-9]{{3}}-[0-9]{{4}}|{LOCAL})(?![0-9])")
+#: Groups of digits in which card numbers are looked for.
+CARD = rf"(?<![0-9A-Za-z])[0-9](?:(?!{NEXT})[ -]?[0-9]){{12,254}}(?![0-9A-Za-z])"
+#: The usual ways to write a card number, by which it is found among other digits.
+USUAL_CARD = (r"^((?=[3-6]|2[2-7])(?:[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{4,5}))"
+              r"(?![0-9])")
 TOKEN = r"(?<=(?i:token|key|secret|password)[ =:\"']{1,5})(?=[0-9_+/-]*[A-Za-z])[0-9A-Za-z_+/-]{16,}"
 ANY = "|".join((EMAIL, TOKEN, ADDRESS, DATE, SOCIAL, PHONE, CARD))
 
@@ -98,6 +114,35 @@ def _card(value: Column, key: str) -> Column:
     return F.when(_check_sum(value) % 10 == 0, whole).otherwise(value)
 
 
+def _cards(value: Column, key: str) -> Column:
+    """``value`` (groups of digits) with the valid card numbers in it replaced.
+
+    An expiry date, a security code or another number may stand before or after a card number
+    in one of the usual notations.  In any other notation the groups must be one card number.
+    """
+    groups = F.regexp_extract_all(value, F.lit("[0-9]+[ -]?"), F.lit(0))
+
+    def read(groups: Column) -> Column:
+        def step(now: Column, i: Column) -> Column:
+            ahead = F.regexp_extract(F.array_join(F.slice(groups, i + 1, 4), ""), USUAL_CARD, 1)
+
+            def add(card: Column) -> Column:
+                after = i + F.size(F.split(card, "[ -]"))
+                space = F.regexp_extract(F.get(groups, after - 1), "[ -]$", 0)
+                return (F.when(i < now["after"], now)
+                        .when((card != "") & (_check_sum(card) % 10 == 0),
+                              F.struct(F.concat(now["text"], _card(card, key), space).alias("text"), after.alias("after")))
+                        .otherwise(F.struct(F.concat(now["text"], F.get(groups, i)).alias("text"), now["after"].alias("after"))))
+
+            return _bound(ahead, add)
+
+        start = F.struct(F.lit("").alias("text"), F.lit(0).alias("after"))
+        return F.aggregate(F.sequence(F.lit(0), F.size(groups) - 1), start, step)
+
+    whole = F.when(F.length(F.regexp_replace(value, "[^0-9]", "")) <= 19, _card(value, key)).otherwise(value)
+    return _bound(_bound(groups, read), lambda found: F.when(found["after"] > 0, found["text"]).otherwise(whole))
+
+
 def _numbers(value: Column, separator: str, lows: list[int], sizes: list[int], key: str) -> Column:
     """Dotted or dashed numbers, permuted if each lies in its range and is written as the pseudonyms are."""
     widths = F.transform(F.split(value, separator), F.length)
@@ -136,7 +181,7 @@ def pseudonym(value: Column, key: str) -> Column:
         .when(value.rlike("^(?:" + DATE + ")$"), _date(value, key))
         .when(value.rlike("^(?:" + SOCIAL + ")$"), _numbers(value, "-", [1, 1, 1], [665, 99, 9999], key))
         .when(value.rlike("^(?:" + PHONE + ")$"), _characters(value, country, size, key))
-        .when(value.rlike("^[0-9 -]+$"), _card(value, key))
+        .when(value.rlike("^[0-9 -]+$"), _cards(value, key))
         .otherwise(_characters(value, start, size, key)))
 
 

@@ -56,6 +56,18 @@ def test_different_values_get_different_pseudonyms(spark):
     assert len(set(_replace(spark, [f"10.0.{a}.{b}" for a in range(8) for b in range(50)]))) == 400
 
 
+def test_numbers_end_where_the_next_value_begins(spark):
+    # Made-up values.
+    phone, card, address = "+1 (826) 555-4081", "4111 1111 1111 1111", "190.137.223.204"
+    other_phone, year = "+44 20 7946 0958", "2024"
+    new = dict(zip((phone, card, address, other_phone), _replace(spark, [phone, card, address, other_phone])))
+    assert all(value != got for value, got in new.items())
+    new |= {x: x for x in ("12/27", "123", year)}
+    together = [(phone, address), (card, "12/27"), (card, "123"), (year, card), (card, address), (card, year, card),
+                (other_phone, address), (other_phone, card)]
+    assert _replace(spark, [" ".join(x) for x in together]) == [" ".join(new[v] for v in x) for x in together]
+
+
 SYLLABLES = {"aa": ["tor", "mek", "lan", "dus", "pri"], "bb": ["éli", "oua", "çen", "ièr", "eux"], "cc": ["sch", "ung", "keit", "ßen", "zü"]}
 
 
