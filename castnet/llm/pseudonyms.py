@@ -12,7 +12,7 @@ value                   what is kept
 ======================  ====================================================
 e-mail address          the domain; punctuation, and where digits and letters are
 IPv4 address            the four dotted octets
-date                    the notation: 2024-05-31, 31.05.2024 or 05/31/2024; 1920-01-01 to 2099-06-06
+date                    the notation: 2024-05-31, 31.05.2024 or 05/31/2024
 social security number  the notation, and that its parts are in use
 telephone number        the country code after "+", and the punctuation
 payment card number     the punctuation and a valid check digit
@@ -28,7 +28,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 ROUNDS = 8
-FIRST_DAY = "1920-01-01"
+
+#: Dates are permuted within spans of 256 * 256 days that are counted from this day.  Years have four
+#: digits, so the first and the last span are shorter: (first day, size of both fields) of each.
+FIRST_DAY, SPAN = "1920-01-01", 256 * 256
+EARLIEST, LATEST = (-700_899, 403, 113), (45 * SPAN, 60, 34)
 
 EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
 ADDRESS = r"(?<![0-9.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?![0-9]|\.[0-9])"
@@ -143,31 +147,46 @@ def _cards(value: Column, key: str) -> Column:
     return _bound(_bound(groups, read), lambda found: F.when(found["after"] > 0, found["text"]).otherwise(whole))
 
 
-def _numbers(value: Column, separator: str, lows: list[int], sizes: list[int], key: str) -> Column:
-    """Dotted or dashed numbers, permuted if each lies in its range and is written as the pseudonyms are."""
+def _numbers(value: Column, separator: str, lows: list[int], sizes: list[int], key: str,
+             unused: int | None = None) -> Column:
+    """Dotted or dashed numbers, permuted if each lies in its range and is written as the pseudonyms are.
+
+    The first number is never ``unused``; its range has as many values as ``sizes`` says without it.
+    """
     widths = F.transform(F.split(value, separator), F.length)
     numbers = F.transform(F.split(value, separator), lambda x: F.coalesce(x.try_cast("int"), F.lit(-1)))
     low, size = F.array(*map(F.lit, lows)), F.array(*map(F.lit, sizes))
+    if unused is not None:
+        numbers = F.transform(numbers, lambda n, i: F.when((i > 0) | (n < unused), n).when(n > unused, n - 1).otherwise(-1))
     fields = F.zip_with(numbers, low, lambda n, x: n - x)
     valid = F.forall(F.zip_with(fields, size, lambda v, n: (v >= 0) & (v < n)), lambda ok: ok)
     plain = separator == "[.]"
     if plain:
         valid &= ~value.rlike("(^|[.])0[0-9]")
-    new = F.zip_with(_feistel(fields, size, key), low, lambda v, x: (v + x).cast("string"))
+    new = F.zip_with(_feistel(fields, size, key), low, lambda v, x: v + x)
+    if unused is not None:
+        new = F.transform(new, lambda n, i: F.when((i == 0) & (n >= unused), n + 1).otherwise(n))
+    new = F.transform(new, lambda n: n.cast("string"))
     if not plain:
         new = F.zip_with(new, widths, lambda n, w: F.lpad(n, w, F.lit("0")))
     return F.when(valid, F.array_join(new, "." if plain else "-")).otherwise(value)
 
 
+def _day(day: Column, key: str) -> Column:
+    """The date that replaces the one ``day`` days after FIRST_DAY."""
+    early, late = day < EARLIEST[0] + EARLIEST[1] * EARLIEST[2], day >= LATEST[0]
+    first = F.when(early, EARLIEST[0]).otherwise(F.floor(day / SPAN) * SPAN)
+    high, low = (F.when(early, EARLIEST[k]).when(late, LATEST[k]).otherwise(256) for k in (1, 2))
+    new = _feistel(F.array(F.floor((day - first) / low), (day - first) % low), F.array(high, low), key)
+    return _bound(new, lambda v: F.date_add(F.lit(FIRST_DAY).cast("date"), (first + v[0] * low + v[1]).cast("int")))
+
+
 def _date(value: Column, key: str) -> Column:
     notations = ["yyyy-MM-dd", "dd.MM.yyyy", "MM/dd/yyyy", "dd/MM/yyyy"]
     result = value
     for notation in reversed(notations):
         day = F.datediff(F.try_to_timestamp(value, F.lit(notation)).cast("date"), F.lit(FIRST_DAY).cast("date"))
-        byte = F.lit(256)
-        new = _bound(_feistel(F.array(F.floor(day / 256), day % 256), F.array(byte, byte), key),
-                     lambda v: F.date_add(F.lit(FIRST_DAY).cast("date"), (v[0] * 256 + v[1]).cast("int")))
-        result = F.when(day.between(0, 65535), F.date_format(new, notation)).otherwise(result)
+        result = F.when(day.isNotNull(), F.date_format(_bound(day, lambda d: _day(d, key)), notation)).otherwise(result)
     return result
 
 
@@ -179,7 +198,7 @@ def pseudonym(value: Column, key: str) -> Column:
         F.when(value.contains("@"), _characters(value, start, F.instr(value, "@") - 1, key))
         .when(value.rlike("^[0-9]+[.][0-9]+[.][0-9]+[.][0-9]+$"), _numbers(value, "[.]", [0] * 4, [256] * 4, key))
         .when(value.rlike("^(?:" + DATE + ")$"), _date(value, key))
-        .when(value.rlike("^(?:" + SOCIAL + ")$"), _numbers(value, "-", [1, 1, 1], [665, 99, 9999], key))
+        .when(value.rlike("^(?:" + SOCIAL + ")$"), _numbers(value, "-", [1, 1, 1], [898, 99, 9999], key, unused=666))
         .when(value.rlike("^(?:" + PHONE + ")$"), _characters(value, country, size, key))
         .when(value.rlike("^[0-9 -]+$"), _cards(value, key))
         .otherwise(_characters(value, start, size, key)))

@@ -68,6 +68,18 @@ def test_numbers_end_where_the_next_value_begins(spark):
     assert _replace(spark, [" ".join(x) for x in together]) == [" ".join(new[v] for v in x) for x in together]
 
 
+def test_all_valid_dates_and_social_security_numbers_are_replaced(spark):
+    # Made-up values.
+    days = ["0001-01-01", "0125-09-06", "0125-09-07", "1899-12-31", "1912-02-29", "1919-12-31", "2099-06-07", "2150-01-01", "9994-06-01", "9999-12-31"]
+    numbers = [f"{first:03}-12-3456" for first in range(1, 900) if first != 666]
+    got = _replace(spark, days + numbers)
+    assert len(set(got)) == len(got) and sum(a == b for a, b in zip(days + numbers, got)) == 0
+    assert all(re.fullmatch("[0-9]{4}-[01][0-9]-[0-3][0-9]", d) for d in got[:len(days)])
+    parts = [tuple(map(int, n.split("-"))) for n in got[len(days):]]
+    assert all(0 < a < 900 and a != 666 and 0 < b < 100 and 0 < c < 10000 for a, b, c in parts) and max(parts)[0] > 666
+    assert _replace(spark, ["666-12-3456", "900-12-3456"]) == ["666-12-3456", "900-12-3456"]
+
+
 SYLLABLES = {"aa": ["tor", "mek", "lan", "dus", "pri"], "bb": ["éli", "oua", "çen", "ièr", "eux"], "cc": ["sch", "ung", "keit", "ßen", "zü"]}
 
 
