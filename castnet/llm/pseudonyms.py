@@ -58,7 +58,8 @@ CARD = rf"(?<![0-9A-Za-z])[0-9](?:(?!{NEXT})[ -]?[0-9]){{12,254}}(?![0-9A-Za-z])
 #: The usual ways to write a card number, by which it is found among other digits.
 USUAL_CARD = (r"^((?=[3-6]|2[2-7])(?:[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{4,5}))"
               r"(?![0-9])")
-TOKEN = r"(?<=(?i:token|key|secret|password)[ =:\"']{1,5})(?=[0-9_+/-]*[A-Za-z])[0-9A-Za-z_+/-]{16,}"
+NAMED = "(?i:token|key|secret|password)"
+TOKEN = rf"(?<={NAMED}[ =:\"']{{1,5}})(?=[0-9_+/-]*[A-Za-z])[0-9A-Za-z_+/-]{{16,}}"
 ANY = "|".join((EMAIL, TOKEN, ADDRESS, DATE, SOCIAL, PHONE, CARD))
 
 
@@ -207,9 +208,9 @@ def pseudonym(value: Column, key: str) -> Column:
 def pseudonymise(text: Column, key: str) -> Column:
     """``text`` with all personal values replaced; null stays null.
 
-    Texts without a digit or "@" cannot hold one and are passed on after that one look.
+    Texts without a digit, "@" or the name of a token cannot hold one and are passed on after that one look.
     """
     new = F.transform(F.regexp_extract_all(text, F.lit(ANY), F.lit(0)), lambda v: pseudonym(v, key))
     between = F.split(text, ANY, -1)
     joined = F.array_join(F.zip_with(between, new, lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
-    return F.when(text.rlike("[0-9@]"), joined).otherwise(text)
+    return F.when(text.rlike(f"[0-9@]|{NAMED}"), joined).otherwise(text)

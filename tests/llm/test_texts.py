@@ -80,6 +80,12 @@ def test_all_valid_dates_and_social_security_numbers_are_replaced(spark):
     assert _replace(spark, ["666-12-3456", "900-12-3456"]) == ["666-12-3456", "900-12-3456"]
 
 
+def test_secrets_of_letters_are_replaced_in_texts_without_digits(spark):
+    # A made-up password.
+    alone, beside = _replace(spark, ["Password: CorrectHorseBatteryStaple", "Password: CorrectHorseBatteryStaple 7"])
+    assert "CorrectHorse" not in alone and beside == alone + " 7"
+
+
 SYLLABLES = {"aa": ["tor", "mek", "lan", "dus", "pri"], "bb": ["éli", "oua", "çen", "ièr", "eux"], "cc": ["sch", "ung", "keit", "ßen", "zü"]}
 
 
