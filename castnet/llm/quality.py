@@ -1,11 +1,17 @@
-"""Quality classifier: perplexity under an n-gram model of trusted text.
+"""Quality classifier: perplexity under a model of trusted text.
 
-The model is an interpolated modified Kneser-Ney model of order four over 64 classes of
-bytes, learned from all trusted documents.  Its n-grams are counted where the text is read
-and summed in one shuffle.  There are at most 64^4 of them whatever the size of the corpus,
-so the model is built and sent to the tasks as 64 shards of 64^3 entries, one for each class
-that an n-gram can begin with, and every n-gram of a document is joined with its shard's
-entry where the document lies.
+The model counts all words and pairs of neighbouring words of all trusted documents.  A word
+or pair has half its share of the trusted text as its probability, and half the probability
+of its spelling, so new words have one too.  A text's cost is the mean of what its words
+cost alone and in pairs.  A trusted document's own words are taken off the counts before it
+is scored, so its perplexity is that of a text which the model has not seen.
+
+Words and pairs are summed up for each document and cut into shards by their hash.  Trusted
+and other documents' entries of a shard meet in one task, which counts the first and scores
+both.  The number of shards grows with the trusted text.
+
+Spelling is an interpolated modified Kneser-Ney model of order four over 64 classes of bytes,
+small enough for every task to hold.
 
 A document is rejected if its perplexity is above that of nearly all trusted documents of
 its language.
@@ -13,16 +19,16 @@ its language.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from castnet.llm.common import for_python, join_small, padded_buffer, stored, text_blocks
+from castnet.llm.common import for_python, join_small, padded_buffer, stored, text_blocks, utf8_buffer
 
 ORDER = 4
 CLASSES = 64
@@ -35,9 +41,14 @@ SPREAD = 2.0
 #: Trusted documents that a language needs for a threshold of its own; others use that of all languages.
 LEAST_TRUSTED = 50
 
-#: Model entries are costs in steps of 1/12 bit, one byte each.
+#: Spelling costs are in steps of 1/12 bit, one byte each.
 STEPS = 12
 
+#: Words in the longest n-gram that is counted, and about how many trusted n-grams a shard holds.
+WORDS, SHARD_ROWS = 2, 1_000_000
+#: What n-grams save is summed in whole steps of 1/1024 bit, so that it never depends on the order.
+FINE = 1024
+
 
 def _classes() -> np.ndarray:
     """Byte classes: 0 white space, 1-26 small letters, 27 capitals, 28 digits, 29-36 common
@@ -57,6 +68,16 @@ def _classes() -> np.ndarray:
 
 
 CLASS = _classes()
+#: Steps that it costs to tell a byte from the others of its class; white space is all alike.
+WITHIN = np.rint(np.log2(np.maximum(np.bincount(CLASS, minlength=CLASSES), 1)) * STEPS).astype(np.int64)
+WITHIN[0] = 0
+
+#: 0 white space and control characters, 1 parts of words, 2 characters that stand alone (punctuation, and all
+#: of three or more bytes, as many of their scripts have no spaces), 3 later bytes of a character.
+KIND = np.array([0 if b <= 32 or b == 127 else 3 if 128 <= b < 192 else 1 if chr(b).isalnum() and b < 128 or 192 <= b < 224 else 2
+                 for b in range(256)], np.uint8)
+BYTE_HASH = np.random.default_rng(1).integers(1, 1 << 63, 256, np.uint64)
+FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
 def ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -146,23 +167,184 @@ def _costs(probabilities: np.ndarray) -> bytes:
     return np.clip(np.rint(-np.log2(probabilities) * STEPS), 0, 255).astype(np.uint8).tobytes()
 
 
-def perplexity(text: Column, shards: list[bytes], spark) -> Column:
-    """The perplexity of each whole text per byte; null for a null or empty text."""
-    sent = [spark.sparkContext.broadcast(s) for s in shards]
+def _mixed(x: np.ndarray) -> np.ndarray:
+    x = (x ^ (x >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
+    return x ^ (x >> np.uint64(29))
+
+
+def words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(hash, first byte, end, number of its text) of each word in ``texts``."""
+    data, offsets = utf8_buffer(texts)
+    if not len(data):
+        return np.zeros(0, np.uint64), *(np.zeros(0, np.int64) for _ in range(3))
+    opens = np.zeros(len(data) + 1, bool)
+    opens[offsets[:-1]] = True
+    at = np.flatnonzero(KIND[data] != 3)
+    kind = KIND[data[at]]
+    begins = (kind == 2) | (kind == 1) & ((np.concatenate(([0], kind[:-1])) != 1) | opens[at])
+    border = begins | (kind == 0)
+    starts, word = at[border], begins[border]
+    ends = np.append(starts[1:], len(data))
+    place = np.arange(len(data)) - np.repeat(starts, ends - starts)
+    powers = np.cumprod(np.full(place.max() + 1, FACTOR))
+    hashes = _mixed(np.add.reduceat(BYTE_HASH[data] * powers[place], starts)[word])
+    return hashes, starts[word], ends[word], np.searchsorted(offsets, starts[word], "right") - 1
+
+
+def word_ngrams(texts: pa.Array, costs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(n-gram, number of its text, how often it is there, steps that its spelling costs), sorted by n-gram and text.
+
+    An n-gram is a hash whose last two bits are its number of words.  A text is read as a ring,
+    so that each of its words begins as many n-grams as it ends.
+    """
+    hashes, starts, ends, owner = words(texts)
+    codes = ngrams(texts)[0]
+    spelled = np.concatenate(([0], np.cumsum(costs[codes] + WITHIN[codes % CLASSES])))
+    steps = spelled[ends] - spelled[starts]
+    before = np.arange(len(hashes)) - 1
+    first = np.flatnonzero(np.diff(owner, prepend=-1))
+    before[first] = np.append(first[1:], len(hashes))[:len(first)] - 1
+    gram, cost, grams, all_costs = hashes, steps, [], []
+    for n in range(1, WORDS + 1):
+        if n > 1:
+            gram, cost = _mixed(gram[before] * FACTOR + hashes), cost[before] + steps
+        grams.append(gram & ~np.uint64(3) | np.uint64(n))
+        all_costs.append(cost)
+    grams, owner = np.concatenate(grams), np.tile(owner, WORDS)
+    order = np.argsort(grams, kind="stable")
+    grams, owner, cost = grams[order], owner[order], np.concatenate(all_costs)[order]
+    new = np.flatnonzero(np.concatenate(([True], (grams[1:] != grams[:-1]) | (owner[1:] != owner[:-1])))[:len(grams)])
+    return grams[new], owner[new], np.diff(np.append(new, len(grams))), cost[new]
+
+
+def _saved(n: np.ndarray, seen: np.ndarray, grams: np.ndarray, cost: np.ndarray, total: int) -> np.ndarray:
+    """Bits that ``n`` n-grams each save against their spelling, if trusted text has them ``seen`` times."""
+    with np.errstate(divide="ignore"):
+        share = np.log2(seen / total)
+    return n * (np.logaddexp2(0, share + cost / STEPS) - 1) / (grams & np.uint64(3)).astype(np.int64) / WORDS
+
+
+#: What a shard's row holds: the keys of some texts, and for each n-gram its hash, text, number and spelling cost.
+PARTS = {"keys": np.int64, "grams": np.uint64, "who": np.uint32, "n": np.uint32, "cost": np.uint32}
+
 
-    @F.arrow_udf("double")
-    def score(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        costs = np.concatenate([np.frombuffer(s.value, np.uint8) for s in sent])
+def _packed(numbers: np.ndarray) -> bytes:
+    """The first bytes of all ``numbers``, then all second bytes and so on, which compress well in a shuffle."""
+    return np.ascontiguousarray(numbers).view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes()
+
+
+def _unpacked(data: bytes, kind: type) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
+
+
+def savings(texts: DataFrame, costs: Callable[[], np.ndarray], total: int) -> DataFrame:
+    """(_key, saved) of ``texts`` (_key, _text, _trusted): steps of 1/FINE bit that the words of each text save.
+
+    ``total`` is the number of trusted words.  Copies with one key give one row.
+    """
+    bits = max(4, (total * WORDS // SHARD_ROWS).bit_length())
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table, kinds = costs(), [pa.int32(), pa.bool_(), *[pa.binary()] * len(PARTS)]
+        for batch in batches:
+            for other in (False, True):
+                part = batch.filter(pc.not_equal(batch.column("_trusted"), other))
+                done = 0
+                for some in text_blocks(part.column("_text")):
+                    keys = part.column("_key").slice(done, len(some)).to_numpy()
+                    done += len(some)
+                    grams, owner, n, cost = word_ngrams(some, table)
+                    at = np.searchsorted(grams >> np.uint64(64 - bits), np.arange((1 << bits) + 1, dtype=np.uint64))
+                    rows = []
+                    for shard in np.flatnonzero(np.diff(at)).tolist():
+                        own = slice(at[shard], at[shard + 1])
+                        there, who = np.unique(owner[own], return_inverse=True)
+                        rows.append((shard, other, *(_packed(x) for x in (
+                            keys[there], grams[own], who.astype(np.uint32), n[own].astype(np.uint32), cost[own].astype(np.uint32)))))
+                    if rows:
+                        yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(zip(*rows), kinds)], ["shard", "other", *PARTS])
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def result(keys, grams, who, n, cost, seen):
+            saved = np.bincount(who, _saved(n, seen, grams, cost, total), len(keys))
+            return pa.RecordBatch.from_arrays([pa.array(keys), pa.array(np.rint(saved * FINE).astype(np.int64))], ["_key", "saved"])
+
+        shard, held, known, counts = -1, [], None, None
+
+        def count():
+            grams = np.concatenate([h[1] for h in held] or [np.zeros(0, np.uint64)])
+            found, where = np.unique(grams, return_inverse=True)
+            n = np.concatenate([h[3] for h in held] or [np.zeros(0, np.uint32)])
+            return found, np.bincount(where, n, len(found)), where
+
+        def finish():
+            nonlocal known, counts, held
+            known, counts, where = count()
+            ends = np.cumsum([len(h[1]) for h in held])
+            for h, end in zip(held, ends):
+                yield result(*h, counts[where[end - len(h[1]):end]] - h[3])
+            held = []
+
+        for batch in batches:
+            for row in batch.to_pylist():
+                if row["shard"] != shard:
+                    if known is None:
+                        yield from finish()
+                    shard, known = row["shard"], None
+                parts = [_unpacked(row[c], kind) for c, kind in PARTS.items()]
+                if not row["other"]:
+                    held.append(parts)
+                    continue
+                if known is None:
+                    yield from finish()
+                at = np.minimum(np.searchsorted(known, parts[1]), max(len(known) - 1, 0))
+                seen = np.where(known[at] == parts[1], counts[at], 0) if len(known) else np.zeros(len(at))
+                yield result(*parts, seen)
+        if known is None:
+            yield from finish()
+
+    schema = "shard int, other boolean, " + ", ".join(f"{c} binary" for c in PARTS)
+    shards = texts.mapInArrow(cut, schema).repartition("shard").sortWithinPartitions("shard", "other")
+    saved = shards.mapInArrow(score, "_key long, saved long").groupBy("_key").agg(F.sum("saved").alias("saved"))
+    copies = texts.groupBy("_key").agg(F.count(F.lit(1)).alias("copies"))
+    return saved.join(copies, "_key").select("_key", (F.col("saved") / F.col("copies")).alias("saved"))
+
+
+def perplexities(docs: DataFrame, ids: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``docs`` with ``_trusted`` (its id is in ``ids``) and ``_p``, the perplexity of the text per byte.
+
+    A null or empty text has none.
+    """
+    spark = docs.sparkSession
+    marked = join_small(for_python(docs).withColumn("_id", F.col(id_col)), ids.withColumn("_trusted", F.lit(True)), ["_id"], "left").drop("_id")
+    marked = marked.withColumn("_trusted", F.coalesce("_trusted", F.lit(False)))
+    marked = marked.withColumn("_key", F.xxhash64(text_col, "_trusted"))
+    trusted = marked.where("_trusted").select(F.col(text_col).alias("_text"))
+    sent = [spark.sparkContext.broadcast(s) for s in learn(trusted)]
+    costs = lambda: np.concatenate([np.frombuffer(s.value, np.uint8) for s in sent])
+
+    @F.arrow_udf("long")
+    def length(texts: pa.Array) -> pa.Array:
+        return pa.array(np.concatenate([np.zeros(0, np.int64)] + [
+            np.bincount(words(some)[3], minlength=len(some)) for some in text_blocks(texts)]))
+
+    @F.arrow_udf("long")
+    def spelling(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        table = costs()
         for texts in columns:
-            parts = [np.zeros(0)]
+            parts = [np.zeros(0, np.int64)]
             for some in text_blocks(texts):
                 codes, offsets = ngrams(some)
-                sums = np.concatenate(([0], np.cumsum(costs[codes], dtype=np.int64)))[offsets]
-                n = np.diff(offsets)
-                parts.append(np.where(n > 0, 2 ** (np.diff(sums) / STEPS / np.maximum(n, 1)), np.nan))
-            yield pc.if_else(pc.is_nan(found := pa.array(np.concatenate(parts))), pa.scalar(None, pa.float64()), found)
+                parts.append(np.diff(np.concatenate(([0], np.cumsum(table[codes] + WITHIN[codes % CLASSES])))[offsets]))
+            yield pa.array(np.concatenate(parts))
 
-    return score(text)
+    total = trusted.agg(F.sum(length("_text"))).first()[0] or 1
+    saved = stored(savings(marked.select("_key", F.col(text_col).alias("_text"), "_trusted"), costs, total))
+    size = F.octet_length(text_col)
+    spelled = marked.withColumn("_steps", spelling(F.col(text_col)))
+    bits = F.col("_steps") / STEPS - F.coalesce("saved", F.lit(0.0)) / FINE
+    return join_small(spelled, saved, ["_key"], "left").withColumn(
+        "_p", F.when(size > 0, F.pow(F.lit(2.0), bits / size))).drop("_key", "_steps", "saved")
 
 
 def score_documents(docs: DataFrame, trusted_ids: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -174,19 +356,16 @@ def score_documents(docs: DataFrame, trusted_ids: DataFrame, id_col: str = "doc_
     Rows without a language, and those of languages with few trusted documents, are held
     against the threshold of all trusted documents together.
     """
-    spark = docs.sparkSession
     ids = stored(trusted_ids.select(F.col(trusted_ids.columns[0]).alias("_id")).dropna().distinct())
-    narrow = for_python(docs).select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text"), F.col(lang_col).alias("_lang"))
-    trusted = join_small(narrow, ids, ["_id"], "left_semi")
-    shards = learn(trusted.select("_text"))
-    usual = stored(trusted.select("_lang", perplexity(F.col("_text"), shards, spark).alias("_p")).where("_p is not null"))
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
+    narrow = docs.select(row.alias("_row"), F.col(id_col).alias("_doc"), F.col(text_col).alias("_text"), F.col(lang_col).alias("_lang"))
+    scored = perplexities(narrow, ids, "_doc", "_text")
+    usual = stored(scored.where("_trusted and _p is not null").select("_lang", "_p"))
     # Rounded logarithms take few distinct values, so the exact quantile needs little memory and never varies.
     level = (F.pow(F.lit(2.0), F.percentile(F.round(F.log2("_p"), 3), ADMITTED)) * MARGIN).alias("_t")
     overall = usual.agg(level).first()["_t"]
     own = stored(usual.where("_lang is not null").groupBy("_lang").agg(level, F.count(F.lit(1)).alias("_n"))
                  .where(F.col("_n") >= LEAST_TRUSTED).select("_lang", "_t"))
-    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
-    scored = docs.select(row.alias("_row"), F.col(lang_col).alias("_lang"), perplexity(F.col(text_col), shards, spark).alias("_p"))
     leeway = F.pow(F.lit(2.0), 2 * SPREAD / F.sqrt(F.greatest(F.octet_length(f"_row.{text_col}"), F.lit(1))))
     threshold = F.coalesce("_t", F.lit(overall).cast("double")) * leeway
     return join_small(scored, own, ["_lang"], "left").select("_row.*", F.struct(

@@ -159,6 +159,27 @@ def test_junk_is_rejected_and_clean_text_stays(spark):
     assert len(ids & set(range(240))) >= 236
 
 
+def test_real_words_in_random_order_are_rejected(spark):
+    # Made-up texts: every word has few followers, also where a word is one Chinese character.
+    draw = random.Random(3)
+    follow = {"aa": [_sentence(draw, "aa", 1) + c for c in "abcdefghijklmnopqrstuvwxyz" * 4], "zh": [chr(0x4E00 + 7 * k) for k in range(300)]}
+
+    def text(lang, mix=False):
+        known, at, out = follow[lang], draw.randrange(100), []
+        for _ in range(400):
+            at = (at * 3 + draw.randrange(3)) % len(known)
+            out.append(known[at])
+        if mix:
+            draw.shuffle(out)
+        return ("" if lang == "zh" else " ").join(out)
+
+    rows = [(i, text(lang), lang) for i, lang in enumerate(["aa", "zh"] * 150)]
+    mixed = [(1000 + i, text(lang, True), lang) for i, lang in enumerate(["aa", "zh"] * 10)]
+    docs = spark.createDataFrame(rows + mixed, "doc_id long, text string, lang string")
+    ids = {r["doc_id"] for r in quality.keep_accepted(docs, docs.select("doc_id").where("doc_id < 240")).collect()}
+    assert not ids & set(range(1000, 1020)) and len(ids & set(range(300))) >= 294
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "text", "en")]])
 def test_everything_is_accepted_without_trusted_text(spark, rows):
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
