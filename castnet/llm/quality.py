@@ -38,8 +38,8 @@ ADMITTED, MARGIN = 0.99, 1.15
 #: Bits by which the cost of a single byte usually varies.  A short text may exceed the threshold by
 #: two standard errors of its mean cost.
 SPREAD = 2.0
-#: Trusted documents that a language needs for a threshold of its own; others use that of all languages.
-LEAST_TRUSTED = 50
+#: How many trusted documents of its own weigh as much in a language's spread of costs as all languages together.
+COMMON_WEIGHT = 100
 
 #: Spelling costs are in steps of 1/12 bit, one byte each.
 STEPS = 12
@@ -353,22 +353,28 @@ def score_documents(docs: DataFrame, trusted_ids: DataFrame, id_col: str = "doc_
 
     ``trusted_ids`` (one column, the ids of trusted documents) picks the text that the model
     learns from.  Texts without a perplexity, and all texts if nothing is trusted, are accepted.
-    Rows without a language, and those of languages with few trusted documents, are held
-    against the threshold of all trusted documents together.
+    A language's threshold is its median cost and a quantile of how far costs lie above the
+    median; the fewer trusted documents it has, the more that quantile is drawn to the one of
+    all languages.  Rows without a language count as one more language, and rows of a language
+    without trusted text have no threshold and are accepted.
     """
     ids = stored(trusted_ids.select(F.col(trusted_ids.columns[0]).alias("_id")).dropna().distinct())
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
     narrow = docs.select(row.alias("_row"), F.col(id_col).alias("_doc"), F.col(text_col).alias("_text"), F.col(lang_col).alias("_lang"))
     scored = perplexities(narrow, ids, "_doc", "_text")
-    usual = stored(scored.where("_trusted and _p is not null").select("_lang", "_p"))
-    # Rounded logarithms take few distinct values, so the exact quantile needs little memory and never varies.
-    level = (F.pow(F.lit(2.0), F.percentile(F.round(F.log2("_p"), 3), ADMITTED)) * MARGIN).alias("_t")
-    overall = usual.agg(level).first()["_t"]
-    own = stored(usual.where("_lang is not null").groupBy("_lang").agg(level, F.count(F.lit(1)).alias("_n"))
-                 .where(F.col("_n") >= LEAST_TRUSTED).select("_lang", "_t"))
+    scored = scored.withColumn("_group", F.coalesce(F.concat(F.lit("="), "_lang"), F.lit("")))
+    # Rounded logarithms take few distinct values, so exact quantiles need little memory and never vary.
+    usual = stored(scored.where("_trusted and _p is not null").select("_group", F.round(F.log2("_p"), 3).alias("_cost")))
+    middle = stored(usual.groupBy("_group").agg(F.percentile("_cost", 0.5).alias("_middle")))
+    above = stored(join_small(usual, middle, ["_group"], "inner").select("_group", "_middle", F.round(F.col("_cost") - F.col("_middle"), 3).alias("_above")))
+    common = above.agg(F.percentile("_above", ADMITTED)).first()[0]
+    own, n = F.percentile("_above", ADMITTED), F.count(F.lit(1))
+    drawn = (own * n + F.lit(common).cast("double") * COMMON_WEIGHT) / (n + COMMON_WEIGHT)
+    levels = stored(above.groupBy("_group", "_middle").agg(drawn.alias("_drawn")).select(
+        "_group", (F.pow(F.lit(2.0), F.col("_middle") + F.col("_drawn")) * MARGIN).alias("_t")))
     leeway = F.pow(F.lit(2.0), 2 * SPREAD / F.sqrt(F.greatest(F.octet_length(f"_row.{text_col}"), F.lit(1))))
-    threshold = F.coalesce("_t", F.lit(overall).cast("double")) * leeway
-    return join_small(scored, own, ["_lang"], "left").select("_row.*", F.struct(
+    threshold = F.col("_t") * leeway
+    return join_small(scored, levels, ["_group"], "left").select("_row.*", F.struct(
         F.col("_p").alias("perplexity"), threshold.alias("threshold"),
         F.coalesce(F.col("_p") <= threshold, F.lit(True)).alias("accepted")).alias("_quality"))
 

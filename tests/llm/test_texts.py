@@ -180,6 +180,18 @@ def test_real_words_in_random_order_are_rejected(spark):
     assert not ids & set(range(1000, 1020)) and len(ids & set(range(300))) >= 294
 
 
+def test_rare_languages_are_held_against_their_own_texts(spark):
+    # Made-up texts; the rare language has many more different words than the common one.
+    draw = random.Random(9)
+    rare = lambda: " ".join("".join(draw.choices("àéîõüçñøßþ", k=6)) for _ in range(40))
+    rows = [(i, _sentence(draw, "aa"), "aa") for i in range(400)] + [(1000 + i, rare(), "rare") for i in range(20)]
+    rows += [(2000, rare(), "new"), (2001, "$$%% XX!! ##&& QQ ZZ^^ " * 10, "rare"), (2002, "$$%% XX!! ##&& QQ ZZ^^ " * 10, "aa")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    trusted = docs.select("doc_id").where("doc_id < 400 or doc_id between 1000 and 1002")
+    ids = {r["doc_id"] for r in quality.keep_accepted(docs, trusted).collect()}
+    assert set(range(1000, 1020)) | {2000} <= ids and not ids & {2001, 2002}
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "text", "en")]])
 def test_everything_is_accepted_without_trusted_text(spark, rows):
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
