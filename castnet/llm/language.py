@@ -3,12 +3,14 @@
 A text becomes a vector of hashed byte trigrams of its lower-case letters, weighted by
 TF-IDF and scaled to length one.  For every language the vectors of a bounded sample are
 clustered into a few centroids, and a text gets the language of the centroid with the
-largest cosine.  A text that is farther from that centroid than nearly all of the
-language's own sample is marked as not accepted.
+largest cosine.  A text that is farther from that centroid than nearly all labelled texts
+of the language is marked as not accepted.  These distances and the document frequencies
+are taken from all labelled texts.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -27,8 +29,10 @@ CENTROIDS = 4
 
 #: Texts per language from which the centroids are learned.
 SAMPLE = 500
-#: Share of a language's sample that may lie beyond the distance at which texts are not accepted.
+#: Share of a language's labelled texts that may lie beyond the distance at which texts are not accepted.
 OUTSIDE = 0.005
+#: Cosines are counted in steps of this size.
+COSINE_STEP = 1e-4
 
 #: Lower-case ASCII letters and all bytes of other letters as they are, everything else a space.
 LETTERS = np.array([b if 97 <= b <= 122 or b >= 128 else 32 for b in range(256)], np.uint8)
@@ -86,7 +90,7 @@ class LanguageModel:
 
 
 def learn(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> LanguageModel | None:
-    """Learns from at most about SAMPLE rows of each language, picked by a hash of their ids.
+    """Learns centroids from at most about SAMPLE rows of each language, picked by a hash of their ids, and the rest from all rows.
 
     Rows without a language, a text or an id are left out; None if nothing is left.
     """
@@ -99,34 +103,49 @@ def learn(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", l
         .where(F.col("_at") <= SAMPLE).select("lang", "text"))
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(DIMENSIONS + 1, np.int64)  # the last place counts the texts
         for batch in batches:
             for texts in text_blocks(batch.column("text")):
-                yield pa.RecordBatch.from_arrays([pa.array((trigram_counts(texts) > 0).sum(0)[None].tolist(), pa.list_(pa.int64())),
-                                                  pa.array([len(texts)])], ["found", "texts"])
-
-    found = sample.select("text").mapInArrow(spread, "found array<long>, texts long")
-    counts = found.select("texts", F.posexplode("found").alias("slot", "n")).groupBy("slot").agg(
-        F.sum("n").alias("n"), F.sum("texts").alias("texts")).toPandas()
-    if counts.empty:
+                total[:-1] += (trigram_counts(texts) > 0).sum(0)
+                total[-1] += len(texts)
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total), dtype=np.int32)), pa.array(total)], ["slot", "n"])
+
+    counts = rows.select("text").mapInArrow(spread, "slot int, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
+    total = np.zeros(DIMENSIONS + 1)
+    total[counts["slot"]] = counts["n"]
+    if not total[-1]:
         return None
-    weights = np.zeros(DIMENSIONS, np.float32)
-    weights[counts["slot"]] = np.log((1 + counts["texts"]) / (1 + counts["n"])) + 0.1
+    weights = (np.log((1 + total[-1]) / (1 + total[:-1])) + 0.1).astype(np.float32)
 
     def centroids(group: pd.DataFrame) -> pd.DataFrame:
         vectors = np.concatenate([_unit(trigram_counts(t) * weights) for t in text_blocks(pa.array(group["text"], pa.string()))])
         vectors = vectors[vectors.any(1)]
         if not len(vectors):
-            return pd.DataFrame({"lang": [], "centroid": [], "least": []})
-        found = cluster(vectors)
-        least = float(np.quantile((vectors @ found.T).max(1), OUTSIDE))
-        return pd.DataFrame({"lang": group["lang"].iloc[0], "centroid": found.tolist(), "least": least})
+            return pd.DataFrame({"lang": [], "centroid": []})
+        return pd.DataFrame({"lang": group["lang"].iloc[0], "centroid": cluster(vectors).tolist()})
 
-    learned = sample.groupBy("lang").applyInPandas(centroids, "lang string, centroid array<float>, least double")
+    learned = sample.groupBy("lang").applyInPandas(centroids, "lang string, centroid array<float>")
     learned = learned.toPandas().sort_values("lang", kind="stable")
     if learned.empty:
         return None
-    return LanguageModel(learned["lang"].tolist(), np.array(learned["centroid"].tolist(), np.float32), weights,
-                         learned["least"].to_numpy())
+    languages, found = learned["lang"].tolist(), np.array(learned["centroid"].tolist(), np.float32)
+    own = {lang: found[[x == lang for x in languages]] for lang in set(languages)}
+
+    def cosines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: Counter[tuple[str, int]] = Counter()
+        for batch in batches:
+            for lang in set(batch.column("lang").to_pylist()) & set(own):
+                for texts in text_blocks(batch.filter(pc.equal(batch.column("lang"), lang)).column("text")):
+                    vectors = _unit(trigram_counts(texts) * weights)
+                    nearest = (vectors[vectors.any(1)] @ own[lang].T).max(1)
+                    seen.update((lang, step) for step in np.floor(nearest / COSINE_STEP).astype(int).tolist())
+        yield pa.RecordBatch.from_arrays([pa.array([k[0] for k in seen], pa.string()), pa.array([k[1] for k in seen], pa.int64()),
+                                          pa.array(list(seen.values()), pa.int64())], ["lang", "step", "n"])
+
+    steps = rows.select("lang", "text").mapInArrow(cosines, "lang string, step long, n long")
+    least = {r["lang"]: r["least"] * COSINE_STEP for r in steps.groupBy("lang").agg(
+        F.percentile("step", OUTSIDE, F.col("n")).alias("least")).collect()}
+    return LanguageModel(languages, found, weights, np.array([least[lang] for lang in languages]))
 
 
 def identify(text: Column, model: LanguageModel | None) -> Column:

@@ -108,6 +108,20 @@ def test_held_out_texts_get_their_language(spark):
     assert not far.select(language.identify(F.col("text"), model).alias("got")).first()["got"]["accepted"]
 
 
+def test_weights_and_distances_come_from_all_labelled_texts(spark, monkeypatch):
+    import numpy as np
+
+    monkeypatch.setattr(language, "SAMPLE", 10)
+    draw = random.Random(5)
+    rows = [(i, _sentence(draw, lang), lang) for i, lang in enumerate(["aa", "bb"] * 150)]
+    model = language.learn(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    texts = pa.array([r[1] for r in rows])
+    found = (language.trigram_counts(texts) > 0).sum(0)
+    assert np.allclose(model.weights, np.log((1 + len(rows)) / (1 + found)) + 0.1, atol=1e-5)
+    langs, _, accepted = model.predict(texts)
+    assert langs == [r[2] for r in rows] and accepted.sum() >= len(rows) - 4
+
+
 def test_without_labels_every_language_is_unknown(spark):
     empty = spark.createDataFrame([], "doc_id long, text string, lang string")
     assert language.learn(empty) is None
