@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from castnet.llm import bpe, exact_duplicates, language, near_duplicates, packing, pseudonyms, quality, warc
+from castnet.llm import bpe, exact_duplicates, language, near_duplicates, packing, pseudonyms, quality, repeats, warc
 from castnet.llm.common import for_python
 from castnet.session import table_path
 
@@ -86,3 +86,18 @@ def document_quality(spark: SparkSession, tables: str) -> DataFrame:
     """Each document's perplexity under a model of trusted text, and whether it is accepted."""
     docs = spark.read.parquet(table_path(tables, "documents")).select("doc_id", "text", "lang")
     return quality.score_documents(docs, trusted_documents(spark, tables)).select("doc_id", "lang", "_quality.*")
+
+
+def repeated_passages(docs: DataFrame) -> DataFrame:
+    """How often each of ``docs`` falls into repetition, its longest run, and digests of all runs and the text without them."""
+    found = for_python(docs).select("doc_id", repeats.repeated_runs(F.col("text")).alias("found"))
+    longest = F.array_min(F.transform("found.runs", lambda r: F.struct(
+        (-r["length"]).alias("shorter"), r["start"].alias("start"), r["period"].alias("period"))))
+    lines = F.transform("found.runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"]))
+    return found.select(
+        "doc_id", F.size("found.runs").cast("long").alias("n_runs"), longest.alias("longest"),
+        F.sha2(F.array_join(F.transform(lines, lambda line: F.concat(line, F.lit("\n"))), ""), 256).alias("runs_sha256"),
+        F.sha2("found.collapsed", 256).alias("collapsed_sha256"),
+    ).select(
+        "doc_id", "n_runs", "longest.start", (-F.col("longest.shorter")).alias("length"), "longest.period",
+        F.expr("-1000 * longest.shorter div longest.period").alias("exponent_milli"), "runs_sha256", "collapsed_sha256")
