@@ -10,8 +10,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from castnet.llm import bpe, exact_duplicates, language, near_duplicates, packing, pseudonyms, quality, repeats, warc
+from castnet.llm import (alignment, bpe, exact_duplicates, language, mixing, near_duplicates, packing, pseudonyms, quality,
+                         repeats, warc)
 from castnet.llm.common import for_python
+from castnet.operators.ordering import dense_positions
 from castnet.session import table_path
 
 #: Session setting that holds the key of the pseudonyms; whoever has it can link them to the values.
@@ -101,3 +103,23 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     ).select(
         "doc_id", "n_runs", "longest.start", (-F.col("longest.shorter")).alias("length"), "longest.period",
         F.expr("-1000 * longest.shorter div longest.period").alias("exponent_milli"), "runs_sha256", "collapsed_sha256")
+
+
+def aligned_tokens(spark: SparkSession, tables: str) -> DataFrame:
+    """How the tokens of two vocabularies lie in every document, and how well the corpus supports each document's links."""
+    docs = for_python(spark.read.parquet(table_path(tables, "documents")))
+    found = alignment.align(F.col("text"), tokenizer_file("byte_bpe_50k.tiktoken"), tokenizer_file("piece_bpe_32k.model"))
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    aligned = docs.select("doc_id", found.alias("found")).select("doc_id", "found.*").withColumn("groups_sha256", digest)
+    return alignment.add_link_support(aligned.drop("groups")).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def mixed_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """How many words of each document a mix takes in which the sources, in order, weigh 1, 2, 3, 1, 2, 3 and so on."""
+    docs = spark.read.parquet(table_path(tables, "documents"))
+    words = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(r"[^\x20\x09-\x0D]+"))
+    sized = docs.select("doc_id", "source", words.cast("long").alias("size"))
+    order = dense_positions(docs.select("source").distinct(), [], [F.col("source").asc_nulls_last()], "place")
+    mixed = mixing.mix_sources(sized, order.select("source", (F.col("place") % 3 + 1).alias("weight")))
+    return mixed.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "source")
