@@ -80,6 +80,45 @@ def label_propagation(edges: DataFrame, rounds: int, group: Sequence[str] = ("ru
     return labels
 
 
+def label_rounds(edges: DataFrame, rounds: int, state_dir: str, group: Sequence[str] = ("run_id",)) -> DataFrame:
+    """How good the communities of each graph are after every round from 0 to ``rounds``.
+
+    ``communities`` counts the labels, ``changed`` the nodes with another label than in the
+    round before.  ``modularity`` is the share of all counts on edges inside communities, less
+    the share that edges drawn at random between the same nodes would have.
+
+    The rounds are those that ``label_propagation`` keeps in ``state_dir``.  A node carries its
+    labels of all rounds as one list, so the edges meet them once instead of in every round.
+    """
+    group = list(group)
+    edges = edges.select(*group, "src", "dst", "cnt").checkpoint(eager=True)
+    label_propagation(edges, rounds, group, state_dir=state_dir)
+    kept = RoundStore(edges.sparkSession, state_dir).kept_rounds("round", range(rounds + 1))
+    listed = F.transform(F.array_sort(F.collect_list(F.struct("round", "label"))), lambda r: r["label"])
+    labels = kept.groupBy(*group, "node").agg(listed.alias("labels")).checkpoint(eager=True)
+
+    ends = edges.join(labels.select(*group, F.col("node").alias("src"), F.col("labels").alias("_from")), [*group, "src"]).join(
+        labels.select(*group, F.col("node").alias("dst"), F.col("labels").alias("_to")), [*group, "dst"])
+    inside = [F.sum(F.when(F.get("_from", F.lit(r)) == F.get("_to", F.lit(r)), F.col("cnt")).otherwise(0)) for r in range(rounds + 1)]
+    ties = ends.groupBy(*group).agg(F.sum("cnt").alias("_all"), F.array(*inside).alias("_inside")).select(
+        *group, "_all", F.posexplode("_inside").alias("round", "_inside"))
+
+    strength = edges.select(*group, F.explode(F.array(
+        F.struct(F.col("src").alias("node"), F.col("cnt").alias("out"), F.lit(0).cast("long").alias("in")),
+        F.struct(F.col("dst").alias("node"), F.lit(0).cast("long").alias("out"), F.col("cnt").alias("in")))).alias("s")).groupBy(
+        *group, F.col("s.node").alias("node")).agg(F.sum("s.out").alias("_out"), F.sum("s.in").alias("_in"))
+    before = F.get("labels", F.col("round") - 1)
+    each = labels.join(strength, [*group, "node"]).select(*group, "_out", "_in", "labels", F.posexplode("labels").alias("round", "label"))
+    communities = each.groupBy(*group, "round", "label").agg(
+        F.sum("_out").cast("double").alias("_out"), F.sum("_in").cast("double").alias("_in"),
+        F.count_if(F.col("label") != before).alias("_changed"))
+    found = communities.groupBy(*group, "round").agg(
+        F.count(F.lit(1)).alias("communities"), F.sum("_changed").alias("changed"), F.sum(F.col("_out") * F.col("_in")).alias("_expected"))
+    return found.join(ties, [*group, "round"]).select(
+        *group, "round", "communities", "changed",
+        (F.col("_inside") / F.col("_all") - F.col("_expected") / F.col("_all") / F.col("_all")).alias("modularity"))
+
+
 def number_communities(labels: DataFrame, group: Sequence[str] = ("run_id",)) -> DataFrame:
     """Numbers each graph's distinct labels 1..K in ascending label order."""
     group = list(group)

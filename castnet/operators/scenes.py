@@ -291,3 +291,23 @@ SCENE_SCHEMA = T.StructType([
     T.StructField("n_names", T.IntegerType()),
     T.StructField("names", T.ArrayType(T.StringType())),
 ])
+
+
+def name_timeline(scenes: DataFrame, block: int = 1 << 16) -> DataFrame:
+    """When each name enters and leaves each book: (book, name, scenes, first_scene, last_scene, longest_absence).
+
+    ``scenes`` hold (book, scene_no, names).  ``longest_absence`` is the largest number of
+    consecutive scenes without the name between two with it.  A name's scenes are compared
+    within blocks of ``block`` scenes and then from block to block, so a name in every scene of
+    a huge book is no task's burden.
+    """
+    seen = scenes.select("book", "scene_no", F.explode(F.array_distinct("names")).alias("name"))
+    within = Window.partitionBy("book", "name", "_block").orderBy("scene_no")
+    gaps = seen.withColumn("_block", F.expr(f"scene_no div {block}")).withColumn(
+        "_gap", F.col("scene_no") - F.lag("scene_no").over(within) - 1)
+    blocks = gaps.groupBy("book", "name", "_block").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("scene_no").alias("_first"), F.max("scene_no").alias("_last"), F.max("_gap").alias("_gap"))
+    across = Window.partitionBy("book", "name").orderBy("_block")
+    return blocks.withColumn("_between", F.col("_first") - F.lag("_last").over(across) - 1).groupBy("book", "name").agg(
+        F.sum("_n").alias("scenes"), F.min("_first").alias("first_scene"), F.max("_last").alias("last_scene"),
+        F.coalesce(F.greatest(F.max("_gap"), F.max("_between")), F.lit(0)).cast("long").alias("longest_absence"))

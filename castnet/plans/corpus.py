@@ -17,8 +17,10 @@ from castnet.operators import graph as G
 from castnet.operators import labels as L
 from castnet.operators import mentions as M
 from castnet.operators import ranking as R
+from castnet.operators.betweenness import betweenness
 from castnet.operators.ordering import DEFAULT_BLOCK, dense_positions
 from castnet.operators.scenes import assign_scenes, scenes_from_assignment, segment_scenes
+from castnet.operators.scenes import name_timeline as scene_timeline
 from castnet.functions.text import WHITESPACE_CLASS, book_of, clean_line
 from castnet.session import checkpoint_dir, new_output_dir, table_path
 from castnet.sources.corpus import assign_book as assign_book_op
@@ -456,3 +458,13 @@ def name_embeddings(spark: SparkSession, tables_dir: str, dim: int = 32) -> Data
     for cosine-similarity search (fast random projection)."""
     from castnet.operators.embeddings import fastrp
     return fastrp(CorpusFlow(spark, tables_dir).pairs, dim=dim)
+
+
+def name_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each name enters and leaves each book, and how long it stays away in between."""
+    return scene_timeline(CorpusFlow(spark, tables_dir).scenes)
+
+
+def bridge_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many shortest paths between other names lead through each name of the corpus."""
+    return betweenness(CorpusFlow(spark, tables_dir).pairs)

@@ -15,17 +15,16 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from castnet.operators.rounds import path_exists
 from castnet.session import checkpoint_dir, new_output_dir, table_path
 from castnet.sources.dictionary import load_dictionary
 from castnet.streaming.books import BookStore
 
 
 def _merged_through(spark: SparkSession, state_dir: str):
-    try:
-        row = spark.read.parquet(f"{state_dir}/merged").agg(F.max("date")).first()
-    except Exception:
+    if not path_exists(spark, f"{state_dir}/merged"):
         return None
-    return None if row is None else row[0]
+    return spark.read.schema("date date").parquet(f"{state_dir}/merged").agg(F.max("date")).first()[0]
 
 
 def merge_daily(spark: SparkSession, novel_lines: DataFrame, dictionary: DataFrame, state_dir: str,
@@ -53,7 +52,7 @@ def merge_daily(spark: SparkSession, novel_lines: DataFrame, dictionary: DataFra
         end = chunk[-1] + timedelta(days=1)
         store.merge(novel_lines.where((arrived >= F.lit(str(chunk[0])).cast("timestamp_ntz"))
                                       & (arrived < F.lit(str(end)).cast("timestamp_ntz"))))
-        spark.createDataFrame([(chunk[-1],)], "date date").write.mode("overwrite").parquet(f"{state_dir}/merged")
+        spark.createDataFrame([(chunk[-1],)], "date date").write.mode("append").parquet(f"{state_dir}/merged")
     return store
 
 

@@ -20,6 +20,8 @@ from castnet.sources import formats as FM
 RUN = ["run_id"]
 # Label rounds of the per-run community queries.
 RUN_LABEL_ROUNDS = 5
+# Voting rounds that the report on label rounds covers.
+REPORTED_LABEL_ROUNDS = 23
 # Rounds of the fixed-round ranking query.
 FIXED_RANK_ROUNDS = 10
 
@@ -225,3 +227,8 @@ def hop_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
     sources = strength.groupBy("run_id").agg(
         F.min(F.struct(F.negative("strength"), F.col("node")))["node"].alias("source"))
     return S.hop_distance(edges, sources, RUN)
+
+
+def label_rounds_report(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """How the communities of each stored pair graph change with every voting round."""
+    return L.label_rounds(pair_edges(spark, tables_dir), REPORTED_LABEL_ROUNDS, state_dir or new_output_dir(spark, "label-rounds"), RUN)

@@ -3,7 +3,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from castnet.operators.scenes import assign_scenes, segment_scenes
+from castnet.operators.scenes import assign_scenes, name_timeline, segment_scenes
 from tests.models import scenes_model
 
 # Small cases: each string is one line, each letter a name, '-' a line without names.
@@ -77,3 +77,17 @@ def test_scene_numbers_and_tail(spark):
     assigned = assign_scenes(_frame(spark, books), block=2)
     tail = assigned.where(F.col("scene_end").isNull()).count()
     assert tail == 3
+
+
+@pytest.mark.parametrize("block", [1 << 16, 3])
+def test_timelines_equal_a_walk_through_the_scenes(spark, block):
+    draw = random.Random(block)
+    books = {"a": 40, "b": 1, "c": 12}
+    scenes = [(book, k, ["Z"] + [n for n in "ABCD" if draw.random() < 0.2]) for book, n in books.items() for k in range(n)]
+    df = spark.createDataFrame(scenes, "book string, scene_no long, names array<string>")
+    seen = {}
+    for book, k, names in scenes:
+        for name in names:
+            seen.setdefault((book, name), []).append(k)
+    want = {(book, name, len(at), at[0], at[-1], max([b - a - 1 for a, b in zip(at, at[1:])], default=0)) for (book, name), at in seen.items()}
+    assert {tuple(r) for r in name_timeline(df, block).collect()} == want
