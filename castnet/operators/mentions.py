@@ -11,6 +11,7 @@ unspaced ones.  Every task matches locally with no shuffle, in time linear in th
 
 from __future__ import annotations
 
+import os
 import re
 
 from pyspark.sql import DataFrame
@@ -28,20 +29,22 @@ def _sql_in_list(names: list[str]) -> str:
 
 def name_pattern(names: list[str]) -> str:
     """A pattern that matches the longest of ``names`` at a position, as a tree of their common beginnings."""
-    tree: dict = {}
-    for name in names:
-        node = tree
-        for letter in name:
-            node = node.setdefault(letter, {})
-        node[""] = {}
-
-    def written(node: dict) -> str:
-        longer = [re.escape(letter) + written(rest) for letter, rest in sorted(node.items()) if letter]
-        if not longer:
-            return ""
-        return f"(?:{'|'.join(longer)})" + ("?" if "" in node else "")
-
-    return written(tree)
+    names = sorted(set(names))
+
+    def written(first: int, end: int, at: int) -> str:
+        """The names from ``first`` to before ``end``, which agree in their first ``at`` letters."""
+        shared = len(os.path.commonprefix([names[first], names[end - 1]]))
+        beginning = re.escape(names[first][at:shared])
+        complete = len(names[first]) == shared
+        longer, k = [], first + complete
+        while k < end:
+            letter, start = names[k][shared], k
+            while k < end and names[k][shared] == letter:
+                k += 1
+            longer.append(written(start, k, shared))
+        return beginning + (f"(?:{'|'.join(longer)})" + "?" * complete if longer else "")
+
+    return written(0, len(names), 0)
 
 
 def match_names(lines: DataFrame, dictionary: DataFrame, text_col: str = "line",

@@ -32,6 +32,8 @@ from castnet.operators.ordering import dense_positions
 from castnet.operators.rounds import RoundStore
 
 RANK_TYPE = "decimal(20,6)"
+#: What flows into a node in one round counts as this at most, so that no graph of growing ranks stops the others.
+LARGEST_INFLOW = 10**12
 
 
 #: Edge weights of stored graphs.
@@ -50,7 +52,7 @@ DIVISION_GUARD = "0.0000000001"
 
 
 def _edge_terms(edges: DataFrame, rank_u: Column) -> Column:
-    """Each edge's contribution weight * rank in micro units.
+    """Each edge's contribution weight * rank in micro units, null beyond ``LARGEST_INFLOW``.
 
     Edges given as (cnt, strength) use cnt * rank / strength, one division per edge and
     round.  Otherwise ``weight`` is a decimal with 18 places, and its whole and fractional
@@ -60,7 +62,15 @@ def _edge_terms(edges: DataFrame, rank_u: Column) -> Column:
         return numerator / F.col("strength").cast("decimal(16,0)")
     whole = F.floor("weight").cast("decimal(18,0)")
     part = (F.col("weight") - whole).cast("decimal(18,18)")
-    return (part * rank_u.cast("decimal(19,0)")).cast("decimal(38,18)") + (whole * rank_u.cast("decimal(19,0)")).cast("decimal(38,18)")
+    term = (part * rank_u.cast("decimal(19,0)")).cast("decimal(38,18)") + (whole * rank_u.cast("decimal(19,0)")).try_cast("decimal(38,18)")
+    return F.when(F.col("weight").cast("double") * rank_u.cast("double") < float(LARGEST_INFLOW * MICRO), term)
+
+
+def _inflow(term: Column) -> Column:
+    """The sum of an edge column's terms; one that is missing or a sum too large counts as the largest inflow."""
+    most = F.lit(str(LARGEST_INFLOW * MICRO)).cast("decimal(38,18)")
+    total = F.coalesce(F.try_sum(term).cast("decimal(38,18)"), most)
+    return F.when(F.bool_or(term.isNull()), most).otherwise(F.least(total, most))
 
 
 def _micro_rank(inflow: Column, teleport: Column, damping: float) -> tuple[Column, Column]:
@@ -89,7 +99,7 @@ def rank_round(edges: DataFrame, state: DataFrame, group: Sequence[str],
         edges.join(state.select(*group, F.col("node").alias("src"), F.col("rank").alias("_r")),
                    [*group, "src"])
         .groupBy(*group, "dst")
-        .agg(F.sum(_edge_terms(edges, rank_u)).cast("decimal(38,18)").alias("_in"))
+        .agg(_inflow(_edge_terms(edges, rank_u)).alias("_in"))
         .withColumnRenamed("dst", "node")
     )
     guard = F.lit(DIVISION_GUARD if "strength" in edges.columns else "0").cast("decimal(10,10)")

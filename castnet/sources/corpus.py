@@ -14,13 +14,15 @@ def read_text_files(spark: SparkSession, path: str) -> DataFrame:
 
     Line numbers follow each file's byte order: rows are ordered by the split
     offset and by their order inside the split, then numbered per file with the
-    distributed numbering, so one huge file is not read by a single task.
+    distributed numbering, so one huge file is not read by a single task.  Spark's
+    reader drops a byte-order mark; where a file is longer than its lines, it is put back.
     """
     raw = (
         spark.read.option("lineSep", "\n").text(path)
         .select(
             F.col("_metadata.file_path").alias("_path"),
             F.col("_metadata.file_block_start").alias("_block"),
+            F.col("_metadata.file_size").alias("_size"),
             F.monotonically_increasing_id().alias("_seq"),
             F.col("value").alias("line"),
         )
@@ -28,7 +30,10 @@ def read_text_files(spark: SparkSession, path: str) -> DataFrame:
     # Spark percent-encodes file names in metadata; '+' must survive decoding.
     name = F.url_decode(F.regexp_replace(F.element_at(F.split("_path", "/"), -1), "\\+", "%2B"))
     numbered = dense_positions(raw, ["_path"], [F.col("_block"), F.col("_seq")], "line_no")
-    return numbered.select(name.alias("file_name"), "line_no", "line")
+    # Every line ends with one byte, which may be missing after the last.
+    marked = numbered.groupBy("_path").agg((F.max("_size") - F.sum(F.octet_length("line") + 1) >= 2).alias("_marked"))
+    line = F.when(F.col("_marked") & (F.col("line_no") == 0), F.concat(F.lit("\ufeff"), "line")).otherwise(F.col("line"))
+    return numbered.join(marked, "_path").select(name.alias("file_name"), "line_no", line.alias("line"))
 
 
 def corpus_lines(novel_lines: DataFrame) -> DataFrame:

@@ -6,20 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from castnet.functions.text import split_words
+from castnet.sources.corpus import read_text_files
 
 
 def read_name_files(spark: SparkSession, path: str) -> DataFrame:
     """Scan name list files into (list_name, line_no, line), line_no counting from 0 in each file.
 
-    The lists are small, hand-kept files, so each is read whole.  A line feed at the end of
-    a file ends its last line and does not begin another.
+    A line ends with a line feed, or a carriage return and a line feed.  Everything else
+    stays, a byte-order mark included.
     """
-    name = F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1)
-    files = spark.read.text(path, wholetext=True).select(
-        F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))).alias("list_name"),
-        F.regexp_replace("value", "\n\\z", "").alias("text"), F.length("value").alias("size"))
-    return files.where("size > 0").select("list_name", F.posexplode(F.split("text", "\n")).alias("line_no", "line")).select(
-        "list_name", F.col("line_no").cast("long").alias("line_no"), "line")
+    return read_text_files(spark, path).select(
+        F.col("file_name").alias("list_name"), "line_no", F.regexp_replace("line", "\r\\z", "").alias("line"))
 
 
 def name_pieces(name_lists: DataFrame) -> DataFrame:

@@ -22,8 +22,9 @@ from castnet.functions.text import (WHITESPACE_CLASS, WHITESPACE_RUN, double_tex
                                     has_delimiter, six_decimals, split_words)
 from castnet.operators.rounds import output_folder
 
-#: Wide enough for any number that the files hold; text that is a number is never refused for its size.
-RANK_TYPE = WEIGHT_TYPE = "decimal(38,18)"
+#: Numbers for exact rank arithmetic.  Larger ones than ``LARGEST`` count as that there.
+EXACT_TYPE = "decimal(38,18)"
+LARGEST = 10**12
 
 _NAME = "[^,\\t" + WHITESPACE_CLASS[1:-1] + "]+"
 _PAIR_LINE = f"^({_NAME}),({_NAME})\\t([0-9]+)\\z"
@@ -101,12 +102,18 @@ def pair_text(src: Column, dst: Column, cnt: Column) -> Column:
 
 # ---------------------------------------------------------------- adjacency
 
+def _exact_number(text: Column) -> Column:
+    return F.least(F.coalesce(text.try_cast(EXACT_TYPE), F.lit(LARGEST).cast(EXACT_TYPE)), F.lit(LARGEST).cast(EXACT_TYPE))
+
+
 def parse_adjacency_lines(df: DataFrame, group: Sequence[str] = ("run_id",)) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Adjacency text to (nodes, edges, quarantine).
 
     nodes: (group, node, rank) with the largest rank over a node's distinct
     valid lines; edges: (group, src, dst, weight) with the weights of a
-    repeated neighbour added.  Ranks and weights are exact decimals.
+    repeated neighbour added.  Ranks and weights are exact decimals for rank arithmetic, with
+    18 places and at most ``LARGEST``; ``rank_read`` and ``weight_read`` are the numbers of any
+    size as the text has them.
     """
     group = list(group)
     lines = df.select(*group, "line").distinct()
@@ -140,10 +147,14 @@ def parse_adjacency_lines(df: DataFrame, group: Sequence[str] = ("run_id",)) ->
     parsed = parsed.withColumn("_reason", reason)
     valid = parsed.where(F.col("_reason").isNull())
     nodes = valid.groupBy(*group, "node").agg(
-        F.max(F.col("rank_txt").cast(RANK_TYPE)).alias("rank"))
+        F.max(_exact_number(F.col("rank_txt"))).alias("rank"), F.max(F.col("rank_txt").cast("double")).alias("rank_read"))
     edges = valid.select(*group, F.col("node").alias("src"), F.explode("pairs").alias("p")).select(
-        *group, "src", F.col("p.dst").alias("dst"), F.col("p.w").cast(WEIGHT_TYPE).alias("weight")
-    ).groupBy(*group, "src", "dst").agg(F.sum("weight").cast(WEIGHT_TYPE).alias("weight"))
+        *group, "src", F.col("p.dst").alias("dst"), _exact_number(F.col("p.w")).alias("weight"), F.col("p.w").cast("double").alias("_read")
+    ).groupBy(*group, "src", "dst").agg(
+        F.sum("weight").cast(EXACT_TYPE).alias("weight"),
+        # Exact sums do not depend on the order of the lines; only numbers that need it are added as doubles.
+        F.when(F.bool_and(F.col("weight").cast("double") == F.col("_read")), F.sum("weight").cast("double"))
+        .otherwise(F.sum("_read")).alias("weight_read"))
     quarantine = parsed.where(F.col("_reason").isNotNull()).select(
         *group, "line", F.col("_reason").alias("reason"))
     return nodes, edges, quarantine
@@ -153,9 +164,9 @@ def adjacency_rows(nodes: DataFrame, edges: DataFrame, group: Sequence[str] = ("
     """One row per listed node: rank (double) and neighbours sorted by dst."""
     group = list(group)
     lists = edges.groupBy(*group, "src").agg(F.array_sort(F.collect_list(
-        F.struct(F.col("dst"), F.col("weight").cast("double").alias("weight")))).alias("neighbors"))
+        F.struct(F.col("dst"), F.col("weight_read").alias("weight")))).alias("neighbors"))
     return nodes.join(lists.withColumnRenamed("src", "node"), [*group, "node"], "left").select(
-        *group, "node", F.col("rank").cast("double").alias("rank"),
+        *group, "node", F.col("rank_read").alias("rank"),
         F.coalesce("neighbors", F.array().cast("array<struct<dst:string,weight:double>>")).alias("neighbors"))
 
 
@@ -188,7 +199,7 @@ def sorted_adjacency_text(node: Column, rank: Column, neighbors: Column) -> Colu
 
 # ---------------------------------------------------------------- communities
 
-_COMMUNITY = "^([^\\t]*)\\t([0-9]+) (.*)\\z"
+_COMMUNITY = "(?s)^([^\\t]*)\\t([0-9]+) (.*)\\z"
 
 
 def parse_community_lines(df: DataFrame, group: Sequence[str] = ("run_id",)) -> tuple[DataFrame, DataFrame]:

@@ -68,3 +68,11 @@ def test_a_line_delivered_twice_has_its_mentions_once_per_copy(spark, by_join):
     dictionary = spark.createDataFrame([("X",), ("Y",), ("X大师",), ("X大",), ("(a.b)*",)], "name string")
     got = sorted((r["file_name"], r["line_no"], r["matches"]) for r in match_names(lines, dictionary, by_join=by_join).collect())
     assert got == [("a.txt.segmented", 0, ["X", "Y"])] * 2 + [("b.txt", 0, ["X", "Y", "X大师"]), ("b.txt", 1, [])]
+
+
+def test_very_long_names_are_found(spark):
+    long = "长" * 3000 + "名" * 2000
+    names = ["长", long, "名长", "A|B", "A", "(x"]
+    lines = spark.createDataFrame([("a.txt", "." + long + "长名长A|BA|(x")], "file_name string, line string")
+    found = match_names(lines, spark.createDataFrame([(n,) for n in names], "name string")).first()["matches"]
+    assert found == [long, "长", "名长", "A|B", "A", "(x"]
