@@ -4,20 +4,31 @@ Spaced files (segmenter output) are split on white space and every piece
 that equals a name is a mention.  Unspaced files are scanned left to right
 taking, at each position, the longest name that starts there.
 
-The dictionary is a hand-kept list, so it goes into the plan: as a hash set for
-spaced files (an ``IN`` list that Catalyst turns into ``InSet``) and as one pattern for
-unspaced ones.  Every task matches locally with no shuffle, in time linear in the text.
+A hand-kept dictionary goes into the plan: as a hash set for spaced files (an ``IN`` list that
+Catalyst turns into ``InSet``) and as one pattern for unspaced ones.  Every task then matches
+locally with no shuffle, in time linear in the text.  A very large one stays a table.  A small
+filter of the names' first letters picks the places where one may begin, and only these are
+joined with the names.
 """
 
 from __future__ import annotations
 
 import os
 import re
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from castnet.functions.text import WHITESPACE_RUN, is_spaced, split_words
+from castnet.functions.text import NON_WHITESPACE_RUN, WHITESPACE_CLASS, WHITESPACE_RUN, is_spaced, split_words
+
+#: Most names that go into the plan.
+NAMES_IN_PLAN = 100_000
+#: Size of the filter of name beginnings, 2 MB, and of the parts in which it is built.
+FILTER_BITS, PART_BITS = 1 << 24, 1 << 15
+
 
 def _sql_in_list(names: list[str]) -> str:
     """Names as a SQL literal list, so that a large set is parsed once on the JVM
@@ -48,18 +59,19 @@ def name_pattern(names: list[str]) -> str:
 
 
 def match_names(lines: DataFrame, dictionary: DataFrame, text_col: str = "line",
-                file_col: str = "file_name", by_join: bool = False) -> DataFrame:
+                file_col: str = "file_name", most_in_plan: int = NAMES_IN_PLAN) -> DataFrame:
     """Adds ``matches``: the names found in each line, in reading order.
 
-    ``by_join`` matches through shuffles instead of a pattern in the plan, for a
-    dictionary too large for every task's memory.  It needs lines at rest, not a stream.
+    Up to ``most_in_plan`` names go into the plan.  More are joined with the places where a name
+    may begin, which needs lines at rest; a stream always takes the first way.
     """
-    text = F.col(text_col)
-    if by_join:
-        return _match_by_join(lines, dictionary, text_col, file_col)
-    names = [r["name"] for r in dictionary.select("name").distinct().collect()]
+    distinct = dictionary.select("name").where("name != ''").distinct()
+    names = [r["name"] for r in (distinct if lines.isStreaming else distinct.limit(most_in_plan + 1)).collect()]
     if not names:
         return lines.withColumn("matches", F.array().cast("array<string>"))
+    if len(names) > most_in_plan and not lines.isStreaming:
+        return _match_by_join(lines, distinct.checkpoint(eager=True), text_col, file_col)
+    text = F.col(text_col)
     words = lines.withColumn("_words", split_words(text))
     spaced = F.expr(f"filter(_words, w -> w IN ({_sql_in_list(names)}))")
     unspaced = F.coalesce(F.regexp_extract_all(text, F.lit(name_pattern(names)), F.lit(0)),
@@ -67,47 +79,70 @@ def match_names(lines: DataFrame, dictionary: DataFrame, text_col: str = "line",
     return words.withColumn("matches", F.when(is_spaced(F.col(file_col)), spaced).otherwise(unspaced)).drop("_words")
 
 
-def _match_by_join(all_lines: DataFrame, dictionary: DataFrame, text_col: str, file_col: str) -> DataFrame:
-    """Joins tokens and substrings of every distinct text with the dictionary, so that copies of a line match alike."""
-    names = dictionary.select("name").distinct()
+def _beginning_bits(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """Bits of the filter for names that begin with two letters, given as numbers; 0 as the second for a name of one."""
+    mixed = first.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) ^ second.astype(np.uint64) * np.uint64(0xC2B2AE3D27D4EB4F)
+    return (mixed * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(20)).astype(np.int64) % FILTER_BITS
+
+
+def _letters(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), "<u4")
+
+
+def _possible_places(names: DataFrame) -> Callable[[Column], Column]:
+    """A function that lists the places of a text where one of ``names`` may begin, from a Bloom filter of their beginnings."""
+
+    @F.arrow_udf("bigint")
+    def bit(column: pa.Array) -> pa.Array:
+        start = np.array([[*_letters(name[:2]), 0][:2] for name in column.to_pylist()], np.uint32).reshape(-1, 2)
+        return pa.array(_beginning_bits(start[:, 0], start[:, 1]))
+
+    parts = names.select(bit("name").alias("bit")).groupBy(F.expr(f"bit div {PART_BITS}").alias("part")).agg(
+        F.bitmap_construct_agg(F.col("bit") % PART_BITS).alias("bits")).collect()  # at most 512 parts of 4 KB
+    packed = np.zeros((FILTER_BITS // PART_BITS, PART_BITS // 8), np.uint8)
+    for row in parts:
+        packed[row["part"]] = np.frombuffer(row["bits"], np.uint8)
+    packed = packed.ravel()
+
+    @F.arrow_udf("array<int>")
+    def places(column: pa.Array) -> pa.Array:
+        found = []
+        for text in column.to_pylist():
+            letters = _letters(text or "")
+            one = _beginning_bits(letters, np.zeros(len(letters), np.uint32))
+            two = _beginning_bits(letters, np.append(letters[1:], 0)) if len(letters) else one
+            found.append(np.flatnonzero((packed[one >> 3] >> (one & 7) | packed[two >> 3] >> (two & 7)) & 1).astype(np.int32))
+        return pa.array(found, pa.list_(pa.int32()))
+
+    return places
+
+
+def _match_by_join(all_lines: DataFrame, names: DataFrame, text_col: str, file_col: str) -> DataFrame:
+    """Joins the pieces of text at possible places with the names.
+
+    Lines are known by a digest of their text, so shuffles carry digests and pieces of the
+    length of a name, and copies of a line match alike.
+    """
     lengths = [r["n"] for r in names.select(F.length("name").alias("n")).distinct().collect()]
-    keys, text = ["_text", "_spaced"], F.col("_text")
-    all_lines = all_lines.withColumn("_text", F.col(text_col)).withColumn("_spaced", is_spaced(F.col(file_col)))
-    if not lengths:
-        return all_lines.drop(*keys).withColumn("matches", F.array().cast("array<string>"))
-    lines = all_lines.select(*keys).distinct()
-    spaced_lines = lines.where("_spaced")
-    tokens = spaced_lines.select(*keys, F.posexplode(split_words(text)).alias("i", "name"))
-    spaced_hits = (
-        tokens.join(names, "name", "left_semi")
-        .groupBy(*keys)
-        .agg(F.sort_array(F.collect_list(F.struct("i", "name"))).alias("h"))
-        .select(*keys, F.transform("h", lambda x: x["name"]).alias("_m"))
-    )
-    unspaced_lines = lines.where("not _spaced")
-    cands = unspaced_lines.select(
-        *keys, text.alias("_t"),
-        F.posexplode(F.sequence(F.lit(0), F.greatest(F.length(text) - 1, F.lit(0)))).alias("_k", "p"),
-    ).select(*keys, "p", F.explode(F.array(*[F.lit(n) for n in lengths])).alias("len"),
-             "_t").select(*keys, "p", "len", F.substr("_t", F.col("p") + 1, F.col("len")).alias("name"))
-    cands = cands.where(F.length("name") == F.col("len")).join(names, "name", "left_semi")
-    longest = cands.groupBy(*keys, "p").agg(F.max("len").alias("len"))
-    per_line = longest.groupBy(*keys).agg(
-        F.sort_array(F.collect_list(F.struct("p", "len"))).alias("c"))
-    init = F.struct(F.lit(0).alias("next"), F.array().cast("array<struct<p:int,len:int>>").alias("out"))
-    picked = per_line.select(*keys, F.aggregate(
-        "c", init,
-        lambda acc, x: F.when(x["p"] >= acc["next"], F.struct(
-            (x["p"] + x["len"]).alias("next"),
-            F.array_append(acc["out"], F.struct(x["p"].cast("int").alias("p"),
-                                                x["len"].cast("int").alias("len"))).alias("out"),
-        )).otherwise(acc),
-        lambda acc: acc["out"]).alias("_sel"))
-    unspaced_hits = picked.join(unspaced_lines.select(*keys, text.alias("_t")), keys).select(
-        *keys, F.transform("_sel", lambda x: F.substr(F.col("_t"), x["p"] + 1, x["len"])).alias("_m"))
-    hits = spaced_hits.unionByName(unspaced_hits)
-    return all_lines.join(hits, keys, "left").withColumn(
-        "matches", F.coalesce("_m", F.array().cast("array<string>"))).drop("_m", *keys)
+    text, keys = F.coalesce(F.col(text_col), F.lit("")), ["_digest", "_spaced"]
+    all_lines = all_lines.withColumn("_digest", F.unhex(F.md5(text))).withColumn("_spaced", is_spaced(F.col(file_col)))
+
+    starts = all_lines.select(*keys, text.alias("_text"), _possible_places(names)(text).alias("_places")).select(
+        *keys, "_text", F.explode("_places").alias("at"))
+    word = F.regexp_extract(F.substr("_text", F.col("at") + 1), "^" + NON_WHITESPACE_RUN, 0)
+    begins = (F.col("at") == 0) | F.substr("_text", F.col("at"), F.lit(1)).rlike(WHITESPACE_CLASS)
+    pieces = F.when(~F.col("_spaced"), F.transform(
+        F.array(*[F.lit(n) for n in lengths]), lambda n: F.substr("_text", F.col("at") + 1, n))).when(begins, F.array(word))
+    found = starts.select(*keys, "at", F.explode(F.array_distinct(pieces)).alias("name")).join(names, "name", "left_semi")
+
+    longest = found.groupBy(*keys, "at").agg(F.max_by("name", F.length("name")).alias("name"))
+    listed = longest.groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct("at", "name"))).alias("found"))
+    start = F.struct(F.lit(0).alias("next"), F.array().cast("array<string>").alias("names"))
+    taken = F.aggregate("found", start, lambda done, x: F.when(x["at"] >= done["next"], F.struct(
+        (x["at"] + F.length(x["name"])).alias("next"), F.array_append(done["names"], x["name"]).alias("names"))).otherwise(done),
+        lambda done: done["names"])
+    return all_lines.join(listed.select(*keys, taken.alias("matches")), keys, "left").withColumn(
+        "matches", F.coalesce("matches", F.array().cast("array<string>"))).drop(*keys)
 
 
 def extract_mentions(lines: DataFrame, dictionary: DataFrame, **kw) -> DataFrame:

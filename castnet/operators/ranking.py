@@ -23,13 +23,16 @@ by a Parquet table that lets a stopped job resume from its last round.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import nullcontext
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from castnet.operators.ordering import dense_positions
+from castnet.operators.placed import PlacedEdges, placed_by_source
 from castnet.operators.rounds import RoundStore
+from castnet.session import new_output_dir
 
 RANK_TYPE = "decimal(20,6)"
 #: What flows into a node in one round counts as this at most, so that no graph of growing ranks stops the others.
@@ -44,6 +47,9 @@ def _lit_dec(x: float | Decimal, typ: str = "decimal(12,9)") -> Column:
     return F.lit(str(Decimal(str(x)))).cast(typ)
 
 
+#: Nodes up to which a round's ranks, of some 50 bytes each, may be sent to every task.
+BROADCAST_NODES = 200_000
+
 # Ranks are computed in millionths ("micro" units), where the stored rank is an integer.
 MICRO = 1_000_000
 #: Added to sums of quotients cnt / strength, whose terms are cut off after at least 16 places: more
@@ -83,22 +89,26 @@ def _micro_rank(inflow: Column, teleport: Column, damping: float) -> tuple[Colum
     return (F.floor(raw) + carried).cast("decimal(20,0)"), (rest - carried).cast("decimal(27,27)")
 
 
-def rank_round(edges: DataFrame, state: DataFrame, group: Sequence[str],
+def rank_round(edges: DataFrame | PlacedEdges, state: DataFrame, group: Sequence[str],
                damping: float = 0.8, base: float = 1.0, tol: float = 1e-6,
-               carry: Sequence[str] = ()) -> DataFrame:
+               carry: Sequence[str] = (), few_nodes: bool = False) -> DataFrame:
     """One round.  ``state`` holds (group, node, rank) for every node (rank may be
     null for a node not yet ranked); returns (group, node, old, rank, moved)
     plus the ``carry`` columns of the state.  ``edges`` hold (group, src, dst)
-    and either ``weight`` or ``cnt`` and ``strength`` (weight = cnt / strength).
+    and either ``weight`` or ``cnt`` and ``strength`` (weight = cnt / strength).  Edges that are
+    placed by source stay where they are; ``few_nodes`` sends all ranks to every task instead.
 
     The new rank is rounded half up to whole millionths, and a node has moved if its rank
     before rounding differs by more than ``tol``; both are decided on exact decimals."""
     group = list(group)
     rank_u = (F.col("_r") * F.lit(MICRO)).cast("decimal(20,0)")
+    ranks = state.select(*group, F.col("node").alias("src"), F.col("rank").alias("_r"))
+    if isinstance(edges, PlacedEdges):
+        sent, edges = edges.join(ranks), edges.edges
+    else:
+        sent = edges.join(F.broadcast(ranks) if few_nodes else ranks, [*group, "src"])
     inflow = (
-        edges.join(state.select(*group, F.col("node").alias("src"), F.col("rank").alias("_r")),
-                   [*group, "src"])
-        .groupBy(*group, "dst")
+        sent.groupBy(*group, "dst")
         .agg(_inflow(_edge_terms(edges, rank_u)).alias("_in"))
         .withColumnRenamed("dst", "node")
     )
@@ -162,7 +172,8 @@ def _stop_flags(stepped: DataFrame, group: list[str], rnd: int, max_iter: int,
 
 def pagerank(edges: DataFrame, group: Sequence[str] = ("run_id",), initial: DataFrame | None = None,
              damping: float = 0.8, base: float = 1.0, tol: float | None = 1e-6,
-             max_iter: int = 1000, state_dir: str | None = None, check_every: int = 4) -> DataFrame:
+             max_iter: int = 1000, state_dir: str | None = None, check_every: int = 4,
+             buckets: int | None = None) -> DataFrame:
     """Iterate ranks per graph; returns (group, node, rank, rounds, converged).
 
     ``tol=None`` runs exactly ``max_iter`` rounds with no stop test.
@@ -176,11 +187,15 @@ def pagerank(edges: DataFrame, group: Sequence[str] = ("run_id",), initial: Data
     that stopped at an earlier round of the batch is answered from that
     round's stored state, so the result equals a test after every round.
     Graphs that stop leave the working set.
+
+    No round shuffles the edges: ranks of up to ``BROADCAST_NODES`` nodes are sent to all tasks,
+    and for more nodes, or where ``buckets`` is given, the edges are first placed by source.
     """
     group = list(group)
     spark = edges.sparkSession
     store = RoundStore(spark, state_dir)
     check_every = max(1, int(check_every))
+    result_types = {g: edges.schema[g].dataType.simpleString() for g in group}
     if "strength" in edges.columns:
         edges = edges.select(*group, "src", "dst", F.col("cnt").cast("long"), F.col("strength").cast("long"))
     else:
@@ -202,12 +217,32 @@ def pagerank(edges: DataFrame, group: Sequence[str] = ("run_id",), initial: Data
             state = state.join(stopped.select(*group).distinct(), group, "left_anti")
         state = state.select(*group, "node", "rank", "prev")
         start = done_at + 1
+    few_nodes = state.limit(BROADCAST_NODES + 1).count() <= BROADCAST_NODES
+    if buckets is None and not few_nodes:
+        buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    placement = nullcontext(edges) if buckets is None else placed_by_source(
+        edges, group, state_dir or new_output_dir(spark, "ranking"), buckets)
+    with placement as edges:
+        finished += _rank_rounds(edges, state, group, store, start, damping, base, tol, max_iter, check_every, few_nodes)
+    schema = f"{', '.join(f'`{g}` {result_types[g]}' for g in group)}, " \
+             f"node string, rank {RANK_TYPE}, rounds int, converged boolean"
+    result = finished[0] if finished else spark.createDataFrame([], schema)
+    for p in finished[1:]:
+        result = result.unionByName(p)
+    return result.select(*group, "node", F.col("rank").cast("double").alias("rank"),
+                         F.col("rounds").cast("int").alias("rounds"), "converged")
+
+
+def _rank_rounds(edges: DataFrame | PlacedEdges, state: DataFrame, group: list[str], store: RoundStore, start: int,
+                 damping: float, base: float, tol: float | None, max_iter: int, check_every: int, few_nodes: bool) -> list[DataFrame]:
+    """Rounds from ``start`` on until every graph has stopped; the finished graphs of each stop round."""
+    finished: list[DataFrame] = []
     rnd = start
     active = state.limit(1).count() if start <= max_iter else 0
     pending: list[tuple[int, DataFrame]] = []
     while active > 0 and rnd <= max_iter:
         stepped = rank_round(edges, state, group, damping, base, tol if tol is not None else 0.0,
-                             carry=["prev"])
+                             carry=["prev"], few_nodes=few_nodes)
         stepped = stepped.select(*group, "node", "rank", F.col("old").alias("prev"),
                                  F.col("prev").alias("prev2"), "moved")
         stepped = store.keep(stepped, f"round-{rnd:05d}")
@@ -245,13 +280,7 @@ def pagerank(edges: DataFrame, group: Sequence[str] = ("run_id",), initial: Data
         store.mark(rnd, sorted(tally))
         pending = []
         rnd += 1
-    schema = f"{', '.join(f'`{g}` {edges.schema[g].dataType.simpleString()}' for g in group)}, " \
-             f"node string, rank {RANK_TYPE}, rounds int, converged boolean"
-    result = finished[0] if finished else spark.createDataFrame([], schema)
-    for p in finished[1:]:
-        result = result.unionByName(p)
-    return result.select(*group, "node", F.col("rank").cast("double").alias("rank"),
-                         F.col("rounds").cast("int").alias("rounds"), "converged")
+    return finished
 
 
 def rank_trajectory(edges: DataFrame, group: Sequence[str], state_dir: str, **options) -> DataFrame:

@@ -1,7 +1,10 @@
+import random
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
-from castnet.operators.mentions import filter_entities, match_names, unlisted_person_names
+from castnet.operators.mentions import extract_mentions, filter_entities, match_names, unlisted_person_names
 from castnet.sources.dictionary import load_dictionary
 from tests.models import greedy_longest
 
@@ -24,12 +27,12 @@ def _model(file_name, line):
     return greedy_longest(line, set(DICT))
 
 
-@pytest.mark.parametrize("by_join", [False, True])
-def test_matches_follow_model(spark, by_join):
+@pytest.mark.parametrize("most_in_plan", [100, 1])
+def test_matches_follow_model(spark, most_in_plan):
     lines = spark.createDataFrame(LINES, "file_name string, line_no long, line string")
     dictionary = spark.createDataFrame([(n,) for n in DICT], "name string")
     got = {(r["file_name"], r["line_no"]): list(r["matches"])
-           for r in match_names(lines, dictionary, by_join=by_join).collect()}
+           for r in match_names(lines, dictionary, most_in_plan=most_in_plan).collect()}
     want = {(f, n): _model(f, t) for f, n, t in LINES}
     assert got == want
 
@@ -61,12 +64,12 @@ def test_filter_entities_needs_exact_tag_and_token(spark):
     assert unlisted == {"杨康": (1, 1)}
 
 
-@pytest.mark.parametrize("by_join", [False, True])
-def test_a_line_delivered_twice_has_its_mentions_once_per_copy(spark, by_join):
+@pytest.mark.parametrize("most_in_plan", [100, 1])
+def test_a_line_delivered_twice_has_its_mentions_once_per_copy(spark, most_in_plan):
     lines = spark.createDataFrame([("a.txt.segmented", 0, "X , Y"), ("a.txt.segmented", 0, "X , Y"), ("b.txt", 0, "XYX大师"), ("b.txt", 1, None)],
                                   "file_name string, line_no long, line string")
     dictionary = spark.createDataFrame([("X",), ("Y",), ("X大师",), ("X大",), ("(a.b)*",)], "name string")
-    got = sorted((r["file_name"], r["line_no"], r["matches"]) for r in match_names(lines, dictionary, by_join=by_join).collect())
+    got = sorted((r["file_name"], r["line_no"], r["matches"]) for r in match_names(lines, dictionary, most_in_plan=most_in_plan).collect())
     assert got == [("a.txt.segmented", 0, ["X", "Y"])] * 2 + [("b.txt", 0, ["X", "Y", "X大师"]), ("b.txt", 1, [])]
 
 
@@ -76,3 +79,22 @@ def test_very_long_names_are_found(spark):
     lines = spark.createDataFrame([("a.txt", "." + long + "长名长A|BA|(x")], "file_name string, line string")
     found = match_names(lines, spark.createDataFrame([(n,) for n in names], "name string")).first()["matches"]
     assert found == [long, "长", "名长", "A|B", "A", "(x"]
+
+
+def test_a_large_dictionary_moves_no_line_text(spark):
+    draw = random.Random(2)
+    letters = "甲乙丙丁戊己 "
+    names = sorted({"".join(draw.choices(letters[:6], k=draw.randint(1, 4))) for _ in range(60)})
+    rows = [(draw.choice(["a.txt", "b.txt.segmented"]), k, k, "b", "".join(draw.choices(letters, k=draw.randint(0, 90)))) for k in range(80)]
+    lines = spark.createDataFrame(rows, "file_name string, line_no long, book_pos long, book string, line string")
+    dictionary = spark.createDataFrame([(n,) for n in names], "name string")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = extract_mentions(lines, dictionary, most_in_plan=10)
+        mode = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+        moved = re.findall(r"Exchange\nInput \[\d+\]: (.*)", found._jdf.queryExecution().explainString(mode))
+        assert moved and not [m for m in moved if re.search(r"\b(line|_text)#", m)]
+        assert sorted(map(tuple, found.collect())) == sorted(map(tuple, extract_mentions(lines, dictionary).collect()))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
