@@ -35,6 +35,28 @@ def count_pairs(scenes: DataFrame, keep: Sequence[str] = (), names: str = "names
     return pairs.groupBy(*keep, "src", "dst").agg(F.sum("_w").cast("long").alias("cnt"))
 
 
+#: Pairs that the sketch of heavy pairs follows; its counts are off by 0.006% of all pairs at most.
+TRACKED_PAIRS = 1 << 16
+
+
+def heavy_pairs(scenes: DataFrame, share: float, names: str = "names") -> DataFrame:
+    """(src, dst, cnt) for the pairs that hold at least ``share`` (0.0005 or more) of all pair counts.
+
+    Every task keeps a sketch of its most frequent pairs, and the merged sketch names the
+    candidates.  Only these, some thousands at most, are then counted exactly, so rare pairs
+    are never shuffled.
+    """
+    if share < 0.0005:
+        raise ValueError("share must be at least 0.0005, well above the error of the sketch")
+    pairs = expand_pairs(scenes, names=names).withColumn("_pair", F.xxhash64("src", "dst"))
+    found = pairs.agg(F.count(F.lit(1)).alias("_all"),
+                      F.expr(f"approx_top_k(_pair, {int(2 / share)}, {TRACKED_PAIRS})").alias("_top")).checkpoint(eager=True)
+    candidates = found.select("_all", F.explode("_top.item").alias("_pair"))
+    counted = pairs.join(F.broadcast(candidates), "_pair").groupBy("src", "dst").agg(
+        F.count(F.lit(1)).alias("cnt"), F.first("_all").alias("_all"))
+    return counted.where(F.col("cnt") >= F.col("_all") * F.lit(share)).select("src", "dst", "cnt")
+
+
 def pair_association(scenes: DataFrame, names: str = "names") -> DataFrame:
     """Per unordered pair of names that share a scene, the lift of meeting over chance.
 

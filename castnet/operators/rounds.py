@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,6 +40,12 @@ def write_once(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(folder)
 
 
+def made_once(spark: SparkSession, path: str, make: Callable[[], DataFrame]) -> DataFrame:
+    """Like ``write_once``, but ``make`` is called only if the table has to be written."""
+    folder, finished = output_folder(spark, path)
+    return spark.read.parquet(folder) if finished else write_once(make(), path)
+
+
 class RoundStore:
     """Cuts the lineage of rounds: with reliable checkpoints, or with tables in ``folder`` from
     which a stopped run goes on after its last completed round."""

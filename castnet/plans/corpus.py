@@ -36,13 +36,18 @@ class CorpusFlow:
     """The stages of the text-to-graph flow over one folder of tables."""
 
     def __init__(self, spark: SparkSession, tables_dir: str, block: int = DEFAULT_BLOCK,
-                 corpus_files: str | None = None, name_files: str | None = None):
+                 corpus_files: str | None = None, name_files: str | None = None, state_dir: str | None = None):
         """``corpus_files`` and ``name_files`` are folders of text files to read in place of the
-        tables ``novel_lines`` and ``name_lists``."""
+        tables ``novel_lines`` and ``name_lists``.  With ``state_dir`` the rounds of ranks and
+        labels are kept there, for a stopped job to go on from."""
+        self.state_dir = state_dir
         self.spark, self.dir, self.block = spark, tables_dir, block
         self.corpus_files, self.name_files = corpus_files, name_files
         checkpoint_dir(spark)
 
+    def _state(self, name: str) -> str | None:
+        return self.state_dir and f"{self.state_dir}/{name}"
+
     def table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(table_path(self.dir, name))
 
@@ -111,11 +116,11 @@ class CorpusFlow:
     @cached_property
     def ranks(self) -> DataFrame:
         weighted = G.with_strength(self.graph, ["graph"])
-        return R.pagerank(weighted, ["graph"]).drop("graph").checkpoint(eager=True)
+        return R.pagerank(weighted, ["graph"], state_dir=self._state("ranks")).drop("graph").checkpoint(eager=True)
 
     @cached_property
     def communities(self) -> DataFrame:
-        labels = L.label_propagation(self.graph, CORPUS_LABEL_ROUNDS, ["graph"])
+        labels = L.label_propagation(self.graph, CORPUS_LABEL_ROUNDS, ["graph"], state_dir=self._state("labels"))
         return L.number_communities(labels, ["graph"]).drop("graph").checkpoint(eager=True)
 
 
@@ -425,15 +430,8 @@ def approx_distinct_names_per_book(spark: SparkSession, tables_dir: str) -> Data
 
 
 def approx_heavy_pairs(spark: SparkSession, tables_dir: str, share: float = 0.001) -> DataFrame:
-    """Pairs holding at least ``share`` of all pair counts.
-
-    The pair counts come from a partial + final aggregation, so each
-    estimate is exact and the threshold is applied to the true count.
-    """
-    pairs = CorpusFlow(spark, tables_dir).pairs
-    total = pairs.agg(F.sum("cnt").alias("_n"))
-    return pairs.join(F.broadcast(total), F.col("cnt") >= F.col("_n") * F.lit(share)).select(
-        "src", "dst", F.col("cnt").alias("cnt_estimate"))
+    """Pairs holding at least ``share`` of all pair counts, found without counting the others."""
+    return G.heavy_pairs(CorpusFlow(spark, tables_dir).scenes, share).withColumnRenamed("cnt", "cnt_estimate")
 
 
 def book_cast_similarity(spark: SparkSession, tables_dir: str, threshold: float = 0.5) -> DataFrame:

@@ -20,7 +20,7 @@ from castnet.functions.text import double_text, has_delimiter
 from castnet.operators import graph as G
 from castnet.operators import labels as L
 from castnet.operators import ranking as R
-from castnet.operators.rounds import write_once
+from castnet.operators.rounds import made_once, write_once
 from castnet.plans.corpus import CorpusFlow, entity_network
 from castnet.session import checkpoint_dir, new_output_dir, table_path
 from castnet.sources import formats as FM
@@ -156,12 +156,11 @@ def gather_communities_job(spark: SparkSession, tables_dir: str, out_dir: str |
 def entity_network_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Corpus and name lists in; scene, pair, rank, community and node tables out."""
     out = _out(spark, out_dir, "entity-network")
-    flow = CorpusFlow(spark, tables_dir)
-    write_once(flow.scenes, f"{out}/scenes")
-    write_once(flow.pairs, f"{out}/pairs")
-    write_once(flow.ranks, f"{out}/ranks")
-    write_once(flow.communities, f"{out}/communities")
-    return write_once(entity_network(flow), f"{out}/nodes")
+    flow = CorpusFlow(spark, tables_dir, state_dir=f"{out}/state")
+    # Each stage goes on from the table of the one before.
+    for stage in ("scenes", "pairs", "ranks", "communities"):
+        setattr(flow, stage, made_once(spark, f"{out}/{stage}", lambda: getattr(flow, stage)))
+    return made_once(spark, f"{out}/nodes", lambda: entity_network(flow))
 
 
 # ---------------------------------------------------------------- round trips

@@ -56,3 +56,16 @@ def test_ranks_after_every_round(spark, tmp_path, undirected):
 def test_no_edges_have_no_rounds(spark, tmp_path):
     none = spark.createDataFrame([], "graph int, src string, dst string, cnt long")
     assert R.rank_trajectory(G.with_strength(none, ["graph"]), ["graph"], str(tmp_path / "rounds")).count() == 0
+
+
+def test_heavy_pairs_among_many_rare_ones(spark):
+    # Made-up scenes: 60,000 pairs that occur once, and six with known counts around the limit.
+    rare = [[f"r{k}", f"s{k}", f"t{k}"] for k in range(10_000)]
+    heavy = {("A", "B"): 900, ("C", "D"): 70, ("E", "F"): 64, ("G", "H"): 62, ("I", "J"): 55, ("K", "L"): 300}
+    scenes = rare + [list(p) for p, n in heavy.items() for _ in range(n)]
+    total = sum(len(s) * (len(s) - 1) for s in scenes)
+    df = spark.createDataFrame([(s,) for s in scenes], "names array<string>").repartition(7)
+    want = {(*p, n) for (a, b), n in heavy.items() if n >= 0.001 * total for p in ((a, b), (b, a))}
+    assert 6 <= len(want) < 12
+    assert {tuple(r) for r in G.heavy_pairs(df, 0.001).collect()} == want
+    assert G.heavy_pairs(df.limit(0), 0.001).collect() == []
