@@ -20,8 +20,8 @@ from castnet.functions.text import double_text, has_delimiter
 from castnet.operators import graph as G
 from castnet.operators import labels as L
 from castnet.operators import ranking as R
-from castnet.operators.rounds import made_once, write_once
-from castnet.plans.corpus import CorpusFlow, entity_network
+from castnet.operators.rounds import made_once, output_folder, write_once
+from castnet.plans.corpus import CORPUS_LABEL_ROUNDS, CorpusFlow, entity_network
 from castnet.session import checkpoint_dir, new_output_dir, table_path
 from castnet.sources import formats as FM
 
@@ -47,12 +47,15 @@ def extract_scenes_job(spark: SparkSession, tables_dir: str, out_dir: str | None
                        corpus_files: str | None = None, name_files: str | None = None) -> DataFrame:
     """Corpus and name lists in; scene table and scene text files out."""
     out = _out(spark, out_dir, "extract-scenes")
-    flow = CorpusFlow(spark, tables_dir, corpus_files=corpus_files, name_files=name_files)
-    safe = F.filter("names", lambda n: ~has_delimiter(n))
-    scenes = flow.scenes.select(
-        "book", "scene_no", "names",
-        F.when(F.size(safe) >= 2, FM.scene_text(F.col("book"), safe)).alias("scene_text"))
-    table = write_once(scenes, f"{out}/scenes")
+
+    def scenes() -> DataFrame:
+        flow = CorpusFlow(spark, tables_dir, corpus_files=corpus_files, name_files=name_files)
+        safe = F.filter("names", lambda n: ~has_delimiter(n))
+        return flow.scenes.select(
+            "book", "scene_no", "names",
+            F.when(F.size(safe) >= 2, FM.scene_text(F.col("book"), safe)).alias("scene_text"))
+
+    table = made_once(spark, f"{out}/scenes", scenes)
     FM.write_lines(table.where(F.col("scene_text").isNotNull()), "scene_text", f"{out}/scene_text")
     return table
 
@@ -163,6 +166,33 @@ def entity_network_job(spark: SparkSession, tables_dir: str, out_dir: str | None
     return made_once(spark, f"{out}/nodes", lambda: entity_network(flow))
 
 
+def text_folder_job(spark: SparkSession, corpus_files: str, name_files: str, out_dir: str | None = None) -> DataFrame:
+    """Folders of novels and name lists in; the rank and community of every name out.
+
+    Every job reads only the text files that an earlier one wrote.  Names that hold a comma
+    cannot be written to them and are left out.
+    """
+    out = _out(spark, out_dir, "text-folders")
+
+    def files(name: str) -> str:
+        """The finished folder of text files ``name``; a run that was stopped may have left another."""
+        return output_folder(spark, f"{out}/{name}")[0]
+
+    extract_scenes_job(spark, "", f"{out}/scenes", corpus_files, name_files)
+    count_cooccurrence_job(spark, "", f"{out}/pairs", text_dir=files("scenes/scene_text"))
+    normalize_graph_job(spark, "", f"{out}/graph", text_dir=files("pairs/pair_text"))
+    pagerank_job(spark, "", f"{out}/ranks", text_dir=files("graph/adjacency_text"))
+    sort_ranks_job(spark, "", f"{out}/sorted", text_dir=files("ranks/sorted_text"))
+    label_propagation_job(spark, "", CORPUS_LABEL_ROUNDS + 2, f"{out}/labels", text_dir=files("pairs/pair_text"))
+    gather_communities_job(spark, "", f"{out}/listing", text_dir=files("labels/member_text"))
+
+    nodes, _, _ = FM.parse_adjacency_lines(FM.read_stored_lines(spark, files("sorted/sorted_text")), RUN)
+    members, _ = FM.parse_community_lines(FM.read_stored_lines(spark, files("listing/listing_text")), RUN)
+    ranked = R.sort_by_rank(nodes.select(*RUN, "node", F.col("rank_read").alias("rank")), RUN)
+    return made_once(spark, f"{out}/nodes", lambda: ranked.join(members, [*RUN, "node"]).select(
+        "node", "position", "rank", "community_id", "label"))
+
+
 # ---------------------------------------------------------------- round trips
 
 def scene_text_roundtrip(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

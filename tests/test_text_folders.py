@@ -1,6 +1,10 @@
 """Jobs that continue from the text files of the job before, starting with plain text."""
 
+from pyspark.sql import functions as F
+
+from castnet.operators import graph, labels, ranking
 from castnet.plans import jobs
+from castnet.plans.corpus import CorpusFlow
 from tests.models import scenes_model
 
 # Made-up book: one string is one line, names are single letters.
@@ -43,3 +47,21 @@ def test_every_job_reads_the_files_of_the_one_before(spark, tmp_path):
     assert {r["node"] for r in listing.collect()} == set("ABCDE")
     for name in ("pairs", "graph", "ranks", "sorted", "labels", "listing"):
         assert spark.read.parquet(f"{out[name]}/quarantine").count() == 0
+
+
+def test_text_folders_give_the_network_of_the_tables(spark, tmp_path):
+    books = {"b1.txt.segmented": LINES, "b 2+%.txt.segmented": ["X,Y A B", "C X,Y", "D B", "", "E A", "E B", "A D"]}
+    for folder in ("books", "names"):
+        (tmp_path / folder).mkdir()
+    for name, lines in books.items():
+        (tmp_path / "books" / name).write_text("\n".join(lines) + "\n")
+    (tmp_path / "names" / "list.txt").write_text("A B\nC D E X,Y\n")
+    got = jobs.text_folder_job(spark, str(tmp_path / "books"), str(tmp_path / "names"), str(tmp_path / "out")).collect()
+
+    pairs = CorpusFlow(spark, "", corpus_files=str(tmp_path / "books"), name_files=str(tmp_path / "names")).pairs
+    pairs = pairs.where("src not like '%,%' and dst not like '%,%'").withColumn("run_id", F.lit(0))
+    ranks = {r["node"]: r["rank"] for r in ranking.pagerank(graph.with_strength(pairs, ["run_id"])).collect()}
+    communities = labels.number_communities(labels.label_propagation(pairs, 5)).collect()
+    assert {r["node"]: (r["community_id"], r["label"]) for r in got} == {r["node"]: (r["community_id"], r["label"]) for r in communities}
+    assert all(abs(r["rank"] - ranks[r["node"]]) < 1e-5 for r in got)
+    assert [r["position"] for r in sorted(got, key=lambda r: (-r["rank"], r["node"]))] == list(range(1, len(got) + 1))
