@@ -6,9 +6,9 @@ of its spelling, so new words have one too.  A text's cost is the mean of what i
 cost alone and in pairs.  A trusted document's own words are taken off the counts before it
 is scored, so its perplexity is that of a text which the model has not seen.
 
-Words and pairs are summed up for each document and cut into shards by their hash.  Trusted
-and other documents' entries of a shard meet in one task, which counts the first and scores
-both.  The number of shards grows with the trusted text.
+The counts are cut into shards by the hash of the words; their number grows with the trusted
+text.  A document's frequent words and pairs, and those that trusted text never has, are scored
+where the document is read.  All others go to the shard that holds their counts.
 
 Spelling is an interpolated modified Kneser-Ney model of order four over 64 classes of bytes,
 small enough for every task to hold.
@@ -25,6 +25,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -45,7 +46,10 @@ COMMON_WEIGHT = 100
 STEPS = 12
 
 #: Words in the longest n-gram that is counted, and about how many trusted n-grams a shard holds.
-WORDS, SHARD_ROWS = 2, 1_000_000
+WORDS, SHARD_ROWS = 2, 4_000_000
+#: How many of the most frequent n-grams every task may hold (16 bytes each), and two to this power is the
+#: size in bits of the filter of all others.
+FREQUENT, FILTER_BITS = 2_000_000, 28
 #: What n-grams save is summed in whole steps of 1/1024 bit, so that it never depends on the order.
 FINE = 1024
 
@@ -191,16 +195,19 @@ def words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarr
     return hashes, starts[word], ends[word], np.searchsorted(offsets, starts[word], "right") - 1
 
 
-def word_ngrams(texts: pa.Array, costs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def word_ngrams(texts: pa.Array, costs: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """(n-gram, number of its text, how often it is there, steps that its spelling costs), sorted by n-gram and text.
 
-    An n-gram is a hash whose last two bits are its number of words.  A text is read as a ring,
-    so that each of its words begins as many n-grams as it ends.
+    An n-gram is 46 bits of a hash and two for its number of words, with 16 zeros behind them.
+    A text is read as a ring, so that each of its words begins as many n-grams as it ends.
+    Without ``costs`` spelling costs nothing.
     """
     hashes, starts, ends, owner = words(texts)
-    codes = ngrams(texts)[0]
-    spelled = np.concatenate(([0], np.cumsum(costs[codes] + WITHIN[codes % CLASSES])))
-    steps = spelled[ends] - spelled[starts]
+    steps = np.zeros(len(hashes), np.int64)
+    if costs is not None:
+        codes = ngrams(texts)[0]
+        spelled = np.concatenate(([0], np.cumsum(costs[codes] + WITHIN[codes % CLASSES])))
+        steps = spelled[ends] - spelled[starts]
     before = np.arange(len(hashes)) - 1
     first = np.flatnonzero(np.diff(owner, prepend=-1))
     before[first] = np.append(first[1:], len(hashes))[:len(first)] - 1
@@ -208,7 +215,7 @@ def word_ngrams(texts: pa.Array, costs: np.ndarray) -> tuple[np.ndarray, np.ndar
     for n in range(1, WORDS + 1):
         if n > 1:
             gram, cost = _mixed(gram[before] * FACTOR + hashes), cost[before] + steps
-        grams.append(gram & ~np.uint64(3) | np.uint64(n))
+        grams.append(gram & ~np.uint64((4 << 16) - 1) | np.uint64(n << 16))
         all_costs.append(cost)
     grams, owner = np.concatenate(grams), np.tile(owner, WORDS)
     order = np.argsort(grams, kind="stable")
@@ -217,95 +224,211 @@ def word_ngrams(texts: pa.Array, costs: np.ndarray) -> tuple[np.ndarray, np.ndar
     return grams[new], owner[new], np.diff(np.append(new, len(grams))), cost[new]
 
 
+def _length(grams: np.ndarray) -> np.ndarray:
+    return (grams >> np.uint64(16) & np.uint64(3)).astype(np.int64)
+
+
 def _saved(n: np.ndarray, seen: np.ndarray, grams: np.ndarray, cost: np.ndarray, total: int) -> np.ndarray:
     """Bits that ``n`` n-grams each save against their spelling, if trusted text has them ``seen`` times."""
     with np.errstate(divide="ignore"):
         share = np.log2(seen / total)
-    return n * (np.logaddexp2(0, share + cost / STEPS) - 1) / (grams & np.uint64(3)).astype(np.int64) / WORDS
-
-
-#: What a shard's row holds: the keys of some texts, and for each n-gram its hash, text, number and spelling cost.
-PARTS = {"keys": np.int64, "grams": np.uint64, "who": np.uint32, "n": np.uint32, "cost": np.uint32}
+    return n * (np.logaddexp2(0, share + cost / STEPS) - 1) / _length(grams) / WORDS
 
 
 def _packed(numbers: np.ndarray) -> bytes:
-    """The first bytes of all ``numbers``, then all second bytes and so on, which compress well in a shuffle."""
-    return np.ascontiguousarray(numbers).view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes()
+    """The first bytes of all ``numbers``, then all second bytes and so on, compressed."""
+    return zstandard.compress(np.ascontiguousarray(numbers).view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes(), 1)
 
 
 def _unpacked(data: bytes, kind: type) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
+    columns = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(columns.T).view(kind).ravel()
+
+
+def _level(n: np.ndarray) -> np.ndarray:
+    """``n`` on a scale with eight steps to a doubling, so that there are few levels however large numbers get."""
+    return np.floor(8 * np.log2(n)).astype(np.int64)
+
+
+def _summed(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """The different n-grams of all ``parts`` (n-grams, numbers) in order, and the sums of their numbers."""
+    grams, n = (np.concatenate(columns) for columns in zip(*parts))
+    order = np.argsort(grams, kind="stable")
+    grams, n = grams[order], n[order]
+    new = np.flatnonzero(np.concatenate(([True], grams[1:] != grams[:-1]))[:len(grams)])
+    return grams[new], np.add.reduceat(n, new) if len(new) else n
+
+
+def _found(grams: np.ndarray, known: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which ``grams`` are in the sorted ``known``, and their counts, or else 0."""
+    if not len(known):
+        return np.zeros(len(grams), bool), np.zeros(len(grams), np.int64)
+    at = np.minimum(np.searchsorted(known, grams), len(known) - 1)
+    there = known[at] == grams
+    return there, np.where(there, counts[at], 0).astype(np.int64)
+
+
+def _by_shard(grams: np.ndarray, bits: int) -> Iterator[tuple[int, slice]]:
+    """Where the n-grams of each shard, which share their first ``bits`` bits, lie in the sorted ``grams``."""
+    shards, starts = np.unique(grams >> np.uint64(64 - bits), return_index=True)
+    for shard, start, end in zip(shards.tolist(), starts.tolist(), [*starts[1:].tolist(), len(grams)]):
+        yield shard, slice(start, end)
+
+
+def _filter_places(grams: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """The two bits of each n-gram in a Bloom filter in which every shard has its own part."""
+    own = np.uint64(FILTER_BITS - bits)
+    return grams >> np.uint64(64 - FILTER_BITS), (grams >> np.uint64(64 - bits) << own) + (_mixed(grams) >> (np.uint64(64) - own))
+
+
+def count_words(trusted: DataFrame, bits: int) -> DataFrame:
+    """(shard, grams, n): all n-grams of words in the one column of ``trusted`` and their numbers, one row a shard."""
+    schema = "shard int, grams binary, n binary"
+
+    def rows(grams: np.ndarray, n: np.ndarray) -> Iterator[pa.RecordBatch]:
+        for shard, own in _by_shard(grams, bits):
+            yield pa.RecordBatch.from_arrays([pa.array([shard], pa.int32()), pa.array([_packed(grams[own])], pa.binary()),
+                                              pa.array([_packed(n[own])], pa.binary())], ["shard", "grams", "n"])
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = []
+        for batch in batches:
+            for some in text_blocks(batch.column(0)):
+                grams, _, n, _ = word_ngrams(some)
+                parts.append(_summed([(grams, n)]))
+            if sum(len(p[0]) for p in parts) > SHARD_ROWS:
+                parts = [_summed(parts)]
+                if len(parts[0][0]) > SHARD_ROWS // 2:
+                    yield from rows(*parts.pop())
+        if parts:
+            yield from rows(*_summed(parts))
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shard, parts = None, []
+        for batch in batches:
+            for row in batch.to_pylist():
+                if row["shard"] != shard and parts:
+                    yield from rows(*_summed(parts))
+                    parts = []
+                shard = row["shard"]
+                parts.append((_unpacked(row["grams"], np.uint64), _unpacked(row["n"], np.int64)))
+                if len(parts) > 1 and sum(len(p[0]) for p in parts[1:]) > SHARD_ROWS:
+                    parts = [_summed(parts)]
+        if parts:
+            yield from rows(*_summed(parts))
 
-def savings(texts: DataFrame, costs: Callable[[], np.ndarray], total: int) -> DataFrame:
+    return trusted.mapInArrow(count, schema).repartition("shard").sortWithinPartitions("shard").mapInArrow(add, schema)
+
+
+def savings(texts: DataFrame, costs: Callable[[], np.ndarray], frequent: int = FREQUENT) -> DataFrame:
     """(_key, saved) of ``texts`` (_key, _text, _trusted): steps of 1/FINE bit that the words of each text save.
 
-    ``total`` is the number of trusted words.  Copies with one key give one row.
+    Copies with one key give one row.  Every task holds the ``frequent`` most frequent n-grams
+    of trusted text at most, and a filter of all others.  N-grams that neither has are new.  Only
+    those that the filter lets through are sent to the shards of the counts.
     """
-    bits = max(4, (total * WORDS // SHARD_ROWS).bit_length())
+    spark = texts.sparkSession
+    trusted = texts.where("_trusted").select("_text")
+    size = trusted.agg(F.sum(F.octet_length("_text"))).first()[0] or 0
+    bits = min(max(6, (size // 8 // SHARD_ROWS).bit_length()), FILTER_BITS - 4)
+    counts = stored(count_words(trusted, bits))
+
+    def levels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                n = _unpacked(row["n"], np.int64)
+                level, types = np.unique(_level(n), return_counts=True)
+                single = np.bincount(np.searchsorted(level, _level(n)), n * (_length(_unpacked(row["grams"], np.uint64)) == 1), len(level))
+                yield pa.RecordBatch.from_arrays([pa.array(x.astype(np.int64)) for x in (level, types, single)], ["level", "types", "words"])
+
+    per_level = counts.mapInArrow(levels, "level long, types long, words long").groupBy("level").agg(
+        F.sum("types").alias("types"), F.sum("words").alias("words")).orderBy(F.desc("level")).collect()
+    total = sum(r["words"] for r in per_level) or 1
+    least, room = (per_level[0]["level"] + 1 if per_level else 0), frequent
+    for r in per_level:
+        room -= r["types"]
+        if room < 0:
+            break
+        least = r["level"]
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                grams, n = _unpacked(row["grams"], np.uint64), _unpacked(row["n"], np.int64)
+                often = _level(n) >= least
+                part = np.zeros(1 << FILTER_BITS - bits, bool)
+                for places in _filter_places(grams[~often], bits):
+                    part[places & np.uint64(len(part) - 1)] = True
+                yield pa.RecordBatch.from_pylist([{"shard": row["shard"], "grams": _packed(grams[often]), "n": _packed(n[often]),
+                                                   "part": np.packbits(part, bitorder="little").tobytes()}])
+
+    known, times, places = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], np.zeros(1 << FILTER_BITS - 3, np.uint8)
+    for row in sorted(counts.mapInArrow(split, "shard long, grams binary, n binary, part binary").collect()):
+        known.append(_unpacked(row["grams"], np.uint64))
+        times.append(_unpacked(row["n"], np.int64))
+        places[row["shard"] * len(row["part"]):][:len(row["part"])] = np.frombuffer(row["part"], np.uint8)
+    sent = [spark.sparkContext.broadcast(x.tobytes()) for x in (np.concatenate(known), np.concatenate(times), places)]
+
+    kinds = {"shard": pa.int32(), "asked": pa.bool_(), "trusted": pa.bool_()} | dict.fromkeys(
+        ["keys", "grams", "who", "n", "cost", "saved"], pa.binary())
+    schema = "shard int, asked boolean, trusted boolean, keys binary, grams binary, who binary, n binary, cost binary, saved binary"
+
+    def batch_of(rows: list[dict]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_pylist(rows, pa.schema(list(kinds.items())))
+
+    def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                grams, n = _unpacked(row["grams"], np.uint64), _unpacked(row["n"], np.int64)
+                own = _level(n) < least
+                yield batch_of([{"shard": row["shard"], "asked": False, "grams": _packed(grams[own]), "n": _packed(n[own])}])
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, kinds = costs(), [pa.int32(), pa.bool_(), *[pa.binary()] * len(PARTS)]
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = costs()
+        often, times, places = (np.frombuffer(s.value, kind) for s, kind in zip(sent, (np.uint64, np.int64, np.uint8)))
         for batch in batches:
-            for other in (False, True):
-                part = batch.filter(pc.not_equal(batch.column("_trusted"), other))
+            for own in (False, True):
+                part = batch.filter(pc.equal(batch.column("_trusted"), own))
                 done = 0
-                for some in text_blocks(part.column("_text")):
+                for some in text_blocks(part.column("_text"), 4_000_000):
                     keys = part.column("_key").slice(done, len(some)).to_numpy()
                     done += len(some)
                     grams, owner, n, cost = word_ngrams(some, table)
-                    at = np.searchsorted(grams >> np.uint64(64 - bits), np.arange((1 << bits) + 1, dtype=np.uint64))
-                    rows = []
-                    for shard in np.flatnonzero(np.diff(at)).tolist():
-                        own = slice(at[shard], at[shard + 1])
-                        there, who = np.unique(owner[own], return_inverse=True)
-                        rows.append((shard, other, *(_packed(x) for x in (
-                            keys[there], grams[own], who.astype(np.uint32), n[own].astype(np.uint32), cost[own].astype(np.uint32)))))
-                    if rows:
-                        yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(zip(*rows), kinds)], ["shard", "other", *PARTS])
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def result(keys, grams, who, n, cost, seen):
-            saved = np.bincount(who, _saved(n, seen, grams, cost, total), len(keys))
-            return pa.RecordBatch.from_arrays([pa.array(keys), pa.array(np.rint(saved * FINE).astype(np.int64))], ["_key", "saved"])
-
-        shard, held, known, counts = -1, [], None, None
-
-        def count():
-            grams = np.concatenate([h[1] for h in held] or [np.zeros(0, np.uint64)])
-            found, where = np.unique(grams, return_inverse=True)
-            n = np.concatenate([h[3] for h in held] or [np.zeros(0, np.uint32)])
-            return found, np.bincount(where, n, len(found)), where
-
-        def finish():
-            nonlocal known, counts, held
-            known, counts, where = count()
-            ends = np.cumsum([len(h[1]) for h in held])
-            for h, end in zip(held, ends):
-                yield result(*h, counts[where[end - len(h[1]):end]] - h[3])
-            held = []
-
+                    here, seen = _found(grams, often, times)
+                    away = ~here
+                    for place in _filter_places(grams, bits):
+                        away &= (places[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+                    seen = seen - n * (own & here)
+                    saved = np.bincount(owner, np.where(away, 0, _saved(n, seen, grams, cost, total)), len(keys))
+                    rows = [{"shard": int(keys[0]) & (1 << bits) - 1, "asked": True, "keys": _packed(keys),
+                             "saved": _packed(np.rint(saved * FINE).astype(np.int64))}]
+                    grams, owner, n, cost = (x[away] for x in (grams, owner, n, cost))
+                    for shard, at in _by_shard(grams, bits):
+                        there, who = np.unique(owner[at], return_inverse=True)
+                        rows.append({"shard": shard, "asked": True, "trusted": own, "keys": _packed(keys[there]), "grams": _packed(grams[at]),
+                                     "who": _packed(who.astype(np.uint32)), "n": _packed(n[at]), "cost": _packed(cost[at])})
+                    yield batch_of(rows)
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, times = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         for batch in batches:
             for row in batch.to_pylist():
-                if row["shard"] != shard:
-                    if known is None:
-                        yield from finish()
-                    shard, known = row["shard"], None
-                parts = [_unpacked(row[c], kind) for c, kind in PARTS.items()]
-                if not row["other"]:
-                    held.append(parts)
+                if not row["asked"]:
+                    known, times = _unpacked(row["grams"], np.uint64), _unpacked(row["n"], np.int64)
                     continue
-                if known is None:
-                    yield from finish()
-                at = np.minimum(np.searchsorted(known, parts[1]), max(len(known) - 1, 0))
-                seen = np.where(known[at] == parts[1], counts[at], 0) if len(known) else np.zeros(len(at))
-                yield result(*parts, seen)
-        if known is None:
-            yield from finish()
-
-    schema = "shard int, other boolean, " + ", ".join(f"{c} binary" for c in PARTS)
-    shards = texts.mapInArrow(cut, schema).repartition("shard").sortWithinPartitions("shard", "other")
-    saved = shards.mapInArrow(score, "_key long, saved long").groupBy("_key").agg(F.sum("saved").alias("saved"))
+                keys = _unpacked(row["keys"], np.int64)
+                if row["saved"] is not None:
+                    saved = _unpacked(row["saved"], np.int64)
+                else:
+                    grams, n, cost = (_unpacked(row[c], kind) for c, kind in (("grams", np.uint64), ("n", np.int64), ("cost", np.int64)))
+                    seen = _found(grams, known, times)[1] - n * row["trusted"]
+                    saved = np.bincount(_unpacked(row["who"], np.uint32), _saved(n, seen, grams, cost, total), len(keys))
+                    saved = np.rint(saved * FINE).astype(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(saved)], ["_key", "saved"])
+
+    both = counts.mapInArrow(rare, schema).union(texts.mapInArrow(ask, schema))
+    shards = both.repartition("shard").sortWithinPartitions("shard", "asked")
+    saved = shards.mapInArrow(answer, "_key long, saved long").groupBy("_key").agg(F.sum("saved").alias("saved"))
     copies = texts.groupBy("_key").agg(F.count(F.lit(1)).alias("copies"))
     return saved.join(copies, "_key").select("_key", (F.col("saved") / F.col("copies")).alias("saved"))
 
@@ -323,11 +446,6 @@ def perplexities(docs: DataFrame, ids: DataFrame, id_col: str, text_col: str) ->
     sent = [spark.sparkContext.broadcast(s) for s in learn(trusted)]
     costs = lambda: np.concatenate([np.frombuffer(s.value, np.uint8) for s in sent])
 
-    @F.arrow_udf("long")
-    def length(texts: pa.Array) -> pa.Array:
-        return pa.array(np.concatenate([np.zeros(0, np.int64)] + [
-            np.bincount(words(some)[3], minlength=len(some)) for some in text_blocks(texts)]))
-
     @F.arrow_udf("long")
     def spelling(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         table = costs()
@@ -338,8 +456,7 @@ def perplexities(docs: DataFrame, ids: DataFrame, id_col: str, text_col: str) ->
                 parts.append(np.diff(np.concatenate(([0], np.cumsum(table[codes] + WITHIN[codes % CLASSES])))[offsets]))
             yield pa.array(np.concatenate(parts))
 
-    total = trusted.agg(F.sum(length("_text"))).first()[0] or 1
-    saved = stored(savings(marked.select("_key", F.col(text_col).alias("_text"), "_trusted"), costs, total))
+    saved = stored(savings(marked.select("_key", F.col(text_col).alias("_text"), "_trusted"), costs))
     size = F.octet_length(text_col)
     spelled = marked.withColumn("_steps", spelling(F.col(text_col)))
     bits = F.col("_steps") / STEPS - F.coalesce("saved", F.lit(0.0)) / FINE

@@ -1,8 +1,11 @@
 """Pseudonyms, languages, fingerprints and quality on small made-up texts."""
 
+import math
 import random
 import re
+from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -109,8 +112,6 @@ def test_held_out_texts_get_their_language(spark):
 
 
 def test_weights_and_distances_come_from_all_labelled_texts(spark, monkeypatch):
-    import numpy as np
-
     monkeypatch.setattr(language, "SAMPLE", 10)
     draw = random.Random(5)
     rows = [(i, _sentence(draw, lang), lang) for i, lang in enumerate(["aa", "bb"] * 150)]
@@ -151,8 +152,6 @@ def test_likeness_of_columns(spark):
 
 
 def test_interpolated_probabilities_sum_to_one():
-    import numpy as np
-
     draw = np.random.default_rng(2)
     lower = np.full((5, 64), 1 / 64)
     counts = draw.integers(0, 5, (5, 64)) * (np.arange(5) > 0)[:, None]
@@ -194,6 +193,26 @@ def test_real_words_in_random_order_are_rejected(spark):
     assert not ids & set(range(1000, 1020)) and len(ids & set(range(300))) >= 294
 
 
+@pytest.mark.parametrize("frequent", [0, 12, 1000])
+def test_words_save_what_their_counts_say_wherever_they_are_held(spark, frequent):
+    # Small letters cost nothing here, so that only the counts matter.
+    draw = random.Random(8)
+    texts = [" ".join(draw.choices("abcdefghij", [2 ** -k for k in range(10)], k=draw.randrange(1, 30))) for _ in range(60)]
+    rows = [(i, text, i % 3 == 0) for i, text in enumerate(texts + texts[:1] + ["", "neu neu neu"])]
+
+    def grams(text):
+        words = text.split()
+        return Counter([(w,) for w in words] + [(words[k - 1], w) for k, w in enumerate(words)])
+
+    known = sum((grams(text) for _, text, trusted in rows if trusted), Counter())
+    total = sum(n for gram, n in known.items() if len(gram) == 1)
+    want = {i: sum(n * (math.log2(1 + (known[gram] - n * trusted) / total) - 1) / len(gram) / 2 for gram, n in grams(text).items())
+            for i, text, trusted in rows}
+    found = quality.savings(spark.createDataFrame(rows, "_key long, _text string, _trusted boolean"),
+                            lambda: np.zeros(quality.CLASSES ** quality.ORDER, np.uint8), frequent)
+    assert {r["_key"]: r["saved"] / quality.FINE for r in found.collect()} == pytest.approx(want, abs=0.01)
+
+
 def test_rare_languages_are_held_against_their_own_texts(spark):
     # Made-up texts; the rare language has many more different words than the common one.
     draw = random.Random(9)
