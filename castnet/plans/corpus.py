@@ -18,6 +18,7 @@ from castnet.operators import labels as L
 from castnet.operators import mentions as M
 from castnet.operators import ranking as R
 from castnet.operators.betweenness import betweenness
+from castnet.operators.neighbours import nearest_nodes
 from castnet.operators.ordering import DEFAULT_BLOCK, dense_positions
 from castnet.operators.scenes import assign_scenes, scenes_from_assignment, segment_scenes
 from castnet.operators.scenes import name_timeline as scene_timeline
@@ -458,6 +459,11 @@ def name_embeddings(spark: SparkSession, tables_dir: str, dim: int = 32) -> Data
     return fastrp(CorpusFlow(spark, tables_dir).pairs, dim=dim)
 
 
+def nearest_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten names that keep the most similar company to each name, such as other names of the same character."""
+    return nearest_nodes(CorpusFlow(spark, tables_dir).pairs)
+
+
 def name_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
     """When each name enters and leaves each book, and how long it stays away in between."""
     return scene_timeline(CorpusFlow(spark, tables_dir).scenes)
