@@ -3,6 +3,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from castnet.operators.ordering import carry_fill
 from castnet.operators.scenes import assign_scenes, name_timeline, segment_scenes
 from tests.models import scenes_model
 
@@ -70,6 +71,17 @@ def test_random_books_match_model(spark, block, seed):
     assert got == want
 
 
+@pytest.mark.parametrize("inclusive", [False, True])
+def test_fills_take_linear_time_in_long_blocks(spark, inclusive):
+    """A backward fill over a block of 60,000 lines; reading the rest of the block for every line would take minutes."""
+    n = 60_000
+    lines = spark.range(n).select(F.lit("b").alias("book"), F.col("id").alias("p"))
+    value = F.when(F.col("p") == n - 1, F.col("p"))
+    filled = carry_fill(lines, ["book"], "p", value, "next", forward=False, inclusive=inclusive)
+    assert "unboundedfollowing" not in filled._jdf.queryExecution().toString().lower()
+    assert filled.where(F.col("next") == n - 1).count() == n - 1 + inclusive
+
+
 def test_scene_numbers_and_tail(spark):
     books = {"k": [["A"], ["B"], ["C"], ["D"], [], ["E"]]}
     scenes = segment_scenes(_frame(spark, books), block=2).orderBy("scene_no").collect()
