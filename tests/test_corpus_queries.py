@@ -168,3 +168,18 @@ def test_top_ranks_of_stored_graphs(spark, tables):
         order = sorted(ranks, key=lambda v: (-ranks[v], v))[:10]
         want += [(g, k, v, float(ranks[v]), len(nodes[v][1])) for k, v in enumerate(order, 1)]
     _same(_rows(runs.top_ranked_entities(spark, tables), "run_id", "position", "node", "rank", "degree"), want)
+
+
+def test_every_stored_line_is_matched_once(spark, tables, monkeypatch):
+    read, match = spark.sparkContext.accumulator(0), corpus.M.match_names
+
+    @F.udf("string")
+    def counted(line):
+        read.add(1)
+        return line
+
+    monkeypatch.setattr(corpus.M, "match_names", lambda lines, names: match(
+        lines.withColumn("line", counted.asNondeterministic()("line")), names))
+    flow = corpus.CorpusFlow(spark, str(tables))
+    assert flow.matched.count() == sum(map(len, BOOKS.values()))
+    assert read.value == flow.novel_lines.count()
