@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from castnet.operators.ordering import dense_positions
+
 
 def jaccard_join(memberships: DataFrame, set_col: str, item_col: str, threshold: float) -> DataFrame:
     """Pairs of sets (left < right) with |A & B| / |A | B| >= threshold.
@@ -19,14 +20,13 @@ def jaccard_join(memberships: DataFrame, set_col: str, item_col: str, threshold:
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be in (0, 1]")
     m = memberships.select(F.col(set_col).alias("s"), F.col(item_col).alias("i")).distinct()
+    # Numbered from rare to frequent, so that a sorted set begins with its prefix and sets travel as numbers.
     freq = m.groupBy("i").agg(F.count(F.lit(1)).alias("_f"))
-    sizes = m.groupBy("s").agg(F.count(F.lit(1)).alias("_n"),
-                               F.array_sort(F.collect_list("i")).alias("_items"))
-    ranked = m.join(freq, "i").join(sizes.select("s", "_n"), "s")
-    w = Window.partitionBy("s").orderBy("_f", "i")
+    numbers = dense_positions(freq, [], [F.col("_f"), F.col("i")], "_k").select("i", F.col("_k").cast("int"))
+    sizes = m.join(numbers, "i", "left").groupBy("s").agg(
+        F.count(F.lit(1)).alias("_n"), F.array_sort(F.collect_list("_k")).alias("_items")).checkpoint(eager=True)
     prefix_len = F.col("_n") - F.ceil(F.col("_n") * F.lit(threshold) - F.lit(1e-9)) + 1
-    prefix = ranked.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= prefix_len).select(
-        "s", "i", "_n")
+    prefix = sizes.select("s", F.explode(F.slice("_items", F.lit(1), prefix_len.cast("int"))).alias("i"), "_n")
     a, b = prefix.alias("a"), prefix.alias("b")
     eps = 1e-12
     cands = a.join(
