@@ -21,15 +21,15 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from castnet.llm.common import for_python, join_small, stored, text_blocks
+from castnet.llm.common import for_python, join_small, release_memory, stored, text_blocks
 
 MAX_TOKENS = 4096
 END_OF_DOCUMENT = 1
 
 #: Open sequences of a task.
 OPEN_SEQUENCES = 512
-#: Words whose ids a task keeps; the memory is about 200 bytes a word.
-KEPT_WORDS = 1_000_000
+#: Words whose ids a process keeps; the memory is about 250 bytes a word.
+KEPT_WORDS = 200_000
 #: Sequences that one task packs in the second round.
 SEQUENCES_PER_TASK = 100_000
 
@@ -160,7 +160,9 @@ class WordTokenizer:
 @lru_cache(1)
 def _tokenizer(path: str) -> WordTokenizer:
     """One tokenizer for all tasks of a process, so that they share the words it knows."""
-    return WordTokenizer(path)
+    tokenizer = WordTokenizer(path)
+    release_memory()
+    return tokenizer
 
 
 class BestFit:

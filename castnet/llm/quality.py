@@ -29,7 +29,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from castnet.llm.common import for_python, join_small, padded_buffer, stored, text_blocks, utf8_buffer
+from castnet.llm.common import for_python, join_small, padded_buffer, release_memory, stored, text_blocks, utf8_buffer
 
 ORDER = 4
 CLASSES = 64
@@ -408,6 +408,7 @@ def savings(texts: DataFrame, costs: Callable[[], np.ndarray], frequent: int = F
                         rows.append({"shard": shard, "asked": True, "trusted": own, "keys": _packed(keys[there]), "grams": _packed(grams[at]),
                                      "who": _packed(who.astype(np.uint32)), "n": _packed(n[at]), "cost": _packed(cost[at])})
                     yield batch_of(rows)
+        release_memory()
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, times = np.zeros(0, np.uint64), np.zeros(0, np.int64)
@@ -455,6 +456,7 @@ def perplexities(docs: DataFrame, ids: DataFrame, id_col: str, text_col: str) ->
                 codes, offsets = ngrams(some)
                 parts.append(np.diff(np.concatenate(([0], np.cumsum(table[codes] + WITHIN[codes % CLASSES])))[offsets]))
             yield pa.array(np.concatenate(parts))
+        release_memory()
 
     saved = stored(savings(marked.select("_key", F.col(text_col).alias("_text"), "_trusted"), costs))
     size = F.octet_length(text_col)

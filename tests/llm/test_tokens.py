@@ -60,6 +60,14 @@ def test_words_are_encoded_alike_when_few_are_kept():
     assert len(few.numbers) == 50
 
 
+def test_a_process_keeps_a_bounded_number_of_words():
+    encoder = packing.WordTokenizer(WORDS)
+    # Made-up words, all different, as typing errors and codes are in real text.
+    for start in range(0, 300_000, 50_000):
+        encoder.encode([" ".join(f"w{i}" for i in range(start, start + 50_000))])
+    assert len(encoder.numbers) == packing.KEPT_WORDS <= 250_000
+
+
 def test_best_fit_takes_the_fullest_sequence_with_room_and_closes_the_fullest():
     fit = packing.BestFit(10, 2, 100)
     assert fit.place(6) == (100, 0)
