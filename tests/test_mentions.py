@@ -4,7 +4,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from castnet.operators.mentions import extract_mentions, filter_entities, match_names, unlisted_person_names
+from castnet.operators.mentions import extract_mentions, filter_entities, match_names, name_pattern, unlisted_person_names
 from castnet.sources.dictionary import load_dictionary
 from tests.models import greedy_longest
 
@@ -98,3 +98,14 @@ def test_a_large_dictionary_moves_no_line_text(spark):
         assert sorted(map(tuple, found.collect())) == sorted(map(tuple, extract_mentions(lines, dictionary).collect()))
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_many_first_letters_are_halved_and_not_tried_one_by_one():
+    names = [chr(0x4E00 + 2 * i) + end for i in range(3000) for end in ("", "甲乙")]
+    pattern, depth, choices = name_pattern(names), 0, 0
+    for letter in pattern:
+        depth += (letter == "(") - (letter == ")")
+        choices += letter == "|" and depth == 1
+    assert choices < 20
+    text = "".join(chr(0x4E00 + i) + "甲乙" * (i % 3 == 0) for i in range(6100))
+    assert re.findall(pattern, text) == greedy_longest(text, set(names))
