@@ -48,7 +48,7 @@ STEPS = 12
 #: Words in the longest n-gram that is counted, and about how many trusted n-grams a shard holds.
 WORDS, SHARD_ROWS = 2, 4_000_000
 #: How many of the most frequent n-grams every task may hold (16 bytes each), and two to this power is the
-#: size in bits of the filter of all others.
+#: largest size in bits of the filter of all others.
 FREQUENT, FILTER_BITS = 2_000_000, 28
 #: What n-grams save is summed in whole steps of 1/1024 bit, so that it never depends on the order.
 FINE = 1024
@@ -275,10 +275,15 @@ def _by_shard(grams: np.ndarray, bits: int) -> Iterator[tuple[int, slice]]:
         yield shard, slice(start, end)
 
 
-def _filter_places(grams: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """The two bits of each n-gram in a Bloom filter in which every shard has its own part."""
-    own = np.uint64(FILTER_BITS - bits)
-    return grams >> np.uint64(64 - FILTER_BITS), (grams >> np.uint64(64 - bits) << own) + (_mixed(grams) >> (np.uint64(64) - own))
+def _filter_bits(rare: int, bits: int) -> int:
+    """The size of a filter of ``rare`` n-grams in 2^``bits`` shards, as a power of two: 16 to 32 bits for each if they fit."""
+    return min(max((16 * rare).bit_length(), bits + 4), FILTER_BITS)
+
+
+def _filter_places(grams: np.ndarray, bits: int, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The two bits of each n-gram in a Bloom filter of 2^``size`` bits in which every shard has its own part."""
+    own = np.uint64(size - bits)
+    return grams >> np.uint64(64 - size), (grams >> np.uint64(64 - bits) << own) + (_mixed(grams) >> (np.uint64(64) - own))
 
 
 def count_words(trusted: DataFrame, bits: int) -> DataFrame:
@@ -350,19 +355,20 @@ def savings(texts: DataFrame, costs: Callable[[], np.ndarray], frequent: int = F
         if room < 0:
             break
         least = r["level"]
+    filter_bits = _filter_bits(sum(r["types"] for r in per_level if r["level"] < least), bits)
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
                 grams, n = _unpacked(row["grams"], np.uint64), _unpacked(row["n"], np.int64)
                 often = _level(n) >= least
-                part = np.zeros(1 << FILTER_BITS - bits, bool)
-                for places in _filter_places(grams[~often], bits):
+                part = np.zeros(1 << filter_bits - bits, bool)
+                for places in _filter_places(grams[~often], bits, filter_bits):
                     part[places & np.uint64(len(part) - 1)] = True
                 yield pa.RecordBatch.from_pylist([{"shard": row["shard"], "grams": _packed(grams[often]), "n": _packed(n[often]),
                                                    "part": np.packbits(part, bitorder="little").tobytes()}])
 
-    known, times, places = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], np.zeros(1 << FILTER_BITS - 3, np.uint8)
+    known, times, places = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], np.zeros(1 << filter_bits - 3, np.uint8)
     for row in sorted(counts.mapInArrow(split, "shard long, grams binary, n binary, part binary").collect()):
         known.append(_unpacked(row["grams"], np.uint64))
         times.append(_unpacked(row["n"], np.int64))
@@ -396,7 +402,7 @@ def savings(texts: DataFrame, costs: Callable[[], np.ndarray], frequent: int = F
                     grams, owner, n, cost = word_ngrams(some, table)
                     here, seen = _found(grams, often, times)
                     away = ~here
-                    for place in _filter_places(grams, bits):
+                    for place in _filter_places(grams, bits, filter_bits):
                         away &= (places[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
                     seen = seen - n * (own & here)
                     saved = np.bincount(owner, np.where(away, 0, _saved(n, seen, grams, cost, total)), len(keys))

@@ -229,3 +229,17 @@ def test_rare_languages_are_held_against_their_own_texts(spark):
 def test_everything_is_accepted_without_trusted_text(spark, rows):
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     assert quality.keep_accepted(docs, docs.select("doc_id").limit(0)).count() == len(rows)
+
+
+def test_little_trusted_text_sends_little_to_every_task(spark, monkeypatch):
+    """The filter of rare n-grams passes through the driver, so it must not be larger than they need."""
+    draw = random.Random(5)
+    texts = [" ".join("".join(draw.choices("abcdefgh", k=5)) for _ in range(50)) for _ in range(20)]
+    docs = spark.createDataFrame([(k, t, k < 15) for k, t in enumerate(texts)], "_key long, _text string, _trusted boolean")
+    sent, real = [], type(spark.sparkContext).broadcast
+    monkeypatch.setattr(type(spark.sparkContext), "broadcast", lambda self, value: sent.append(len(value)) or real(self, value))
+    costs = lambda: np.full(quality.CLASSES ** quality.ORDER, 30, np.uint8)
+    small = {r["_key"]: r["saved"] for r in quality.savings(docs, costs, frequent=0).collect()}
+    assert sum(sent) < 100_000
+    monkeypatch.setattr(quality, "_filter_bits", lambda rare, bits: quality.FILTER_BITS)
+    assert {r["_key"]: r["saved"] for r in quality.savings(docs, costs, frequent=0).collect()} == small
