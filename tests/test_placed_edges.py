@@ -1,6 +1,7 @@
 """Rank rounds over edges that are placed by source: same ranks, and no edge is shuffled."""
 
 import random
+from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -55,3 +56,22 @@ def test_no_edge_is_shuffled_before_it_meets_its_rank(spark, graphs, tmp_path, a
                 assert sorted(map(tuple, stepped.collect())) == want
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+@pytest.mark.parametrize("buckets", [None, 3])
+def test_rounds_hold_no_names(spark, graphs, tmp_path, buckets):
+    """A graph's name and its nodes' names are long; edges and ranks must be sorted and joined by one number."""
+    ranking.pagerank(graphs, max_iter=2, buckets=buckets, state_dir=str(tmp_path))
+    edges = spark.read.parquet(str(tmp_path / "numbered-edges"))
+    assert {c: t for c, t in edges.dtypes if c in ("run_id", "src", "dst")} == {"src": "bigint", "dst": "bigint"}
+    assert dict(spark.read.parquet(str(tmp_path / "round-00002")).dtypes)["node"] == "bigint"
+
+
+def test_weights_of_one_and_more_keep_every_place(spark):
+    weights = ["0.123456789012345678", "1", "3.000000000000000001", "250000.5"]
+    edges = spark.createDataFrame([(1, f"n{k}", "to", w) for k, w in enumerate(weights)], "run_id long, src string, dst string, w string").select(
+        "run_id", "src", "dst", F.col("w").cast(ranking.WEIGHT_TYPE).alias("weight"))
+    start = ranking.initial_state(edges, ["run_id"])
+    ranks = {r["node"]: r["rank"] for r in ranking.rank_round(edges, start, ["run_id"]).collect()}
+    exact = Decimal("0.2") + Decimal("0.8") * sum(map(Decimal, weights))
+    assert ranks["to"] == exact.quantize(Decimal("0.000001"), ROUND_HALF_UP)
