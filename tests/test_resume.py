@@ -63,14 +63,15 @@ def corpus(spark, tmp_path):
 
 
 @pytest.mark.parametrize("module, stage, done", [
-    (ranking, "rank_round", ["assign_scenes"]),
-    (labels, "label_step", ["assign_scenes", "rank_round"]),
-    (ranking, "sort_by_rank", ["assign_scenes", "rank_round", "label_step"]),
+    (ranking, "rank_round", ["assign_scenes", "segment_scenes"]),
+    (labels, "label_step", ["assign_scenes", "segment_scenes", "rank_round"]),
+    (ranking, "sort_by_rank", ["assign_scenes", "segment_scenes", "rank_round", "label_step"]),
 ])
 def test_a_stopped_network_job_goes_on(spark, corpus, monkeypatch, module, stage, done):
     want = sorted(map(str, jobs.entity_network_job(spark, corpus, f"{corpus}/whole").collect()))
     assert len(want) == 7
-    calls, real = Counter(), {"assign_scenes": (plans, plans.assign_scenes), "rank_round": (ranking, ranking.rank_round),
+    calls, real = Counter(), {"assign_scenes": (plans, plans.assign_scenes), "segment_scenes": (plans, plans.segment_scenes),
+                              "rank_round": (ranking, ranking.rank_round),
                               "label_step": (labels, labels.label_step), "sort_by_rank": (ranking, ranking.sort_by_rank)}
 
     def counted(name, stop):

@@ -71,6 +71,19 @@ def test_random_books_match_model(spark, block, seed):
     assert got == want
 
 
+def test_long_books_take_few_jobs(spark):
+    """A book over hundreds of blocks takes as many jobs as one over two, and few."""
+    lines = spark.range(3_000).select(F.lit("b").alias("book"), F.col("id").alias("book_pos"),
+                                      F.array(F.concat(F.lit("n"), F.col("id") % 7)).alias("names"))
+    context = spark.sparkContext
+    context.setJobGroup("long-book", "scenes of a long book")
+    try:
+        assert segment_scenes(lines, block=16).count() == 1_000
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert len(context.statusTracker().getJobIdsForGroup("long-book")) <= 12
+
+
 @pytest.mark.parametrize("inclusive", [False, True])
 def test_fills_take_linear_time_in_long_blocks(spark, inclusive):
     """A backward fill over a block of 60,000 lines; reading the rest of the block for every line would take minutes."""
