@@ -245,6 +245,15 @@ def _unpacked(data: bytes, kind: type) -> np.ndarray:
     return np.ascontiguousarray(columns.T).view(kind).ravel()
 
 
+def _packed_sorted(grams: np.ndarray) -> bytes:
+    """Sorted n-grams as the steps between them, whose first bytes are mostly zeros."""
+    return _packed(np.diff(grams, prepend=np.uint64(0)))
+
+
+def _unpacked_sorted(data: bytes) -> np.ndarray:
+    return np.cumsum(_unpacked(data, np.uint64), dtype=np.uint64)
+
+
 def _level(n: np.ndarray) -> np.ndarray:
     """``n`` on a scale with eight steps to a doubling, so that there are few levels however large numbers get."""
     return np.floor(8 * np.log2(n)).astype(np.int64)
@@ -292,7 +301,7 @@ def count_words(trusted: DataFrame, bits: int) -> DataFrame:
 
     def rows(grams: np.ndarray, n: np.ndarray) -> Iterator[pa.RecordBatch]:
         for shard, own in _by_shard(grams, bits):
-            yield pa.RecordBatch.from_arrays([pa.array([shard], pa.int32()), pa.array([_packed(grams[own])], pa.binary()),
+            yield pa.RecordBatch.from_arrays([pa.array([shard], pa.int32()), pa.array([_packed_sorted(grams[own])], pa.binary()),
                                               pa.array([_packed(n[own])], pa.binary())], ["shard", "grams", "n"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -316,7 +325,7 @@ def count_words(trusted: DataFrame, bits: int) -> DataFrame:
                     yield from rows(*_summed(parts))
                     parts = []
                 shard = row["shard"]
-                parts.append((_unpacked(row["grams"], np.uint64), _unpacked(row["n"], np.int64)))
+                parts.append((_unpacked_sorted(row["grams"]), _unpacked(row["n"], np.int64)))
                 if len(parts) > 1 and sum(len(p[0]) for p in parts[1:]) > SHARD_ROWS:
                     parts = [_summed(parts)]
         if parts:
@@ -343,7 +352,7 @@ def savings(texts: DataFrame, costs: Callable[[], np.ndarray], frequent: int = F
             for row in batch.to_pylist():
                 n = _unpacked(row["n"], np.int64)
                 level, types = np.unique(_level(n), return_counts=True)
-                single = np.bincount(np.searchsorted(level, _level(n)), n * (_length(_unpacked(row["grams"], np.uint64)) == 1), len(level))
+                single = np.bincount(np.searchsorted(level, _level(n)), n * (_length(_unpacked_sorted(row["grams"])) == 1), len(level))
                 yield pa.RecordBatch.from_arrays([pa.array(x.astype(np.int64)) for x in (level, types, single)], ["level", "types", "words"])
 
     per_level = counts.mapInArrow(levels, "level long, types long, words long").groupBy("level").agg(
@@ -360,17 +369,17 @@ def savings(texts: DataFrame, costs: Callable[[], np.ndarray], frequent: int = F
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                grams, n = _unpacked(row["grams"], np.uint64), _unpacked(row["n"], np.int64)
+                grams, n = _unpacked_sorted(row["grams"]), _unpacked(row["n"], np.int64)
                 often = _level(n) >= least
                 part = np.zeros(1 << filter_bits - bits, bool)
                 for places in _filter_places(grams[~often], bits, filter_bits):
                     part[places & np.uint64(len(part) - 1)] = True
-                yield pa.RecordBatch.from_pylist([{"shard": row["shard"], "grams": _packed(grams[often]), "n": _packed(n[often]),
+                yield pa.RecordBatch.from_pylist([{"shard": row["shard"], "grams": _packed_sorted(grams[often]), "n": _packed(n[often]),
                                                    "part": np.packbits(part, bitorder="little").tobytes()}])
 
     known, times, places = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], np.zeros(1 << filter_bits - 3, np.uint8)
     for row in sorted(counts.mapInArrow(split, "shard long, grams binary, n binary, part binary").collect()):
-        known.append(_unpacked(row["grams"], np.uint64))
+        known.append(_unpacked_sorted(row["grams"]))
         times.append(_unpacked(row["n"], np.int64))
         places[row["shard"] * len(row["part"]):][:len(row["part"])] = np.frombuffer(row["part"], np.uint8)
     sent = [spark.sparkContext.broadcast(x.tobytes()) for x in (np.concatenate(known), np.concatenate(times), places)]
@@ -385,9 +394,9 @@ def savings(texts: DataFrame, costs: Callable[[], np.ndarray], frequent: int = F
     def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                grams, n = _unpacked(row["grams"], np.uint64), _unpacked(row["n"], np.int64)
+                grams, n = _unpacked_sorted(row["grams"]), _unpacked(row["n"], np.int64)
                 own = _level(n) < least
-                yield batch_of([{"shard": row["shard"], "asked": False, "grams": _packed(grams[own]), "n": _packed(n[own])}])
+                yield batch_of([{"shard": row["shard"], "asked": False, "grams": _packed_sorted(grams[own]), "n": _packed(n[own])}])
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = costs()
@@ -411,7 +420,7 @@ def savings(texts: DataFrame, costs: Callable[[], np.ndarray], frequent: int = F
                     grams, owner, n, cost = (x[away] for x in (grams, owner, n, cost))
                     for shard, at in _by_shard(grams, bits):
                         there, who = np.unique(owner[at], return_inverse=True)
-                        rows.append({"shard": shard, "asked": True, "trusted": own, "keys": _packed(keys[there]), "grams": _packed(grams[at]),
+                        rows.append({"shard": shard, "asked": True, "trusted": own, "keys": _packed(keys[there]), "grams": _packed_sorted(grams[at]),
                                      "who": _packed(who.astype(np.uint32)), "n": _packed(n[at]), "cost": _packed(cost[at])})
                     yield batch_of(rows)
         release_memory()
@@ -421,13 +430,14 @@ def savings(texts: DataFrame, costs: Callable[[], np.ndarray], frequent: int = F
         for batch in batches:
             for row in batch.to_pylist():
                 if not row["asked"]:
-                    known, times = _unpacked(row["grams"], np.uint64), _unpacked(row["n"], np.int64)
+                    known, times = _unpacked_sorted(row["grams"]), _unpacked(row["n"], np.int64)
                     continue
                 keys = _unpacked(row["keys"], np.int64)
                 if row["saved"] is not None:
                     saved = _unpacked(row["saved"], np.int64)
                 else:
-                    grams, n, cost = (_unpacked(row[c], kind) for c, kind in (("grams", np.uint64), ("n", np.int64), ("cost", np.int64)))
+                    grams = _unpacked_sorted(row["grams"])
+                    n, cost = (_unpacked(row[c], np.int64) for c in ("n", "cost"))
                     seen = _found(grams, known, times)[1] - n * row["trusted"]
                     saved = np.bincount(_unpacked(row["who"], np.uint32), _saved(n, seen, grams, cost, total), len(keys))
                     saved = np.rint(saved * FINE).astype(np.int64)
